@@ -4,18 +4,20 @@
 When one customer holds a large share of a table, that task holds the same share of
 the data. :func:`with_neighbours` computes the same values without that limit:
 
-1. Range-partition the rows by ``(keys, order)``. Spark samples the full sort key, so
-   a hot key is cut into several contiguous slices, each in its own partition.
-2. Compute ``lag``/``lead`` inside each ``(slice, key)`` group.
+1. Cut the global ``(keys, order)`` sort order into contiguous *slices* of about equal
+   size. The cut points come from a sample of the sort keys whose size is bounded by
+   the slice count, and every row finds its slice by a binary search over them, so a
+   hot key spans many slices and the slice of a row is a pure function of the row.
+2. Compute ``lag``/``lead`` inside each ``(slice, key)`` group: one hash shuffle.
 3. Only the first (or last) row of a group can have its neighbour in another slice,
    and then only in the nearest non-empty slice before (after) it. A table with one
-   row per slice - that slice's last and first row - is aggregated from the same
-   range shuffle, shifted by one slice and broadcast back. Its size is bounded by the
-   number of slices, never by the data.
+   row per slice - that slice's last and first row - is aggregated (partially, before
+   its tiny shuffle), shifted by one slice and broadcast back. Its size is bounded by
+   the number of slices, never by the data.
 
 Rows whose ``dedupe_on`` id repeats an adjacent row's id (exact copies sort next to each
 other because the order ends with that id) are dropped before neighbours are taken,
-so one shuffle serves both de-duplication and the neighbour values.
+so the same shuffle serves both de-duplication and the neighbour values.
 
 Orders are ascending with NULLs first; the last order column must be unique per key
 (apart from exact copies) so that results do not depend on how ties fall.
@@ -23,12 +25,14 @@ Orders are ascending with NULLs first; the last order column must be unique per
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, LongType, TimestampNTZType, TimestampType
 
 _SLICE = "__slice"
 _FIRST = "__first_in_slice"
@@ -65,6 +69,75 @@ def slice_count(df: DataFrame, slices: int | None = None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+# Sampled sort keys per slice when choosing cut points; the sample, and so the work on
+# the driver, is bounded by the slice count whatever the size of the data.
+SAMPLES_PER_SLICE = 32
+_SAMPLE_SEED = 20240611
+
+
+def _comparable(df: DataFrame, name: str) -> tuple[Column, DataType]:
+    """The column in a form whose literals round-trip exactly (timestamps as
+    microseconds, dates as day numbers)."""
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
+        return F.unix_micros(F.col(name).cast("timestamp")), LongType()
+    if isinstance(dtype, DateType):
+        return F.unix_date(F.col(name)).cast("long"), LongType()
+    return F.col(name), dtype
+
+
+def _cut_points(df: DataFrame, sort_exprs: list[Column], n: int) -> list[tuple]:
+    if n <= 1:
+        return []
+    keys = df.select(*[e.alias(f"o{i}") for i, e in enumerate(sort_exprs)])
+    total = keys.count()
+    if total <= 1:
+        return []
+    wanted = SAMPLES_PER_SLICE * n
+    sample = keys.sample(False, min(1.0, wanted / total), seed=_SAMPLE_SEED) if wanted < total else keys
+    names = [f"o{i}" for i in range(len(sort_exprs))]
+    rows = sample.orderBy(*_asc(names)).limit(4 * wanted).collect()
+    if not rows:
+        return []
+    step = len(rows) / n
+    points: list[tuple] = []
+    for i in range(1, n):
+        point = tuple(rows[min(int(i * step), len(rows) - 1)])
+        if not points or point != points[-1]:
+            points.append(point)
+    return points
+
+
+def assign_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None) -> DataFrame:
+    """Adds the slice number of every row: the number of cut points at or below the
+    row's ``(keys, order)`` sort key, found by binary search."""
+    names = [*keys, *order]
+    comparable = [_comparable(df, c) for c in names]
+    exprs = [e for e, _ in comparable]
+    points = _cut_points(df, exprs, slice_count(df, slices))
+    if not points:
+        return df.withColumn(_SLICE, F.lit(0))
+    row = F.struct(*[e.alias(f"o{i}") for i, e in enumerate(exprs)])
+    literal = F.array(
+        *[
+            F.struct(*[F.lit(v).cast(t).alias(f"o{i}") for i, (v, (_, t)) in enumerate(zip(point, comparable))])
+            for point in points
+        ]
+    )
+    steps = math.ceil(math.log2(len(points) + 1)) + 1
+    start = F.struct(F.lit(0).alias("lo"), F.lit(len(points)).alias("hi"))
+
+    def halve(acc: Column, _: Column) -> Column:
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        right = F.struct((mid + 1).alias("lo"), hi.alias("hi"))
+        left = F.struct(lo.alias("lo"), mid.alias("hi"))
+        return F.when(lo < hi, F.when(F.element_at(literal, mid + 1) <= row, right).otherwise(left)).otherwise(acc)
+
+    search = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, halve)
+    return df.withColumn(_SLICE, search.getField("lo"))
+
+
 def with_neighbours(
     df: DataFrame,
     keys: Sequence[str],
@@ -89,7 +162,7 @@ def with_neighbours(
     previous, following = list(previous), list(following)
     n = slice_count(df, slices)
 
-    sliced = df.repartitionByRange(n, *_asc([*keys, *order])).withColumn(_SLICE, F.spark_partition_id())
+    sliced = assign_slices(df, keys, order, n)
     w = Window.partitionBy(_SLICE, *keys).orderBy(*_asc(order))
 
     rows = sliced
@@ -155,8 +228,7 @@ def with_running_totals(
     """
     keys, order = list(keys), list(order)
     n = slice_count(df, slices)
-    sliced = df.repartitionByRange(n, *_asc([*keys, *order])).withColumn(_SLICE, F.spark_partition_id())
-    sliced = sliced.withColumns({f"__term_{name}": expr for name, expr in totals.items()})
+    sliced = assign_slices(df, keys, order, n).withColumns({f"__term_{name}": expr for name, expr in totals.items()})
     w = (
         Window.partitionBy(_SLICE, *keys)
         .orderBy(*_asc(order))

@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versionist.functions.dates import OPEN_END, fill_open_end, parse_iso_date
+from versionist.functions.dates import OPEN_END, parse_iso_date
 from versionist.operators.latest import latest_per_key
 from versionist.operators.sequence import with_neighbours
 from versionist.sources.tables import read_table
@@ -151,9 +151,14 @@ def segment_flags(intervals: DataFrame, sentinel: dt.date = OPEN_END) -> DataFra
     """Per version: the next start within its address-type timeline (sentinel on the
     last) and the latest-record flag. No row is filtered."""
     out = with_neighbours(
-        intervals, ["customer_id", "address_type"], ORDER, following=["address_start_date"], dedupe_on="address_row_id"
+        intervals,
+        ["customer_id", "address_type"],
+        ORDER,
+        following=["address_start_date"],
+        dedupe_on="address_row_id",
+        has_next="__has_next",
     )
-    nxt = fill_open_end("address_start_date_next", sentinel)
+    nxt = F.when(F.col("__has_next"), F.col("address_start_date_next")).otherwise(F.lit(sentinel))
     s = F.lit(sentinel)
     return out.select(
         "address_row_id",
@@ -317,10 +322,11 @@ FROM nexts
 WHERE address_end_date IS NOT NULL AND next_start IS NOT NULL AND ({keep})
 GROUP BY customer_id"""
 
-ADDRESS_HISTORY_CLOSED_SQL = _CLOSED_SQL.format(keep="address_end_date <> next_start")
+ADDRESS_HISTORY_CLOSED_SQL = _CLOSED_SQL.replace("{keep}", "address_end_date <> next_start")
 
-ADDRESS_HISTORY_CLOSED_WITH_ACTIVE_SQL = _CLOSED_SQL.format(
-    keep="address_end_date <> next_start OR (address_end_date = DATE '2059-12-31' AND next_start = DATE '2059-12-31')"
+ADDRESS_HISTORY_CLOSED_WITH_ACTIVE_SQL = _CLOSED_SQL.replace(
+    "{keep}",
+    "address_end_date <> next_start OR (address_end_date = DATE '2059-12-31' AND next_start = DATE '2059-12-31')"
 )
 
 _BY_TYPE_SQL = _PARSED_INTERVALS_SQL + """,
@@ -342,12 +348,12 @@ WHERE address_start_date IS NOT NULL AND next_start IS NOT NULL AND address_star
   AND ({keep})
 GROUP BY customer_id, address_type"""
 
-ADDRESS_HISTORY_BY_TYPE_SQL = _BY_TYPE_SQL.format(
-    keep="address_end_date IS NOT NULL AND address_end_date <> next_start"
+ADDRESS_HISTORY_BY_TYPE_SQL = _BY_TYPE_SQL.replace(
+    "{keep}", "address_end_date IS NOT NULL AND address_end_date <> next_start"
 )
 
-ADDRESS_HISTORY_BY_TYPE_WITH_ACTIVE_SQL = _BY_TYPE_SQL.format(
-    keep="flag = 'Y' OR (address_end_date IS NOT NULL AND address_end_date <> next_start)"
+ADDRESS_HISTORY_BY_TYPE_WITH_ACTIVE_SQL = _BY_TYPE_SQL.replace(
+    "{keep}", "flag = 'Y' OR (address_end_date IS NOT NULL AND address_end_date <> next_start)"
 )
 
 ADDRESS_NEXT_START_SQL = _PARSED_INTERVALS_SQL + """
@@ -399,9 +405,9 @@ numbered AS (
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS span_no
   FROM marked)
 SELECT customer_id, CAST(span_no AS INTEGER) AS span_no,
-       arg_min(address, (address_start_date, address_row_id)) AS address,
-       arg_min(address_start_date, (address_start_date, address_row_id)) AS span_start,
-       arg_max(address_end_date, (address_start_date, address_row_id)) AS span_end,
+       first(address ORDER BY address_start_date NULLS FIRST, address_row_id) AS address,
+       first(address_start_date ORDER BY address_start_date NULLS FIRST, address_row_id) AS span_start,
+       last(address_end_date ORDER BY address_start_date NULLS FIRST, address_row_id) AS span_end,
        CAST(COUNT(*) AS BIGINT) AS versions
 FROM numbered GROUP BY customer_id, span_no"""
 
