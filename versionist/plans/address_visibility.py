@@ -322,3 +322,9 @@ SELECT primary_entity_number, address_version_id, address, change_begin_date
 FROM v
 QUALIFY ROW_NUMBER() OVER (PARTITION BY primary_entity_number
                            ORDER BY change_begin_date DESC, address_version_id DESC) = 1"""
+
+TRACKED_ADDRESS_HISTORIES_SQL = """
+WITH h AS (""" + ADDRESS_HISTORY_UNTIL_UPDATE_SQL + """
+)
+SELECT t.customer_id, h.party_number, h.address_history
+FROM (SELECT DISTINCT customer_id FROM tracked_customers) t JOIN h ON t.customer_id = h.party_number"""

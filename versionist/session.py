@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,11 @@ def workspace_dir(spark: SparkSession) -> str:
         value = spark.conf.get(key, None) or spark.sparkContext.getConf().get(key, None)
         if value:
             return value.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session: every task runs here, so a local folder is shared.
+        folder = tempfile.mkdtemp(prefix="versionist-")
+        spark.conf.set(WORKSPACE_CONF, folder)
+        return folder
     raise RuntimeError(
         "No shared working folder: set spark.checkpoint.dir (or spark.versionist.workspace) on the session"
     )
