@@ -5,9 +5,10 @@ When one customer holds a large share of a table, that task holds the same share
 the data. :func:`with_neighbours` computes the same values without that limit:
 
 1. Cut the global ``(keys, order)`` sort order into contiguous *slices* of about equal
-   size. The cut points come from a sample of the sort keys whose size is bounded by
-   the slice count, and every row finds its slice by a binary search over them, so a
-   hot key spans many slices and the slice of a row is a pure function of the row.
+   size. The cut points come from a fixed-size hash sample of the sort keys (bounded
+   by the slice count, taken in one pass), and every row finds its slice by a binary
+   search over them, so a hot key spans many slices and the slice of a row is a pure
+   function of the row.
 2. Compute ``lag``/``lead`` inside each ``(slice, key)`` group: one hash shuffle.
 3. Only the first (or last) row of a group can have its neighbour in another slice,
    and then only in the nearest non-empty slice before (after) it. A table with one
@@ -72,7 +73,6 @@ def slice_count(df: DataFrame, slices: int | None = None) -> int:
 # Sampled sort keys per slice when choosing cut points; the sample, and so the work on
 # the driver, is bounded by the slice count whatever the size of the data.
 SAMPLES_PER_SLICE = 32
-_SAMPLE_SEED = 20240611
 
 
 def _comparable(df: DataFrame, name: str) -> tuple[Column, DataType]:
@@ -87,22 +87,26 @@ def _comparable(df: DataFrame, name: str) -> tuple[Column, DataType]:
 
 
 def _cut_points(df: DataFrame, sort_exprs: list[Column], n: int) -> list[tuple]:
+    """``n - 1`` cut points splitting the sort order into slices of about equal size.
+
+    The sample is the ``SAMPLES_PER_SLICE * n`` rows with the smallest hash of their sort
+    key: a uniform sample of fixed size, found in one pass (each task keeps only its
+    smallest hashes) without first counting the rows, and the same on every run.
+    """
     if n <= 1:
         return []
-    keys = df.select(*[e.alias(f"o{i}") for i, e in enumerate(sort_exprs)])
-    total = keys.count()
-    if total <= 1:
-        return []
-    wanted = SAMPLES_PER_SLICE * n
-    sample = keys.sample(False, min(1.0, wanted / total), seed=_SAMPLE_SEED) if wanted < total else keys
     names = [f"o{i}" for i in range(len(sort_exprs))]
-    rows = sample.orderBy(*_asc(names)).limit(4 * wanted).collect()
-    if not rows:
+    keys = df.select(*[e.alias(name) for e, name in zip(sort_exprs, names)])
+    wanted = SAMPLES_PER_SLICE * n
+    sample = keys.withColumn("__h", F.xxhash64(*names)).orderBy("__h").limit(wanted).drop("__h")
+    # Sorted by Spark, so the cut points follow exactly the ordering the search uses.
+    rows = [tuple(r) for r in sample.orderBy(*_asc(names)).collect()]
+    if len(rows) <= 1:
         return []
     step = len(rows) / n
     points: list[tuple] = []
     for i in range(1, n):
-        point = tuple(rows[min(int(i * step), len(rows) - 1)])
+        point = rows[min(int(i * step), len(rows) - 1)]
         if not points or point != points[-1]:
             points.append(point)
     return points

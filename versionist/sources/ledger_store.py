@@ -52,17 +52,28 @@ class VersionedTable:
     def path_of(self, version: int) -> str:
         return f"{self.root}/version={version}"
 
-    def current(self) -> DataFrame:
-        """The latest complete version, else the base table."""
-        versions = self.versions()
+    def current(self, before: int | None = None) -> DataFrame:
+        """The latest complete version (below ``before`` if given), else the base table.
+
+        Without versions or a base, asking for the state ``before`` a version gives an
+        empty table, and asking for the current state is an error.
+        """
+        versions = [v for v in self.versions() if before is None or v < before]
         if versions:
             path = self.path_of(versions[-1])
         elif self.base is not None:
             path = self.base
+        elif before is not None:
+            return self.spark.createDataFrame([], self.schema)
         else:
             raise FileNotFoundError(f"no complete version under {self.root} and no base table")
         return self.spark.read.schema(self.schema).parquet(path)
 
+    def write_version(self, df: DataFrame, version: int) -> None:
+        """Writes ``df`` as version ``version``, replacing an earlier attempt at it; used
+        where versions follow an external sequence such as streaming batch ids."""
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path_of(version))
+
     def commit(self, df: DataFrame) -> int:
         """Writes ``df`` as the next complete version and returns its number."""
         versions = self.versions()

@@ -6,34 +6,36 @@ its progress in a checkpoint folder and writes every micro-batch into its own fo
 failure. A restart from the checkpoint therefore neither loses nor duplicates output.
 The final result is the union of the batch folders.
 
-* :func:`stream_attribute_changes` keeps each customer's last arrived snapshot as
-  streaming state (``applyInPandasWithState``) and compares every arriving snapshot
-  with it. Rows are compared in arrival order, ``loaded_at`` then ``snapshot_id``.
+* :func:`stream_attribute_changes` keeps each customer's last arrived snapshot as state
+  in a table versioned by batch id and compares every arriving snapshot with the
+  customer's previous arrival. Rows are compared in arrival order: the stored last
+  row first, then the batch's rows by ``loaded_at`` and ``snapshot_id``.
 * :func:`stream_change_counts` keeps running phone and email counts per customer in a
   streaming aggregation and records each batch's updated totals; the ledger is then
   rebuilt from the latest totals.
 * :func:`stream_customer_export` encodes each micro-batch of customers as Avro messages.
 
 Replayed input rows (a repeated id) are dropped with streaming de-duplication, whose
-state holds the ids seen so far.
+state holds the ids seen so far. Micro-batches are processed with Spark's own
+operators only; no per-key Python code runs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructField, StructType
 
+from versionist.functions.changes import any_changed
 from versionist.functions.ledger_values import PROCESSED, processing_time, stats_value
-from versionist.plans.export import CUSTOMER_ID_FIELDS, CUSTOMER_TOPIC, avro_messages
+from versionist.operators.latest import latest_per_key
+from versionist.operators.sequence import with_neighbours
+from versionist.plans.export import CUSTOMER_EXPORT_AVRO_SQL, CUSTOMER_ID_FIELDS, CUSTOMER_TOPIC, avro_messages
 from versionist.plans.ledger import COUNT_NAMES, LEDGER_SCHEMA
-from versionist.plans.export import CUSTOMER_EXPORT_AVRO_SQL
 from versionist.session import run_folder
+from versionist.sources.ledger_store import VersionedTable
 from versionist.sources.tables import SCHEMAS, STATS_TYPE, TRACKED_ATTRIBUTES, read_table
 from versionist.sources.topic_sink import MESSAGE_COLUMNS
 
@@ -42,11 +44,6 @@ SNAPSHOT_COLUMNS = SNAPSHOT_SCHEMA.fieldNames()
 CHANGE_OUTPUT_SCHEMA = StructType(
     SNAPSHOT_SCHEMA.fields + [StructField(f"{c}_prev", SNAPSHOT_SCHEMA[c].dataType, True) for c in TRACKED_ATTRIBUTES]
 )
-# Per-customer state: the last arrived snapshot's id, arrival time and tracked values.
-CHANGE_STATE_SCHEMA = StructType(
-    [StructField("snapshot_id", LongType()), StructField("loaded_at", TimestampType())]
-    + [StructField(c, SNAPSHOT_SCHEMA[c].dataType, True) for c in TRACKED_ATTRIBUTES]
-)
 
 
 def read_table_stream(
@@ -78,39 +75,29 @@ def _run(stream: DataFrame, output: str, checkpoint: str, mode: str = "append")
     query.awaitTermination()
 
 
-def _compare_with_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["loaded_at", "snapshot_id"], kind="stable")
-    prev = None
-    if state.exists:
-        prev = dict(zip(CHANGE_STATE_SCHEMA.fieldNames(), state.get))
-    out = []
-    for row in rows.to_dict("records"):
-        if prev is not None:
-            changed = any(
-                (pd.isna(row[c]) != pd.isna(prev[c])) or (not pd.isna(row[c]) and row[c] != prev[c])
-                for c in TRACKED_ATTRIBUTES
-            )
-            if changed:
-                emitted = {c: row[c] for c in SNAPSHOT_COLUMNS}
-                emitted.update({f"{c}_prev": prev[c] for c in TRACKED_ATTRIBUTES})
-                out.append(emitted)
-        prev = {c: row[c] for c in CHANGE_STATE_SCHEMA.fieldNames()}
-    if prev is not None:
-        state.update(tuple(None if pd.isna(prev[c]) else prev[c] for c in CHANGE_STATE_SCHEMA.fieldNames()))
-    yield pd.DataFrame(out, columns=CHANGE_OUTPUT_SCHEMA.fieldNames())
-
-
-def attribute_change_stream(snapshots: DataFrame) -> DataFrame:
-    """Streaming transformation: arriving snapshots that differ (null-safe) from the
-    customer's previously arrived snapshot, with its values as ``<column>_prev``."""
-    deduped = snapshots.dropDuplicates(["snapshot_id"])
-    return deduped.groupBy("customer_id").applyInPandasWithState(
-        _compare_with_state,
-        CHANGE_OUTPUT_SCHEMA,
-        CHANGE_STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
+ARRIVAL_ORDER = ["__arrival", "loaded_at", "snapshot_id"]
+
+
+def changes_against_last_rows(batch: DataFrame, last_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One micro-batch of change detection.
+
+    ``last_rows`` holds each customer's last arrived snapshot before this batch. Only the
+    customers present in the batch are read from it; each such row is placed before
+    the customer's batch rows, which follow in arrival order. Returns the emitted
+    changes and the new last rows of the customers in the batch.
+    """
+    rows = batch.select(*SNAPSHOT_COLUMNS).withColumn("__arrival", F.lit(1))
+    touched = rows.select("customer_id").distinct()
+    carried = last_rows.join(touched, "customer_id", "left_semi").select(*SNAPSHOT_COLUMNS).withColumn(
+        "__arrival", F.lit(0)
     )
+    combined = rows.unionByName(carried)
+    marked = with_neighbours(combined, ["customer_id"], ARRIVAL_ORDER, previous=TRACKED_ATTRIBUTES, has_previous="__has_prev")
+    emitted = marked.where(
+        (F.col("__arrival") == 1) & F.col("__has_prev") & any_changed(TRACKED_ATTRIBUTES, null_safe=True)
+    ).select(*CHANGE_OUTPUT_SCHEMA.fieldNames())
+    latest = latest_per_key(combined, ["customer_id"], ARRIVAL_ORDER, SNAPSHOT_COLUMNS[:1] + SNAPSHOT_COLUMNS[2:])
+    return emitted, latest.select(*SNAPSHOT_COLUMNS)
 
 
 def stream_attribute_changes(
@@ -122,9 +109,37 @@ def stream_attribute_changes(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Processes every snapshot file available under ``source`` (resuming from
-    ``checkpoint``) and returns all changes emitted so far."""
+    ``checkpoint``) and returns all changes emitted so far.
+
+    The per-customer state - each customer's last arrived snapshot - is a table with one
+    complete version per batch id under the checkpoint folder. A replayed batch reads
+    the version before it and overwrites its own output and state version, so the
+    result is exactly once. Only Spark's JVM operators run; the comparison uses the
+    neighbour operator, which stays balanced under hot customers.
+    """
+    state = VersionedTable(spark, f"{checkpoint.rstrip('/')}/last_rows", SNAPSHOT_SCHEMA)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds several jobs; keep it so its source and de-duplication run once.
+        batch = batch.persist()
+        try:
+            previous = state.current(before=batch_id)
+            emitted, latest = changes_against_last_rows(batch, previous)
+            emitted.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+            untouched = previous.join(latest.select("customer_id"), "customer_id", "left_anti")
+            state.write_version(untouched.unionByName(latest), batch_id)
+        finally:
+            batch.unpersist()
+
     snapshots = read_table_stream(spark, source, SNAPSHOT_SCHEMA, file_glob, max_files_per_trigger)
-    _run(attribute_change_stream(snapshots), output, checkpoint)
+    query = (
+        snapshots.dropDuplicates(["snapshot_id"])
+        .writeStream.foreachBatch(process)
+        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/query")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
     return spark.read.schema(CHANGE_OUTPUT_SCHEMA).parquet(output).select(*CHANGE_OUTPUT_SCHEMA.fieldNames())
 
 
