@@ -9,8 +9,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+_REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    # Python workers import the package too (pandas functions, streaming batches).
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (_REPO, os.environ.get("PYTHONPATH")) if p)
     session = (
         SparkSession.builder.master("local[4]")
         .appName("versionist-tests")

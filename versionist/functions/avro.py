@@ -30,7 +30,8 @@ def _varint_hex(unsigned: Column) -> Column:
     pieces = []
     for k in range(_MAX_VARINT_BYTES):
         rest = F.shiftrightunsigned(unsigned, 7 * k)
-        more = F.shiftrightunsigned(unsigned, 7 * (k + 1)) != 0
+        # Shift counts wrap at 64 bits, so the tenth byte never has a successor.
+        more = F.shiftrightunsigned(unsigned, 7 * (k + 1)) != 0 if 7 * (k + 1) < 64 else F.lit(False)
         byte = rest.bitwiseAND(F.lit(0x7F)).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
         piece = F.lpad(F.hex(byte), 2, "0")
         pieces.append(piece if k == 0 else F.when(rest != 0, piece).otherwise(F.lit("")))
