@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from versionist.operators.latest import latest_per_key
 from versionist.operators.sequence import dedupe_copies
-from versionist.plans.ledger import change_type_counts
+from versionist.plans.ledger import change_type_counts as count_change_types
 from versionist.sources.tables import read_table
 
 CONTACT_TYPES = ["phone", "email"]
@@ -46,7 +46,7 @@ def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def change_type_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phone and email change counts per customer key."""
-    return change_type_counts(_changes(spark, tables_dir))
+    return count_change_types(_changes(spark, tables_dir))
 
 
 def change_log_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
