@@ -150,6 +150,23 @@ def version_stats(party: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def moves(party: DataFrame, versions: DataFrame) -> DataFrame:
+    """One row per move in the visible histories: the version that changed the address
+    (null-safe), the address before and after, and the day of the move."""
+    joined = visible_versions(party, versions)
+    marked = with_neighbours(
+        joined, ["party_number"], ORDER, previous=["address"], dedupe_on="address_version_id", has_previous="__has_prev"
+    )
+    moved = F.col("__has_prev") & ~F.col("address").eqNullSafe(F.col("address_prev"))
+    return marked.where(moved).select(
+        "party_number",
+        "address_version_id",
+        F.col("change_begin_date").alias("moved_on"),
+        F.col("address_prev").alias("from_address"),
+        F.col("address").alias("to_address"),
+    )
+
+
 def tracked_keys(tracked: DataFrame) -> DataFrame:
     return tracked.select("customer_id").distinct()
 
@@ -243,6 +260,10 @@ def address_history_list_count(spark: SparkSession, tables_dir: str) -> DataFram
     return history_list_count(*_tracked_inputs(spark, tables_dir))
 
 
+def address_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return moves(*_inputs(spark, tables_dir))
+
+
 def tracked_address_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracked_histories(*_tracked_inputs(spark, tables_dir))
 
@@ -328,3 +349,11 @@ WITH h AS (""" + ADDRESS_HISTORY_UNTIL_UPDATE_SQL + """
 )
 SELECT t.customer_id, h.party_number, h.address_history
 FROM (SELECT DISTINCT customer_id FROM tracked_customers) t JOIN h ON t.customer_id = h.party_number"""
+
+ADDRESS_MOVES_SQL = _VISIBLE_SQL + """
+SELECT party_number, address_version_id, moved_on, from_address, to_address FROM (
+  SELECT party_number, address_version_id, change_begin_date AS moved_on,
+         LAG(address) OVER w AS from_address, address AS to_address, moved
+  FROM ended
+  WINDOW w AS (PARTITION BY party_number ORDER BY change_begin_date, address_version_id))
+WHERE moved"""

@@ -177,6 +177,15 @@ def process_entities(
     return joined.mapInPandas(run, LEDGER_SCHEMA)
 
 
+def keys_missing_from_ledger(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+    """Change-log keys that have no ledger row, with their number of distinct changes;
+    the ledger jobs never insert them, so they need attention upstream."""
+    rows = dedupe_copies(changes.select("change_id", "customer_id"), "change_id").where(F.col("customer_id").isNotNull())
+    counted = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("changes"))
+    known = ledger.select(F.col("customerid").alias("customer_id"))
+    return counted.join(known, "customer_id", "left_anti")
+
+
 def status_summary(ledger: DataFrame) -> DataFrame:
     """Number of ledger rows per status, the NULL-key row included."""
     return ledger.groupBy("status").agg(F.count(F.lit(1)).alias("customers"))
@@ -279,6 +288,10 @@ def ledger_process_custom(
     return _run(store, lambda ledger: process_entities(ledger, changes, summary or contact_change_summary(), logic, now=now))
 
 
+def change_keys_missing_from_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keys_missing_from_ledger(read_table(spark, tables_dir, "ledger_state"), _changes(spark, tables_dir))
+
+
 def ledger_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status_summary(read_table(spark, tables_dir, "ledger_state"))
 
@@ -354,3 +367,9 @@ LEDGER_STATS_FLAT_SQL = """
 SELECT customerid, e.key AS metric, e.value AS value
 FROM (SELECT customerid, unnest(map_entries(m)) AS e
       FROM (SELECT customerid, unnest(stats) AS m FROM ledger_state))"""
+
+CHANGE_KEYS_MISSING_FROM_LEDGER_SQL = """
+SELECT customer_id, CAST(COUNT(*) AS BIGINT) AS changes
+FROM (SELECT DISTINCT change_id, customer_id FROM customer_changes WHERE customer_id IS NOT NULL) c
+WHERE NOT EXISTS (SELECT 1 FROM ledger_state l WHERE l.customerid = c.customer_id)
+GROUP BY customer_id"""
