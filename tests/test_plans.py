@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from versionist.operators.sequence import SINGLE_SLICE_BYTES_CONF
 from versionist.plans import address_history as ah
 from versionist.plans import address_visibility as av
 from versionist.plans import attribute_changes as ac
@@ -36,12 +37,38 @@ def test_export_reads_one_column_and_does_not_shuffle(spark, tables):
 
 
 def test_neighbour_window_is_partitioned_by_slice_and_key(spark, tables):
-    plan = _plan(ac.attribute_previous_values(spark, tables))
+    spark.conf.set(SINGLE_SLICE_BYTES_CONF, "0")
+    try:
+        plan = _plan(ac.attribute_previous_values(spark, tables))
+    finally:
+        spark.conf.unset(SINGLE_SLICE_BYTES_CONF)
     assert "hashpartitioning(__slice" in plan
     # the only single-partition step is over the per-slice edge table
     assert plan.count("SinglePartition") <= 1
 
 
+def test_small_inputs_take_one_plain_window(spark, tables):
+    plan = _plan(ac.attribute_previous_values(spark, tables))
+    assert "__slice" not in plan
+    assert "hashpartitioning(customer_id" in plan
+
+
+def test_spans_reuse_the_slicing_of_their_neighbours(spark, tables):
+    spark.conf.set(SINGLE_SLICE_BYTES_CONF, "0")
+    try:
+        plan = _plan(ah.address_history_collapsed(spark, tables))
+    finally:
+        spark.conf.unset(SINGLE_SLICE_BYTES_CONF)
+    lines = plan.splitlines()
+    # the running count sits on the neighbour output without a new shuffle in between
+    running = next(i for i, line in enumerate(lines) if "AS __local_span_no" in line)
+    below = lines[running + 1 :]
+    next_shuffle = next(i for i, line in enumerate(below) if "Exchange hashpartitioning" in line)
+    assert any("lag(address" in line for line in below[:next_shuffle])
+    # one shuffle of the rows feeds the result, one more feeds the per-slice totals
+    assert sum("Exchange hashpartitioning(__slice" in line and "customer_id" in line for line in lines) <= 2
+
+
 @pytest.mark.parametrize(
     "job",
     [ah.address_history_full, ah.address_next_start, av.address_history_until_update, ac.attribute_changes, ac.column_change_frequency],

@@ -1,6 +1,7 @@
 """Every job with reference SQL returns exactly the rows DuckDB computes from the same
-tables: the regular sf0.01 tables, and a small copy with NULLs, repeated rows and
-repeated keys."""
+tables: the regular sf0.01 tables, split into several slices as large inputs are, and a
+small copy with NULLs, repeated rows and repeated keys, in the single-slice form that
+small inputs take."""
 
 from __future__ import annotations
 
@@ -10,6 +11,7 @@ import pytest
 
 from oracle import assert_same_result, duck_connection
 from registry import query_cases
+from versionist.operators.sequence import SINGLE_SLICE_BYTES_CONF
 
 CASES = query_cases()
 _CONNECTIONS: dict[str, object] = {}
@@ -28,7 +30,11 @@ def test_every_job_module_has_cases():
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_sf001(spark, data_root, name, job, sql):
     folder = os.path.join(data_root, "sf0.01")
-    assert assert_same_result(job(spark, folder), _con(folder), sql) >= 0
+    spark.conf.set(SINGLE_SLICE_BYTES_CONF, "0")
+    try:
+        assert assert_same_result(job(spark, folder), _con(folder), sql) >= 0
+    finally:
+        spark.conf.unset(SINGLE_SLICE_BYTES_CONF)
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])

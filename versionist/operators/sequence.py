@@ -63,10 +63,38 @@ def _same_key(carry: str, keys: Sequence[str]) -> Column:
     return reduce(and_, conds, F.col(carry).isNotNull())
 
 
+# Inputs whose files add up to at most this many bytes are one slice: a single task
+# can hold the whole input, so there is nothing to split. Settable per session.
+SINGLE_SLICE_BYTES_CONF = "spark.versionist.sequence.singleSliceBytes"
+DEFAULT_SINGLE_SLICE_BYTES = 64 * 1024 * 1024
+
+
+def _input_bytes_at_most(df: DataFrame, limit: int) -> bool:
+    """TRUE when the files ``df`` reads add up to at most ``limit`` bytes. Sizes are
+    summed only until the limit is passed, so large inputs cost a few lookups."""
+    if limit <= 0:
+        return False
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+        if total > limit:
+            return False
+    return True
+
+
 def slice_count(df: DataFrame, slices: int | None = None) -> int:
-    """Number of range slices: ``slices`` or the session's shuffle partition count."""
+    """Number of slices: ``slices`` if given; one when the input is small (see
+    ``spark.versionist.sequence.singleSliceBytes``); else the session's shuffle
+    partition count."""
     if slices:
         return int(slices)
+    limit = int(df.sparkSession.conf.get(SINGLE_SLICE_BYTES_CONF, str(DEFAULT_SINGLE_SLICE_BYTES)))
+    if _input_bytes_at_most(df, limit):
+        return 1
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -112,13 +140,13 @@ def _cut_points(df: DataFrame, sort_exprs: list[Column], n: int) -> list[tuple]:
     return points
 
 
-def assign_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None) -> DataFrame:
-    """Adds the slice number of every row: the number of cut points at or below the
-    row's ``(keys, order)`` sort key, found by binary search."""
+def assign_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
+    """Adds the slice number of every row among ``n`` slices: the number of cut points
+    at or below the row's ``(keys, order)`` sort key, found by binary search."""
     names = [*keys, *order]
     comparable = [_comparable(df, c) for c in names]
     exprs = [e for e, _ in comparable]
-    points = _cut_points(df, exprs, slice_count(df, slices))
+    points = _cut_points(df, exprs, n)
     if not points:
         return df.withColumn(_SLICE, F.lit(0))
     row = F.struct(*[e.alias(f"o{i}") for i, e in enumerate(exprs)])
@@ -155,16 +183,22 @@ def with_neighbours(
     has_previous: str | None = None,
     has_next: str | None = None,
     slices: int | None = None,
+    keep_slice: bool = False,
 ) -> DataFrame:
     """Adds each ``previous`` column's value on the key's previous row as
     ``<column><prev_suffix>`` and each ``following`` column's value on the next row as
     ``<column><next_suffix>``; NULL where there is no such row. ``has_previous`` and
     ``has_next`` name optional boolean columns telling a missing neighbour apart from
     a NULL value. ``keys=()`` orders the whole table as one sequence.
+
+    ``keep_slice`` keeps the slice column so that :func:`with_running_totals` can reuse
+    the slicing and the partitioning of the result instead of shuffling again.
     """
     keys, order = list(keys), list(order)
     previous, following = list(previous), list(following)
     n = slice_count(df, slices)
+    if n <= 1:
+        return _neighbours_in_one_slice(df, keys, order, previous, following, prev_suffix, next_suffix, dedupe_on, has_previous, has_next)
 
     sliced = assign_slices(df, keys, order, n)
     w = Window.partitionBy(_SLICE, *keys).orderBy(*_asc(order))
@@ -209,11 +243,28 @@ def with_neighbours(
     if has_next:
         out[has_next] = ~F.col(_LAST) | F.coalesce(from_next_slice, F.lit(False))
 
-    helpers = [_SLICE, _FIRST, _LAST, _PREV_CARRY, _NEXT_CARRY]
+    helpers = [_FIRST, _LAST, _PREV_CARRY, _NEXT_CARRY] + ([] if keep_slice else [_SLICE])
     helpers += [f"__lag_{c}" for c in previous] + [f"__lead_{c}" for c in following]
     return rows.withColumns(out).drop(*helpers)
 
 
+def _neighbours_in_one_slice(df, keys, order, previous, following, prev_suffix, next_suffix, dedupe_on, has_previous, has_next):
+    """The plain form for small inputs: one window per key, one shuffle."""
+    w = Window.partitionBy(*keys).orderBy(*_asc(order))
+    rows = df
+    if dedupe_on is not None:
+        repeat = F.coalesce(F.lag(dedupe_on).over(w) == F.col(dedupe_on), F.lit(False))
+        rows = rows.withColumn("__repeat", repeat).where(~F.col("__repeat")).drop("__repeat")
+    marker = F.lit(1)
+    out: dict[str, Column] = {f"{c}{prev_suffix}": F.lag(c).over(w) for c in previous}
+    out.update({f"{c}{next_suffix}": F.lead(c).over(w) for c in following})
+    if has_previous:
+        out[has_previous] = F.lag(marker).over(w).isNotNull()
+    if has_next:
+        out[has_next] = F.lead(marker).over(w).isNotNull()
+    return rows.withColumns(out)
+
+
 def with_running_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -225,14 +276,22 @@ def with_running_totals(
     """Adds, for each ``name -> expression`` in ``totals``, the running sum of the
     expression over the key's rows in order, current row included.
 
-    Uses the same range slices as :func:`with_neighbours`: sums are taken inside each
-    ``(slice, key)`` group, and the first key of a slice adds the total of its rows in
-    earlier slices. Those totals come from a table with one row per slice (its first
-    and last key and the last key's in-slice totals), bounded by the slice count.
+    Uses the same slices as :func:`with_neighbours` (and reuses them when ``df`` still
+    carries the slice column): sums are taken inside each ``(slice, key)`` group, and
+    the first key of a slice adds the total of its rows in earlier slices. Those
+    totals come from a table with one row per slice (its first and last key and the
+    last key's in-slice totals), bounded by the slice count.
     """
     keys, order = list(keys), list(order)
-    n = slice_count(df, slices)
-    sliced = assign_slices(df, keys, order, n).withColumns({f"__term_{name}": expr for name, expr in totals.items()})
+    if _SLICE in df.columns:
+        sliced = df
+    else:
+        n = slice_count(df, slices)
+        if n <= 1:
+            running = Window.partitionBy(*keys).orderBy(*_asc(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            return df.withColumns({name: F.sum(expr).over(running) for name, expr in totals.items()})
+        sliced = assign_slices(df, keys, order, n)
+    sliced = sliced.withColumns({f"__term_{name}": expr for name, expr in totals.items()})
     w = (
         Window.partitionBy(_SLICE, *keys)
         .orderBy(*_asc(order))

@@ -219,7 +219,13 @@ def collapsed_spans(intervals: DataFrame) -> DataFrame:
     from versionist.operators.sequence import with_running_totals
 
     marked = with_neighbours(
-        intervals, ["customer_id"], ORDER, previous=["address"], dedupe_on="address_row_id", has_previous="__has_prev"
+        intervals,
+        ["customer_id"],
+        ORDER,
+        previous=["address"],
+        dedupe_on="address_row_id",
+        has_previous="__has_prev",
+        keep_slice=True,
     )
     starts = ~F.col("__has_prev") | ~F.col("address").eqNullSafe(F.col("address_prev"))
     marked = marked.withColumn("__span_start", starts.cast("long"))
