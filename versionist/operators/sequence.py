@@ -95,12 +95,16 @@ def slice_count(df: DataFrame, slices: int | None = None) -> int:
     limit = int(df.sparkSession.conf.get(SINGLE_SLICE_BYTES_CONF, str(DEFAULT_SINGLE_SLICE_BYTES)))
     if _input_bytes_at_most(df, limit):
         return 1
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    configured = df.sparkSession.conf.get(SLICES_CONF, None)
+    return int(configured or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-# Sampled sort keys per slice when choosing cut points; the sample, and so the work on
-# the driver, is bounded by the slice count whatever the size of the data.
+# Sampled sort keys per slice when choosing cut points, and a cap on the whole sample:
+# the work on the driver is bounded whatever the size of the data.
 SAMPLES_PER_SLICE = 32
+MAX_SAMPLE = 1_000_000
+# Overrides the number of slices (default: the session's shuffle partition count).
+SLICES_CONF = "spark.versionist.sequence.slices"
 
 
 def _comparable(df: DataFrame, name: str) -> tuple[Column, DataType]:
@@ -114,18 +118,22 @@ def _comparable(df: DataFrame, name: str) -> tuple[Column, DataType]:
     return F.col(name), dtype
 
 
-def _cut_points(df: DataFrame, sort_exprs: list[Column], n: int) -> list[tuple]:
-    """``n - 1`` cut points splitting the sort order into slices of about equal size.
+def _cut_points(df: DataFrame, sort_exprs: list[Column], n: int, key_count: int) -> list[tuple]:
+    """Cut points splitting the sort order into up to ``n`` slices of about equal size.
 
     The sample is the ``SAMPLES_PER_SLICE * n`` rows with the smallest hash of their sort
     key: a uniform sample of fixed size, found in one pass (each task keeps only its
     smallest hashes) without first counting the rows, and the same on every run.
+
+    Only cut points inside a key that spans more than one slice are kept: a smaller key
+    never needs splitting, since the shuffle by ``(slice, key)`` spreads such keys
+    anyway. The kept points, and so the slice table, grow with the hot keys only.
     """
     if n <= 1:
         return []
     names = [f"o{i}" for i in range(len(sort_exprs))]
     keys = df.select(*[e.alias(name) for e, name in zip(sort_exprs, names)])
-    wanted = SAMPLES_PER_SLICE * n
+    wanted = min(SAMPLES_PER_SLICE * n, MAX_SAMPLE)
     sample = keys.withColumn("__h", F.xxhash64(*names)).orderBy("__h").limit(wanted).drop("__h")
     # Sorted by Spark, so the cut points follow exactly the ordering the search uses.
     rows = [tuple(r) for r in sample.orderBy(*_asc(names)).collect()]
@@ -137,7 +145,12 @@ def _cut_points(df: DataFrame, sort_exprs: list[Column], n: int) -> list[tuple]:
         point = rows[min(int(i * step), len(rows) - 1)]
         if not points or point != points[-1]:
             points.append(point)
-    return points
+    key = [p[:key_count] for p in points]
+    return [
+        p
+        for i, p in enumerate(points)
+        if (i > 0 and key[i - 1] == key[i]) or (i + 1 < len(points) and key[i + 1] == key[i])
+    ]
 
 
 def assign_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
@@ -146,7 +159,7 @@ def assign_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: i
     names = [*keys, *order]
     comparable = [_comparable(df, c) for c in names]
     exprs = [e for e, _ in comparable]
-    points = _cut_points(df, exprs, n)
+    points = _cut_points(df, exprs, n, len(keys))
     if not points:
         return df.withColumn(_SLICE, F.lit(0))
     row = F.struct(*[e.alias(f"o{i}") for i, e in enumerate(exprs)])
