@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from versionist.functions.decode import decode_or_default, decode_or_keep
 from versionist.functions.fingerprints import composite_key, json_fingerprint, row_hash

@@ -1,0 +1,18 @@
+"""Updates of table rows as DataFrame transformations."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
+    """Sets the assigned columns on rows where ``condition`` holds and keeps other rows
+    as they are; nothing is inserted. All assignments read the old row, as in SQL
+    ``UPDATE``, and a NULL condition leaves the row unchanged."""
+    hit = F.coalesce(condition, F.lit(False))
+    return df.select(
+        *[(F.when(hit, assignments[c]).otherwise(F.col(c)) if c in assignments else F.col(c)).alias(c) for c in df.columns]
+    )

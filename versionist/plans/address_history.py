@@ -22,7 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versionist.functions.dates import OPEN_END, parse_iso_date
+from versionist.operators.history import latest_flag
 from versionist.operators.latest import latest_per_key
+from versionist.operators.preview import preview
 from versionist.operators.sequence import with_neighbours
 from versionist.sources.tables import read_table
 
@@ -101,11 +103,10 @@ def segmented_history(intervals: DataFrame, sentinel: dt.date = OPEN_END, keep_a
     superseded by a successor that starts the same day, each entry carrying the
     latest-record flag ('Y' when end and filled next start are both the sentinel)."""
     grouped = _sorted_versions(intervals, ["customer_id", "address_type"])
-    s = F.lit(sentinel)
 
     def annotate(v: Column, i: Column) -> Column:
         nxt = _next_start(F.col("versions"), i, sentinel)
-        flag = F.when((v["end"] == s) & (nxt == s), F.lit("Y")).otherwise(F.lit("N"))
+        flag = latest_flag(v["end"], nxt, sentinel)
         return F.struct(v.alias("v"), nxt.alias("next"), flag.alias("flag"))
 
     def kept(x: Column) -> Column:
@@ -159,7 +160,6 @@ def segment_flags(intervals: DataFrame, sentinel: dt.date = OPEN_END) -> DataFra
         has_next="__has_next",
     )
     nxt = F.when(F.col("__has_next"), F.col("address_start_date_next")).otherwise(F.lit(sentinel))
-    s = F.lit(sentinel)
     return out.select(
         "address_row_id",
         "customer_id",
@@ -167,9 +167,7 @@ def segment_flags(intervals: DataFrame, sentinel: dt.date = OPEN_END) -> DataFra
         "address_start_date",
         "address_end_date",
         nxt.alias("next_address_start_date"),
-        F.when((F.col("address_end_date") == s) & (nxt == s), F.lit("Y")).otherwise(F.lit("N")).alias(
-            "Latest_record_indicator"
-        ),
+        latest_flag("address_end_date", nxt, sentinel).alias("Latest_record_indicator"),
     )
 
 
@@ -239,11 +237,6 @@ def collapsed_spans(intervals: DataFrame) -> DataFrame:
     )
 
 
-def preview(history: DataFrame, order: list[str], n: int = 20) -> DataFrame:
-    """A deterministic top-``n`` table of a result, by ``order``."""
-    return history.orderBy(*order).limit(n)
-
-
 # --- Jobs over the tables ---------------------------------------------------------
 
 

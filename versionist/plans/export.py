@@ -43,6 +43,14 @@ def avro_messages(df: DataFrame, topic: str, fields: Sequence[AvroField], key: s
     return projected.select(F.lit(topic).alias("topic"), key_col.alias("key"), avro_record(fields).alias("value"))
 
 
+def export_customers(
+    df: DataFrame, fields: Sequence[AvroField], topic: str, sink: TopicSink, key: str | None = None
+) -> None:
+    """Publishes every row of ``df`` as one Avro message on ``topic``: projection,
+    encoding and the write all run on the executors, in one stage."""
+    publish_records(avro_messages(df, topic, fields, key), sink)
+
+
 def _publish(spark: SparkSession, messages: DataFrame, job: str, sink: TopicSink | None) -> DataFrame:
     sink = sink or TopicSink(path=run_folder(spark, job))
     publish_records(messages, sink)

@@ -34,6 +34,14 @@ def enrich_names(customers: DataFrame, names: DataFrame, key: str = "party_numbe
     return joined.withColumn("full_name", full_name())
 
 
+def enrich_from_reference(
+    spark: SparkSession, df: DataFrame, path: str, on: str = "id", key: str = "party_number", schema=None
+) -> DataFrame:
+    """Left-joins a name lookup delivered as CSV at ``path`` and derives ``full_name``."""
+    names = read_lookup_csv(spark, path, schema or SCHEMAS["party_names"])
+    return enrich_names(df, names, key=key, lookup_key=on)
+
+
 def decode_gender_lookup(customers: DataFrame, codes: DataFrame, column: str = "gender") -> DataFrame:
     """Adds ``gender_full_name`` from the code lookup; an unmatched code passes through."""
     return decode_from_lookup(customers, codes, column, "code", "label", "gender_full_name")

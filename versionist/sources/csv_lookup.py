@@ -41,3 +41,8 @@ def read_lookup_csv(spark: SparkSession, path: str, schema: StructType | str | N
     else:
         reader = reader.schema(schema)
     return reader.csv(path)
+
+
+def read_reference_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Reads a reference table delivered as CSV with a header line."""
+    return read_lookup_csv(spark, path, schema)

@@ -80,3 +80,8 @@ class VersionedTable:
         version = versions[-1] + 1 if versions else 1
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(self.path_of(version))
         return version
+
+
+def read_current(spark: SparkSession, root: str, schema: StructType, base: str | None = None) -> DataFrame:
+    """The current rows of a table kept as complete versions under ``root``."""
+    return VersionedTable(spark, root, schema, base).current()

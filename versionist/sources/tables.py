@@ -7,7 +7,10 @@ plan. Tables are addressed as ``<tables_dir>/<name>.parquet``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DateType,
@@ -108,3 +111,41 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+
+
+def ingest_typed(
+    spark: SparkSession,
+    rows_or_df: DataFrame | Iterable[tuple],
+    schema: StructType,
+    date_columns: Sequence[str] = (),
+    on_error: str = "raise",
+) -> DataFrame:
+    """Builds a typed table from tuples or a DataFrame whose ``date_columns`` hold ISO
+    ``YYYY-MM-DD`` text, returning them as ``date`` columns of ``schema``.
+
+    Malformed dates (day-first text, impossible days, empty text) raise ``ValueError``
+    with ``on_error="raise"`` - checking costs one pass over the date columns - and
+    become NULL with ``on_error="null"``.
+    """
+    from versionist.functions.dates import parse_iso_date
+
+    text_schema = StructType(
+        [StructField(f.name, StringType(), True) if f.name in date_columns else f for f in schema.fields]
+    )
+    df = rows_or_df if isinstance(rows_or_df, DataFrame) else spark.createDataFrame(list(rows_or_df), text_schema)
+    typed = df.select(
+        *[
+            (parse_iso_date(f.name) if f.name in date_columns else F.col(f.name).cast(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+    if on_error == "raise" and date_columns:
+        bad = F.lit(False)
+        for c in date_columns:
+            bad = bad | (F.col(c).isNotNull() & parse_iso_date(c).isNull())
+        sample = df.where(bad).select(*date_columns).limit(1).collect()
+        if sample:
+            raise ValueError(f"malformed ISO date in {list(date_columns)}: {tuple(sample[0])}")
+    elif on_error not in ("raise", "null"):
+        raise ValueError("on_error must be 'raise' or 'null'")
+    return typed
