@@ -213,3 +213,11 @@ def test_lookup_decode_and_enrichment_misses(spark):
     names = spark.createDataFrame([(3, "Ann", "Lee"), (3, "", "Lee"), (1, "Bo", None)], "id long, first_name string, last_name string")
     enriched = sorted((r.party_number, r.full_name) for r in rd.enrich_names(party, names).collect())
     assert enriched == [(1, None), (2, None), (3, " Lee"), (3, "Ann Lee")]
+
+
+@pytest.mark.parametrize("measure,expected", [("distinct", {1: 3, 2: 2}), ("moves", {1: 2, 2: 1})])
+def test_change_count_over_full_history(spark, measure, expected):
+    history = ah.full_history(_intervals(spark, "2022-03-31"))
+    tracked = spark.createDataFrame([(1,), (2,), (2,), (3,)], "customer_id long")
+    out = av.change_count_from_history(tracked, history, history_key="customer_id", measure=measure)
+    assert {r[0]: r[1] for r in out.collect()} == expected

@@ -167,6 +167,26 @@ def moves(party: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def change_count_from_history(
+    tracked: DataFrame,
+    history: DataFrame,
+    tracked_key: str = "customer_id",
+    history_key: str = "party_number",
+    column: str = "address_history",
+    field: str = "address",
+    measure: str = "distinct",
+) -> DataFrame:
+    """Address changes of each distinct tracked customer that has a history array:
+    ``measure="distinct"`` counts distinct non-NULL addresses, ``"moves"`` counts
+    entries whose address differs (null-safe) from the previous entry. For A, B, A, B
+    these are 2 and 3."""
+    addresses = F.col(column).getField(field)
+    value = _distinct_addresses(addresses) if measure == "distinct" else _moves(addresses)
+    keys = tracked.select(F.col(tracked_key).alias("__tracked")).distinct()
+    joined = keys.join(history, keys["__tracked"] == history[history_key], "inner")
+    return joined.select(F.col("__tracked").alias(tracked_key), value.alias("address_change_count"))
+
+
 def tracked_keys(tracked: DataFrame) -> DataFrame:
     return tracked.select("customer_id").distinct()
 
