@@ -80,3 +80,15 @@ def test_running_totals_match_cumulative_sums(spark, seed, slices):
     exp = _expected(rows)
     assert (out.loc[exp.index, "n_rows"].astype(int).values == exp["n_rows"].values).all()
     assert (out.loc[exp.index, "n_b"].astype(int).values == exp["n_b"].values).all()
+
+
+def test_cut_points_fall_only_inside_hot_keys(spark):
+    from versionist.operators.sequence import _cut_points
+
+    # key 7 holds half of the rows; every other key holds one row
+    rows = [(7, i) for i in range(2000)] + [(1000 + i, 0) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k long, t long")
+    points = _cut_points(df, [F.col("k"), F.col("t")], 16, 1)
+    assert points == sorted(points) and len(set(points)) == len(points)
+    assert points and all(p[0] == 7 for p in points)
+    assert 4 <= len(points) <= 12

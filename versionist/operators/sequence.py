@@ -121,9 +121,10 @@ def _comparable(df: DataFrame, name: str) -> tuple[Column, DataType]:
 def _cut_points(df: DataFrame, sort_exprs: list[Column], n: int, key_count: int) -> list[tuple]:
     """Cut points splitting the sort order into up to ``n`` slices of about equal size.
 
-    The sample is the ``SAMPLES_PER_SLICE * n`` rows with the smallest hash of their sort
-    key: a uniform sample of fixed size, found in one pass (each task keeps only its
-    smallest hashes) without first counting the rows, and the same on every run.
+    The sample keeps the rows whose sort-key hash falls below a threshold chosen from
+    the row count, so about ``SAMPLES_PER_SLICE * n`` rows (at most ``MAX_SAMPLE``) are
+    kept, spread over all tasks; only that sample is sorted and brought to the driver.
+    The hash makes the sample the same on every run.
 
     Only cut points inside a key that spans more than one slice are kept: a smaller key
     never needs splitting, since the shuffle by ``(slice, key)`` spreads such keys
@@ -133,10 +134,16 @@ def _cut_points(df: DataFrame, sort_exprs: list[Column], n: int, key_count: int)
         return []
     names = [f"o{i}" for i in range(len(sort_exprs))]
     keys = df.select(*[e.alias(name) for e, name in zip(sort_exprs, names)])
+    total = keys.count()
+    if total <= 1:
+        return []
     wanted = min(SAMPLES_PER_SLICE * n, MAX_SAMPLE)
-    sample = keys.withColumn("__h", F.xxhash64(*names)).orderBy("__h").limit(wanted).drop("__h")
+    share = min(1.0, wanted / total)
+    # xxhash64 is spread evenly over the signed 64-bit range.
+    threshold = int(-(2**63) + share * (2**64 - 1))
+    sample = keys.where(F.xxhash64(*names) <= F.lit(threshold)) if share < 1.0 else keys
     # Sorted by Spark, so the cut points follow exactly the ordering the search uses.
-    rows = [tuple(r) for r in sample.orderBy(*_asc(names)).collect()]
+    rows = [tuple(r) for r in sample.limit(4 * wanted).orderBy(*_asc(names)).collect()]
     if len(rows) <= 1:
         return []
     step = len(rows) / n
