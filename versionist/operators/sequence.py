@@ -160,13 +160,19 @@ def _cut_points(df: DataFrame, sort_exprs: list[Column], n: int, key_count: int)
     ]
 
 
-def assign_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
+def assign_slices(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, sample_from: DataFrame | None = None
+) -> DataFrame:
     """Adds the slice number of every row among ``n`` slices: the number of cut points
-    at or below the row's ``(keys, order)`` sort key, found by binary search."""
+    at or below the row's ``(keys, order)`` sort key, found by binary search.
+
+    ``sample_from`` is a cheaper table with the same key and order columns (for example
+    the larger side of the join that produced ``df``) to draw the cut points from."""
     names = [*keys, *order]
     comparable = [_comparable(df, c) for c in names]
     exprs = [e for e, _ in comparable]
-    points = _cut_points(df, exprs, n, len(keys))
+    source = df if sample_from is None else sample_from
+    points = _cut_points(source, [_comparable(source, c)[0] for c in names], n, len(keys))
     if not points:
         return df.withColumn(_SLICE, F.lit(0))
     row = F.struct(*[e.alias(f"o{i}") for i, e in enumerate(exprs)])
@@ -204,6 +210,7 @@ def with_neighbours(
     has_next: str | None = None,
     slices: int | None = None,
     keep_slice: bool = False,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Adds each ``previous`` column's value on the key's previous row as
     ``<column><prev_suffix>`` and each ``following`` column's value on the next row as
@@ -213,6 +220,8 @@ def with_neighbours(
 
     ``keep_slice`` keeps the slice column so that :func:`with_running_totals` can reuse
     the slicing and the partitioning of the result instead of shuffling again.
+    ``sample_from`` names a cheaper table to draw the slice cut points from (see
+    :func:`assign_slices`).
     """
     keys, order = list(keys), list(order)
     previous, following = list(previous), list(following)
@@ -220,7 +229,7 @@ def with_neighbours(
     if n <= 1:
         return _neighbours_in_one_slice(df, keys, order, previous, following, prev_suffix, next_suffix, dedupe_on, has_previous, has_next)
 
-    sliced = assign_slices(df, keys, order, n)
+    sliced = assign_slices(df, keys, order, n, sample_from)
     w = Window.partitionBy(_SLICE, *keys).orderBy(*_asc(order))
 
     rows = sliced

@@ -41,6 +41,14 @@ def visible_versions(party: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def _version_keys(versions: DataFrame) -> DataFrame:
+    """The sort columns of the visible versions, read from the versions table alone:
+    a cheap source for the slice cut points of the joined rows."""
+    return versions.select(
+        F.col("primary_entity_number").alias("party_number"), "change_begin_date", "address_version_id"
+    )
+
+
 def _entries(versions: Column) -> Column:
     """Sorted version structs to history entries with derived ends."""
     return F.transform(
@@ -96,7 +104,14 @@ def visible_versions_flat(party: DataFrame, versions: DataFrame) -> DataFrame:
     """One row per visible version with its derived exclusive end; the flat form of
     :func:`history_until`, with no per-customer array to hold in memory."""
     joined = visible_versions(party, versions)
-    out = with_neighbours(joined, ["party_number"], ORDER, following=["change_begin_date"], dedupe_on="address_version_id")
+    out = with_neighbours(
+        joined,
+        ["party_number"],
+        ORDER,
+        following=["change_begin_date"],
+        dedupe_on="address_version_id",
+        sample_from=_version_keys(versions),
+    )
     return out.select(
         "party_number",
         "address_version_id",
@@ -140,7 +155,13 @@ def version_stats(party: DataFrame, versions: DataFrame) -> DataFrame:
     """
     joined = visible_versions(party, versions)
     marked = with_neighbours(
-        joined, ["party_number"], ORDER, previous=["address"], dedupe_on="address_version_id", has_previous="__has_prev"
+        joined,
+        ["party_number"],
+        ORDER,
+        previous=["address"],
+        dedupe_on="address_version_id",
+        has_previous="__has_prev",
+        sample_from=_version_keys(versions),
     )
     moved = F.col("__has_prev") & ~F.col("address").eqNullSafe(F.col("address_prev"))
     return marked.groupBy("party_number").agg(
@@ -155,7 +176,13 @@ def moves(party: DataFrame, versions: DataFrame) -> DataFrame:
     (null-safe), the address before and after, and the day of the move."""
     joined = visible_versions(party, versions)
     marked = with_neighbours(
-        joined, ["party_number"], ORDER, previous=["address"], dedupe_on="address_version_id", has_previous="__has_prev"
+        joined,
+        ["party_number"],
+        ORDER,
+        previous=["address"],
+        dedupe_on="address_version_id",
+        has_previous="__has_prev",
+        sample_from=_version_keys(versions),
     )
     moved = F.col("__has_prev") & ~F.col("address").eqNullSafe(F.col("address_prev"))
     return marked.where(moved).select(

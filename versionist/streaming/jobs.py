@@ -92,7 +92,14 @@ def changes_against_last_rows(batch: DataFrame, last_rows: DataFrame) -> tuple[D
         "__arrival", F.lit(0)
     )
     combined = rows.unionByName(carried)
-    marked = with_neighbours(combined, ["customer_id"], ARRIVAL_ORDER, previous=TRACKED_ATTRIBUTES, has_previous="__has_prev")
+    marked = with_neighbours(
+        combined,
+        ["customer_id"],
+        ARRIVAL_ORDER,
+        previous=TRACKED_ATTRIBUTES,
+        has_previous="__has_prev",
+        sample_from=rows,
+    )
     emitted = marked.where(
         (F.col("__arrival") == 1) & F.col("__has_prev") & any_changed(TRACKED_ATTRIBUTES, null_safe=True)
     ).select(*CHANGE_OUTPUT_SCHEMA.fieldNames())
