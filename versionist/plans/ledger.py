@@ -14,9 +14,11 @@ spelling is safe. A NULL key never matches anything and keeps its row unchanged.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from collections.abc import Callable, Mapping
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,6 +131,14 @@ def process_change_stats(
     )
 
 
+def _ship_with_task(fn: Callable) -> None:
+    """Logic defined in this package travels with the task (by value), so Python
+    workers need not have the package installed to run it."""
+    module = getattr(fn, "__module__", "") or ""
+    if module.split(".")[0] == __name__.split(".")[0] and module in sys.modules:
+        cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def process_entities(
     ledger: DataFrame,
     data: DataFrame,
@@ -145,6 +155,7 @@ def process_entities(
     are one row per key, so no key's raw rows are gathered in one Python worker.
     Keys without data get NULL summary values; NULL keys keep their row.
     """
+    _ship_with_task(logic)
     stamp = processing_time(now)
     agg = data.groupBy(F.col(data_key).alias("__key")).agg(*[expr.alias(name) for name, expr in summary.items()])
     joined = ledger.join(agg, ledger["customerid"] == agg["__key"], "left").select(
