@@ -104,3 +104,34 @@ def test_jobs_write_a_new_version_and_leave_the_input(spark, tables):
     assert VersionedTable(spark, root, lg.LEDGER_SCHEMA).versions() == [1, 2]
     assert first.count() == again.count()
     assert again.where(F.col("customerid").isNotNull() & (F.col("status") != "processed")).count() == 0
+
+
+def test_batch_folders_read_one_attempt_per_batch(spark):
+    from versionist.sources.ledger_store import BatchFolders
+
+    root = os.path.join(tempfile.mkdtemp(prefix="batches-"), "out")
+    out = BatchFolders(spark, root)
+    rows = spark.createDataFrame([(1,), (2,)], "k long")
+    out.write(rows, 0)
+    out.write(rows, 0)  # the same batch replayed after a failure
+    out.write(rows.limit(1), 1)
+    os.makedirs(os.path.join(root, "batch_id=2", "attempt=ffff"))  # interrupted, never read
+    assert sorted(r.k for r in out.read(rows.schema).collect()) == [1, 1, 2]
+
+
+def test_overwrite_table_keeps_earlier_contents(spark):
+    from versionist.sources.tables import overwrite_table
+
+    path = os.path.join(tempfile.mkdtemp(prefix="table-"), "t")
+    first = overwrite_table(spark.createDataFrame([(1,)], "k long"), path)
+    second = overwrite_table(spark.createDataFrame([(2,)], "k long"), path)
+    assert [r.k for r in spark.read.parquet(second).collect()] == [2]
+    assert [r.k for r in spark.read.parquet(first).collect()] == [1]
+    schema = spark.createDataFrame([(2,)], "k long").schema
+    assert [r.k for r in read_current_rows(spark, path, schema)] == [2]
+
+
+def read_current_rows(spark, path, schema):
+    from versionist.sources.ledger_store import read_current
+
+    return read_current(spark, path, schema).collect()

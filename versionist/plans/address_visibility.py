@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from versionist.operators.latest import latest_per_key
 from versionist.operators.sequence import with_neighbours
 from versionist.session import run_folder
-from versionist.sources.tables import overwrite_table, read_table
+from versionist.sources.tables import read_table, write_table
 
 ORDER = ["change_begin_date", "address_version_id"]
 
@@ -273,7 +273,7 @@ def address_history_and_moves(spark: SparkSession, tables_dir: str, output_path:
     and returns the written table."""
     result = history_with_moves(*_inputs(spark, tables_dir))
     path = output_path or run_folder(spark, "address_history_and_moves")
-    overwrite_table(result, path)
+    write_table(result, path)
     return spark.read.parquet(path)
 
 

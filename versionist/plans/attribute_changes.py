@@ -28,7 +28,7 @@ from versionist.functions.fingerprints import composite_key, json_fingerprint, s
 from versionist.operators.latest import latest_per_key
 from versionist.operators.sequence import dedupe_copies, with_neighbours
 from versionist.session import run_folder
-from versionist.sources.tables import SCHEMAS, TRACKED_ATTRIBUTES, overwrite_table, read_table
+from versionist.sources.tables import SCHEMAS, TRACKED_ATTRIBUTES, read_table, write_table
 
 KEYS = ["customer_id"]
 ORDER = ["timestamp_column", "snapshot_id"]
@@ -238,7 +238,7 @@ def ingest_attribute_snapshots(spark: SparkSession, tables_dir: str, output_path
     snapshot ids) and writes the de-duplicated table; returns the written table."""
     deduped = dedupe_copies(_snapshots(spark, tables_dir), "snapshot_id")
     path = output_path or run_folder(spark, "ingest_attribute_snapshots")
-    overwrite_table(deduped, path)
+    write_table(deduped, path)
     return spark.read.schema(SCHEMAS["attribute_snapshots"]).parquet(path)
 
 

@@ -58,7 +58,7 @@ def validate_changes(raw: DataFrame) -> DataFrame:
 def write_with_quarantine(checked: DataFrame, path: str) -> None:
     """Writes valid and rejected rows in one pass, split by the ``quality`` folder."""
     quality = F.when(F.col("reject_reason").isNull(), F.lit(VALID)).otherwise(F.lit(REJECTED))
-    checked.withColumn("quality", quality).write.mode("overwrite").partitionBy("quality").parquet(path)
+    checked.withColumn("quality", quality).write.mode("errorifexists").partitionBy("quality").parquet(path)
 
 
 def _run(spark: SparkSession, checked: DataFrame, path: str) -> DataFrame:

@@ -25,8 +25,8 @@ _NULL_MARKER = "\u0000"
 
 
 def write_lookup_csv(df: DataFrame, path: str) -> None:
-    """Writes ``df`` as CSV files with a header line, replacing ``path``."""
-    df.write.mode("overwrite").options(**_DIALECT).csv(path)
+    """Writes ``df`` as CSV files with a header line into the new folder ``path``."""
+    df.write.mode("errorifexists").options(**_DIALECT).csv(path)
 
 
 def read_lookup_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

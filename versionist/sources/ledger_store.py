@@ -1,21 +1,70 @@
-"""A table that is updated by writing complete new versions.
+"""Tables updated by writing complete new versions, and per-batch output folders.
 
 Plain Parquet folders cannot be updated in place, and Spark refuses to overwrite a path
 that the same plan reads. A :class:`VersionedTable` therefore keeps each complete state
-in its own folder, ``<root>/version=<n>``, and readers take the highest version whose
-``_SUCCESS`` marker exists. A failed or interrupted write leaves no marker and is never
-read. This convention assumes one writer at a time; concurrent writers need a table
-format with a transaction log.
+in its own folder, ``<root>/version=<n>/attempt=<id>``, and readers take the highest
+version that has a complete attempt (one with a ``_SUCCESS`` marker). Every write goes
+to a new attempt folder, so nothing is ever deleted or overwritten: a failed or
+interrupted write leaves an incomplete attempt that is never read, and a retried write
+simply adds another attempt. This convention assumes one writer per version;
+concurrent writers need a table format with a transaction log.
+
+:class:`BatchFolders` applies the same rule to streaming output: each micro-batch is
+written to ``<root>/batch_id=<n>/attempt=<id>``, and readers take one complete attempt
+per batch, so a batch that is replayed after a failure is counted once.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"^version=(\d+)$")
+_ATTEMPT = re.compile(r"^attempt=([0-9a-f]+)$")
+
+
+def _new_attempt(folder: str) -> str:
+    return f"{folder}/attempt={uuid.uuid4().hex}"
+
+
+class _Folders:
+    """Listing of ``<root>/<name>=<n>/attempt=<id>`` folders through the Hadoop file system."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.pattern = re.compile(rf"^{name}=(\d+)$")
+        self.name = name
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def complete(self) -> dict[int, str]:
+        """Number -> path of its first complete attempt (by attempt id)."""
+        fs, root = self._fs(self.root)
+        if not fs.exists(root):
+            return {}
+        jvm = self.spark.sparkContext._jvm
+        found: dict[int, str] = {}
+        for status in fs.listStatus(root):
+            match = self.pattern.match(status.getPath().getName())
+            if not match or not status.isDirectory():
+                continue
+            attempts = sorted(
+                a.getPath().getName() for a in fs.listStatus(status.getPath()) if _ATTEMPT.match(a.getPath().getName())
+            )
+            for attempt in attempts:
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), f"{attempt}/_SUCCESS")):
+                    found[int(match.group(1))] = f"{self.root}/{self.name}={match.group(1)}/{attempt}"
+                    break
+        return found
+
+    def folder(self, number: int) -> str:
+        return f"{self.root}/{self.name}={number}"
 
 
 class VersionedTable:
@@ -30,27 +79,15 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.base = base
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+        self._folders = _Folders(spark, self.root, "version")
 
     def versions(self) -> list[int]:
-        """Complete versions, oldest first."""
-        fs, root = self._fs()
-        if not fs.exists(root):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        found = []
-        for status in fs.listStatus(root):
-            match = _VERSION.match(status.getPath().getName())
-            if match and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(match.group(1)))
-        return sorted(found)
+        """Versions with a complete attempt, oldest first."""
+        return sorted(self._folders.complete())
 
     def path_of(self, version: int) -> str:
-        return f"{self.root}/version={version}"
+        """The folder holding the complete data of ``version``."""
+        return self._folders.complete()[version]
 
     def current(self, before: int | None = None) -> DataFrame:
         """The latest complete version (below ``before`` if given), else the base table.
@@ -58,9 +95,10 @@ class VersionedTable:
         Without versions or a base, asking for the state ``before`` a version gives an
         empty table, and asking for the current state is an error.
         """
-        versions = [v for v in self.versions() if before is None or v < before]
+        complete = self._folders.complete()
+        versions = sorted(v for v in complete if before is None or v < before)
         if versions:
-            path = self.path_of(versions[-1])
+            path = complete[versions[-1]]
         elif self.base is not None:
             path = self.base
         elif before is not None:
@@ -69,19 +107,43 @@ class VersionedTable:
             raise FileNotFoundError(f"no complete version under {self.root} and no base table")
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def write_version(self, df: DataFrame, version: int) -> None:
-        """Writes ``df`` as version ``version``, replacing an earlier attempt at it; used
-        where versions follow an external sequence such as streaming batch ids."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path_of(version))
+    def write_version(self, df: DataFrame, version: int) -> str:
+        """Writes ``df`` as a new attempt at version ``version`` (used where versions follow
+        an external sequence such as streaming batch ids) and returns its folder."""
+        path = _new_attempt(self._folders.folder(version))
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
+        return path
 
     def commit(self, df: DataFrame) -> int:
         """Writes ``df`` as the next complete version and returns its number."""
         versions = self.versions()
         version = versions[-1] + 1 if versions else 1
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(self.path_of(version))
+        self.write_version(df, version)
         return version
 
 
+class BatchFolders:
+    """Output of a streaming query, one folder per micro-batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._folders = _Folders(spark, self.root, "batch_id")
+
+    def write(self, df: DataFrame, batch_id: int) -> str:
+        """Writes a new attempt at ``batch_id``; a replayed batch adds an attempt."""
+        path = _new_attempt(self._folders.folder(batch_id))
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def read(self, schema: StructType) -> DataFrame:
+        """All batches written so far, one complete attempt each."""
+        paths = [p for _, p in sorted(self._folders.complete().items())]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
 def read_current(spark: SparkSession, root: str, schema: StructType, base: str | None = None) -> DataFrame:
     """The current rows of a table kept as complete versions under ``root``."""
     return VersionedTable(spark, root, schema, base).current()

@@ -101,18 +101,38 @@ def scan_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: Str
     return reader.load(path)
 
 
-def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Creates a table at ``path`` or replaces its contents.
+# Table formats that keep earlier versions when overwritten (files are only marked removed).
+VERSIONED_FORMATS = ("delta", "iceberg")
 
-    Spark refuses to overwrite a path that the plan itself reads; jobs that update a
-    table in place go through :mod:`versionist.sources.ledger_store` instead.
-    """
-    writer = df.write.format(fmt).mode("overwrite")
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
+    """Creates a new table at ``path``; an existing table there is an error, never
+    replaced."""
+    writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
+def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Creates a table at ``path`` or replaces its contents, without deleting anything.
+
+    Parquet tables are kept as complete versions (see
+    :class:`versionist.sources.ledger_store.VersionedTable`; read them with
+    ``read_current``); formats that keep their own versions, such as ``delta``, are
+    overwritten through their writer. Returns the folder that holds the new contents.
+    """
+    if fmt in VERSIONED_FORMATS:
+        df.write.format(fmt).mode("overwrite").save(path)
+        return path
+    if fmt != "parquet":
+        raise ValueError(f"replacing a {fmt!r} table would delete its files; use parquet or a versioned format")
+    from versionist.sources.ledger_store import VersionedTable
+
+    store = VersionedTable(df.sparkSession, path, df.schema)
+    return store.path_of(store.commit(df))
+
+
 def ingest_typed(
     spark: SparkSession,
     rows_or_df: DataFrame | Iterable[tuple],

@@ -2,9 +2,10 @@
 
 Each job reads a table folder as a file stream (new Parquet files are new data), keeps
 its progress in a checkpoint folder and writes every micro-batch into its own folder,
-``<output>/batch_id=<n>``, replacing that folder if the batch is replayed after a
-failure. A restart from the checkpoint therefore neither loses nor duplicates output.
-The final result is the union of the batch folders.
+``<output>/batch_id=<n>/attempt=<id>``; a batch replayed after a failure writes a new
+attempt and readers take one complete attempt per batch. A restart from the
+checkpoint therefore neither loses nor duplicates output, and nothing is deleted.
+The final result is the union of the batches.
 
 * :func:`stream_attribute_changes` keeps each customer's last arrived snapshot as state
   in a table versioned by batch id and compares every arriving snapshot with the
@@ -26,7 +27,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from versionist.functions.changes import any_changed
 from versionist.functions.ledger_values import PROCESSED, processing_time, stats_value
@@ -35,10 +36,13 @@ from versionist.operators.sequence import with_neighbours
 from versionist.plans.export import CUSTOMER_EXPORT_AVRO_SQL, CUSTOMER_ID_FIELDS, CUSTOMER_TOPIC, avro_messages
 from versionist.plans.ledger import COUNT_NAMES, LEDGER_SCHEMA
 from versionist.session import run_folder
-from versionist.sources.ledger_store import VersionedTable
+from versionist.sources.ledger_store import BatchFolders, VersionedTable
 from versionist.sources.tables import SCHEMAS, STATS_TYPE, TRACKED_ATTRIBUTES, read_table
 from versionist.sources.topic_sink import MESSAGE_COLUMNS
 
+MESSAGE_SCHEMA = StructType(
+    [StructField("topic", StringType()), StructField("key", BinaryType()), StructField("value", BinaryType())]
+)
 SNAPSHOT_SCHEMA = SCHEMAS["attribute_snapshots"]
 SNAPSHOT_COLUMNS = SNAPSHOT_SCHEMA.fieldNames()
 CHANGE_OUTPUT_SCHEMA = StructType(
@@ -57,14 +61,14 @@ def read_table_stream(
     return reader.parquet(folder)
 
 
-def _batch_writer(output: str):
+def _batch_writer(output: BatchFolders):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+        output.write(batch, batch_id)
 
     return write
 
 
-def _run(stream: DataFrame, output: str, checkpoint: str, mode: str = "append") -> None:
+def _run(stream: DataFrame, output: BatchFolders, checkpoint: str, mode: str = "append") -> None:
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(_batch_writer(output))
@@ -125,6 +129,7 @@ def stream_attribute_changes(
     neighbour operator, which stays balanced under hot customers.
     """
     state = VersionedTable(spark, f"{checkpoint.rstrip('/')}/last_rows", SNAPSHOT_SCHEMA)
+    changes = BatchFolders(spark, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds several jobs; keep it so its source and de-duplication run once.
@@ -132,7 +137,7 @@ def stream_attribute_changes(
         try:
             previous = state.current(before=batch_id)
             emitted, latest = changes_against_last_rows(batch, previous)
-            emitted.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+            changes.write(emitted, batch_id)
             untouched = previous.join(latest.select("customer_id"), "customer_id", "left_anti")
             state.write_version(untouched.unionByName(latest), batch_id)
         finally:
@@ -147,7 +152,7 @@ def stream_attribute_changes(
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(CHANGE_OUTPUT_SCHEMA).parquet(output).select(*CHANGE_OUTPUT_SCHEMA.fieldNames())
+    return changes.read(CHANGE_OUTPUT_SCHEMA).select(*CHANGE_OUTPUT_SCHEMA.fieldNames())
 
 
 def change_count_stream(changes: DataFrame) -> DataFrame:
@@ -158,10 +163,20 @@ def change_count_stream(changes: DataFrame) -> DataFrame:
     )
 
 
-def _count_writer(output: str):
+COUNT_UPDATE_SCHEMA = StructType(
+    [
+        StructField("customer_id", StringType()),
+        *[StructField(name, LongType()) for name in COUNT_NAMES.values()],
+        StructField("batch_time", TimestampType()),
+        StructField("batch_id", LongType()),
+    ]
+)
+
+
+def _count_writer(output: BatchFolders):
     def write(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("batch_time", F.current_timestamp())
-        stamped.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+        stamped = batch.withColumns({"batch_time": F.current_timestamp(), "batch_id": F.lit(batch_id).cast("long")})
+        output.write(stamped.select(*COUNT_UPDATE_SCHEMA.fieldNames()), batch_id)
 
     return write
 
@@ -197,17 +212,17 @@ def stream_change_counts(
     """Processes every change file available under ``source`` (resuming from
     ``checkpoint``) and returns the ledger with the counts accumulated so far."""
     changes = read_table_stream(spark, source, SCHEMAS["customer_changes"], file_glob, max_files_per_trigger)
+    updates = BatchFolders(spark, output)
     query = (
         change_count_stream(changes)
         .writeStream.outputMode("update")
-        .foreachBatch(_count_writer(output))
+        .foreachBatch(_count_writer(updates))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    updates = spark.read.parquet(output)
-    return ledger_from_count_updates(ledger, updates).select(*LEDGER_SCHEMA.fieldNames())
+    return ledger_from_count_updates(ledger, updates.read(COUNT_UPDATE_SCHEMA)).select(*LEDGER_SCHEMA.fieldNames())
 
 
 def stream_customer_export(
@@ -221,8 +236,9 @@ def stream_customer_export(
     """Encodes every customer file available under ``source`` as Avro messages, one
     folder per micro-batch, and returns all messages written so far."""
     party = read_table_stream(spark, source, SCHEMAS["party"], file_glob, max_files_per_trigger)
-    _run(avro_messages(party, CUSTOMER_TOPIC, CUSTOMER_ID_FIELDS), output, checkpoint)
-    return spark.read.parquet(output).select(*MESSAGE_COLUMNS)
+    messages = BatchFolders(spark, output)
+    _run(avro_messages(party, CUSTOMER_TOPIC, CUSTOMER_ID_FIELDS), messages, checkpoint)
+    return messages.read(MESSAGE_SCHEMA).select(*MESSAGE_COLUMNS)
 
 
 # --- Jobs over the tables ---------------------------------------------------------
