@@ -89,3 +89,22 @@ def test_custom_ledger_logic_runs_once_per_key_summary(spark, tables):
     assert "MapInPandas" in plan
     # summaries are aggregated (partially) before the Python step
     assert "partial_count" in plan
+
+
+def test_time_cut_off_reaches_the_scan(spark, tables):
+    plan = _plan(ac.attribute_state_as_of(spark, tables))
+    assert "LessThanOrEqual(timestamp_column" in plan
+
+
+def test_change_counts_read_only_the_needed_columns(spark, tables):
+    from versionist.plans import change_log as cl
+
+    plan = _plan(cl.change_type_counts_job(spark, tables))
+    assert "ReadSchema: struct<change_id:bigint,customer_id:string,change_type:string>" in plan
+
+
+def test_contact_type_filter_reaches_the_scan(spark, tables):
+    from versionist.plans import change_log as cl
+
+    plan = _plan(cl.latest_contact_values(spark, tables))
+    assert "In(change_type, [email,phone])" in plan
