@@ -26,7 +26,6 @@ Orders are ascending with NULLs first; the last order column must be unique per
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -107,15 +106,30 @@ MAX_SAMPLE = 1_000_000
 SLICES_CONF = "spark.versionist.sequence.slices"
 
 
-def _comparable(df: DataFrame, name: str) -> tuple[Column, DataType]:
-    """The column in a form whose literals round-trip exactly (timestamps as
-    microseconds, dates as day numbers)."""
+def _comparable(df: DataFrame, name: str) -> tuple[str, DataType]:
+    """SQL text of the column in a form whose literals round-trip exactly (timestamps
+    as microseconds, dates as day numbers), and its type."""
     dtype = df.schema[name].dataType
+    quoted = "`" + name.replace("`", "``") + "`"
     if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return F.unix_micros(F.col(name).cast("timestamp")), LongType()
+        return f"unix_micros(CAST({quoted} AS TIMESTAMP))", LongType()
     if isinstance(dtype, DateType):
-        return F.unix_date(F.col(name)).cast("long"), LongType()
-    return F.col(name), dtype
+        return f"CAST(unix_date({quoted}) AS BIGINT)", LongType()
+    return quoted, dtype
+
+
+def _sql_literal(value: object, dtype: DataType) -> str:
+    """A SQL literal of ``dtype``; text goes through hex so that any character is safe."""
+    type_name = dtype.simpleString()
+    if value is None:
+        return f"CAST(NULL AS {type_name})"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, str):
+        return f"CAST(X'{value.encode('utf-8').hex()}' AS STRING)"
+    if isinstance(value, (bytes, bytearray)):
+        return f"X'{bytes(value).hex()}'"
+    return f"CAST({value!r} AS {type_name})"
 
 
 def _cut_points(df: DataFrame, sort_exprs: list[Column], n: int, key_count: int) -> list[tuple]:
@@ -164,36 +178,33 @@ def assign_slices(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, sample_from: DataFrame | None = None
 ) -> DataFrame:
     """Adds the slice number of every row among ``n`` slices: the number of cut points
-    at or below the row's ``(keys, order)`` sort key, found by binary search.
+    at or below the row's ``(keys, order)`` sort key, found by a balanced tree of
+    comparisons (a nested ``CASE WHEN``, compiled with the rest of the stage).
 
     ``sample_from`` is a cheaper table with the same key and order columns (for example
     the larger side of the join that produced ``df``) to draw the cut points from."""
     names = [*keys, *order]
     comparable = [_comparable(df, c) for c in names]
-    exprs = [e for e, _ in comparable]
     source = df if sample_from is None else sample_from
-    points = _cut_points(source, [_comparable(source, c)[0] for c in names], n, len(keys))
+    points = _cut_points(source, [F.expr(_comparable(source, c)[0]) for c in names], n, len(keys))
     if not points:
         return df.withColumn(_SLICE, F.lit(0))
-    row = F.struct(*[e.alias(f"o{i}") for i, e in enumerate(exprs)])
-    literal = F.array(
-        *[
-            F.struct(*[F.lit(v).cast(t).alias(f"o{i}") for i, (v, (_, t)) in enumerate(zip(point, comparable))])
-            for point in points
-        ]
-    )
-    steps = math.ceil(math.log2(len(points) + 1)) + 1
-    start = F.struct(F.lit(0).alias("lo"), F.lit(len(points)).alias("hi"))
-
-    def halve(acc: Column, _: Column) -> Column:
-        lo, hi = acc["lo"], acc["hi"]
-        mid = F.floor((lo + hi) / 2).cast("int")
-        right = F.struct((mid + 1).alias("lo"), hi.alias("hi"))
-        left = F.struct(lo.alias("lo"), mid.alias("hi"))
-        return F.when(lo < hi, F.when(F.element_at(literal, mid + 1) <= row, right).otherwise(left)).otherwise(acc)
-
-    search = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, halve)
-    return df.withColumn(_SLICE, search.getField("lo"))
+    row = "named_struct(" + ", ".join(f"'o{i}', {sql}" for i, (sql, _) in enumerate(comparable)) + ")"
+    literals = [
+        "named_struct("
+        + ", ".join(f"'o{i}', {_sql_literal(v, t)}" for i, (v, (_, t)) in enumerate(zip(point, comparable)))
+        + ")"
+        for point in points
+    ]
+
+    def search(lo: int, hi: int) -> str:
+        # Number of cut points at or below the row, known to lie in [lo, hi].
+        if lo == hi:
+            return str(lo)
+        mid = (lo + hi) // 2
+        return f"CASE WHEN {row} >= {literals[mid]} THEN {search(mid + 1, hi)} ELSE {search(lo, mid)} END"
+
+    return df.withColumn(_SLICE, F.expr(search(0, len(points))))
 
 
 def with_neighbours(
