@@ -1,4 +1,4 @@
-"""Queries of the library paired with their reference SQL, found by naming convention:
+"""Queries of the library paired with the SQL that states their result, found by naming convention:
 a module-level ``<NAME>_SQL`` constant states what the job ``<name>`` (or
 ``<name>_job``) returns."""
 
@@ -12,7 +12,7 @@ from versionist.plans import (
     export,
     ingest,
     ledger,
-    reference_data,
+    lookups,
 )
 from versionist.streaming import jobs as streaming_jobs
 
@@ -24,7 +24,7 @@ MODULES = [
     export,
     ingest,
     ledger,
-    reference_data,
+    lookups,
     streaming_jobs,
 ]
 

@@ -21,7 +21,7 @@ from versionist.operators.history import (
 from versionist.operators.preview import preview
 from versionist.operators.update import update_where
 from versionist.plans import export as ex
-from versionist.plans import reference_data as rd
+from versionist.plans import lookups as rd
 from versionist.sources.csv_lookup import read_reference_csv, write_lookup_csv
 from versionist.sources.ledger_store import VersionedTable, read_current
 from versionist.sources.tables import ingest_typed

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows DuckDB computes from the same
+"""Every job with expected-result SQL returns exactly the rows DuckDB computes from the same
 tables: the regular sf0.01 tables, split into several slices as large inputs are, and a
 small copy with NULLs, repeated rows and repeated keys, in the single-slice form that
 small inputs take."""

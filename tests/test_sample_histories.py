@@ -1,5 +1,5 @@
-"""The reference's own sample rows, with the results traced by hand from its scripts,
-and the edge cases its samples do not cover (NULLs, ties, repeats, unmapped codes)."""
+"""Small hand-checked samples of address intervals, versions, snapshots and codes, and
+the edge cases they call for (NULLs, ties, repeats, unmapped codes)."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from versionist.functions.fingerprints import composite_key, json_fingerprint, r
 from versionist.plans import address_history as ah
 from versionist.plans import address_visibility as av
 from versionist.plans import attribute_changes as ac
-from versionist.plans import reference_data as rd
+from versionist.plans import lookups as rd
 
 D = dt.date
 RAW_SCHEMA = "address_row_id long, customer_id long, address string, address_start_date string, address_end_date string, address_type string"

@@ -288,7 +288,7 @@ def address_history_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preview(full_history(_intervals(spark, tables_dir)), ["customer_id"])
 
 
-# --- Reference SQL (DuckDB) for the jobs above --------------------------------------
+# --- Expected results as DuckDB SQL, for tests of the jobs above --------------------------------------
 
 _PARSED_INTERVALS_SQL = """
 WITH parsed AS (

@@ -315,7 +315,7 @@ def tracked_address_histories(spark: SparkSession, tables_dir: str) -> DataFrame
     return tracked_histories(*_tracked_inputs(spark, tables_dir))
 
 
-# --- Reference SQL (DuckDB) for the jobs above --------------------------------------
+# --- Expected results as DuckDB SQL, for tests of the jobs above --------------------------------------
 
 _VISIBLE_SQL = """
 WITH visible AS (

@@ -242,7 +242,7 @@ def ingest_attribute_snapshots(spark: SparkSession, tables_dir: str, output_path
     return spark.read.schema(SCHEMAS["attribute_snapshots"]).parquet(path)
 
 
-# --- Reference SQL (DuckDB) for the jobs above --------------------------------------
+# --- Expected results as DuckDB SQL, for tests of the jobs above --------------------------------------
 
 _COLS = ", ".join(TRACKED_ATTRIBUTES)
 _PREVS = ", ".join(f"LAG({c}) OVER w AS {c}_prev" for c in TRACKED_ATTRIBUTES)

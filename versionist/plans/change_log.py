@@ -57,7 +57,7 @@ def latest_contact_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_contacts(_changes(spark, tables_dir))
 
 
-# --- Reference SQL (DuckDB) for the jobs above --------------------------------------
+# --- Expected results as DuckDB SQL, for tests of the jobs above --------------------------------------
 
 CHANGE_TYPE_COUNTS_SQL = """
 SELECT customer_id,

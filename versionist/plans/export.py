@@ -78,7 +78,7 @@ def export_attribute_changes_avro(spark: SparkSession, tables_dir: str, sink: To
     return _publish(spark, messages, "export_attribute_changes_avro", sink)
 
 
-# --- Reference SQL (DuckDB) for the jobs above --------------------------------------
+# --- Expected results as DuckDB SQL, for tests of the jobs above --------------------------------------
 
 
 def _duck_varint_hex(expr: str) -> str:

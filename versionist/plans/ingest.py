@@ -76,7 +76,7 @@ def validate_change_log(spark: SparkSession, tables_dir: str, output_path: str |
     return _run(spark, checked, output_path or run_folder(spark, "validate_change_log"))
 
 
-# --- Reference SQL (DuckDB) for the jobs above --------------------------------------
+# --- Expected results as DuckDB SQL, for tests of the jobs above --------------------------------------
 
 _ISO = "'[0-9]{4}-[0-9]{2}-[0-9]{2}'"
 

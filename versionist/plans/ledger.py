@@ -311,7 +311,7 @@ def ledger_stats_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats_flat(read_table(spark, tables_dir, "ledger_state"))
 
 
-# --- Reference SQL (DuckDB) for the jobs above --------------------------------------
+# --- Expected results as DuckDB SQL, for tests of the jobs above --------------------------------------
 
 _COUNTS_SQL = """
 WITH c AS (SELECT DISTINCT change_id, customer_id, change_type FROM customer_changes),

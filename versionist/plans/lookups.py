@@ -111,7 +111,7 @@ def name_lookup_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame
     return duplicate_lookup_ids(read_table(spark, tables_dir, "party_names"))
 
 
-# --- Reference SQL (DuckDB) for the jobs above --------------------------------------
+# --- Expected results as DuckDB SQL, for tests of the jobs above --------------------------------------
 
 _PARTY = ", ".join(f"p.{c}" for c in PARTY_COLUMNS)
 

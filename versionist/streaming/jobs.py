@@ -268,7 +268,7 @@ def customer_export_incremental(spark: SparkSession, tables_dir: str) -> DataFra
     return stream_customer_export(spark, tables_dir, output, checkpoint, "party.parquet")
 
 
-# --- Reference SQL (DuckDB) for the jobs above --------------------------------------
+# --- Expected results as DuckDB SQL, for tests of the jobs above --------------------------------------
 
 _COLS = ", ".join(TRACKED_ATTRIBUTES)
 _PREVS = ", ".join(f"LAG({c}) OVER w AS {c}_prev" for c in TRACKED_ATTRIBUTES)
