@@ -57,7 +57,8 @@ def test_small_inputs_take_one_plain_window(spark, tables):
 
 def test_spans_reuse_the_slicing_of_their_neighbours(spark, tables):
     spark.conf.set(SINGLE_SLICE_BYTES_CONF, "0")
-    spark.conf.set(SLICES_CONF, "64")
+    # the busiest customer holds about 1% of the intervals: enough slices to split it
+    spark.conf.set(SLICES_CONF, "512")
     try:
         plan = _plan(ah.address_history_collapsed(spark, tables))
     finally:
@@ -108,3 +109,14 @@ def test_contact_type_filter_reaches_the_scan(spark, tables):
 
     plan = _plan(cl.latest_contact_values(spark, tables))
     assert "In(change_type, [email,phone])" in plan
+
+
+def test_without_hot_keys_the_plain_window_is_used(spark, tables):
+    spark.conf.set(SINGLE_SLICE_BYTES_CONF, "0")
+    spark.conf.set(SLICES_CONF, "4")
+    try:
+        plan = _plan(ah.address_next_start(spark, tables))
+    finally:
+        spark.conf.unset(SINGLE_SLICE_BYTES_CONF)
+        spark.conf.unset(SLICES_CONF)
+    assert "__slice" not in plan

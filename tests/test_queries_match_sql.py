@@ -1,5 +1,6 @@
 """Every job with expected-result SQL returns exactly the rows DuckDB computes from the same
-tables: the regular sf0.01 tables, split into several slices as large inputs are, and a
+tables: the regular sf0.01 tables, split into slices as large inputs are (enough of them
+that the busiest customers span several), and a
 small copy with NULLs, repeated rows and repeated keys, in the single-slice form that
 small inputs take."""
 
@@ -31,7 +32,7 @@ def test_every_job_module_has_cases():
 def test_matches_sql_on_sf001(spark, data_root, name, job, sql):
     folder = os.path.join(data_root, "sf0.01")
     spark.conf.set(SINGLE_SLICE_BYTES_CONF, "0")
-    spark.conf.set(SLICES_CONF, "64")
+    spark.conf.set(SLICES_CONF, "512")
     try:
         assert assert_same_result(job(spark, folder), _con(folder), sql) >= 0
     finally:

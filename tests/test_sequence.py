@@ -92,3 +92,16 @@ def test_cut_points_fall_only_inside_hot_keys(spark):
     assert points == sorted(points) and len(set(points)) == len(points)
     assert points and all(p[0] == 7 for p in points)
     assert 4 <= len(points) <= 12
+
+
+@pytest.mark.parametrize("hot_key", [None, 7])
+def test_a_hot_null_key_is_split_too(spark, hot_key):
+    rnd = random.Random(11)
+    rows = [(hot_key if i % 2 else rnd.choice([1, 2, 3]), rnd.choice([None, *range(50)]), i, rnd.choice(["a", "b", None])) for i in range(600)]
+    df = spark.createDataFrame(rows, "k long, t long, id long, v string")
+    out = with_neighbours(df, ["k"], ["t", "id"], previous=["v"], has_previous="hp", slices=12).toPandas().set_index("id")
+    exp = _expected(rows)
+    for i, row in exp.iterrows():
+        got = out.loc[i]
+        assert (None if pd.isna(got["v_prev"]) else got["v_prev"]) == (None if pd.isna(row["v_prev"]) else row["v_prev"]), i
+        assert bool(got["hp"]) == bool(row["has_prev"]), i

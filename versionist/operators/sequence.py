@@ -174,28 +174,26 @@ def _cut_points(df: DataFrame, sort_exprs: list[Column], n: int, key_count: int)
     ]
 
 
-def assign_slices(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, sample_from: DataFrame | None = None
-) -> DataFrame:
-    """Adds the slice number of every row among ``n`` slices: the number of cut points
-    at or below the row's ``(keys, order)`` sort key, found by a balanced tree of
-    comparisons (a nested ``CASE WHEN``, compiled with the rest of the stage).
-
-    ``sample_from`` is a cheaper table with the same key and order columns (for example
-    the larger side of the join that produced ``df``) to draw the cut points from."""
+def _slicing(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, sample_from: DataFrame | None
+) -> tuple[DataFrame, str | None]:
+    """The rows with their slice number, and a SQL predicate selecting the rows of the
+    keys that hold cut points (``None`` when there are no cut points, so no key needs
+    splitting)."""
     names = [*keys, *order]
     comparable = [_comparable(df, c) for c in names]
     source = df if sample_from is None else sample_from
     points = _cut_points(source, [F.expr(_comparable(source, c)[0]) for c in names], n, len(keys))
     if not points:
-        return df.withColumn(_SLICE, F.lit(0))
+        return df.withColumn(_SLICE, F.lit(0)), None
+
+    def struct_sql(values) -> str:
+        return "named_struct(" + ", ".join(
+            f"'o{i}', {_sql_literal(v, t)}" for i, (v, (_, t)) in enumerate(zip(values, comparable))
+        ) + ")"
+
     row = "named_struct(" + ", ".join(f"'o{i}', {sql}" for i, (sql, _) in enumerate(comparable)) + ")"
-    literals = [
-        "named_struct("
-        + ", ".join(f"'o{i}', {_sql_literal(v, t)}" for i, (v, (_, t)) in enumerate(zip(point, comparable)))
-        + ")"
-        for point in points
-    ]
+    literals = [struct_sql(point) for point in points]
 
     def search(lo: int, hi: int) -> str:
         # Number of cut points at or below the row, known to lie in [lo, hi].
@@ -204,7 +202,24 @@ def assign_slices(
         mid = (lo + hi) // 2
         return f"CASE WHEN {row} >= {literals[mid]} THEN {search(mid + 1, hi)} ELSE {search(lo, mid)} END"
 
-    return df.withColumn(_SLICE, F.expr(search(0, len(points))))
+    hot = "TRUE"
+    if keys:
+        hot_keys = sorted({p[: len(keys)] for p in points}, key=repr)
+        key_row = "named_struct(" + ", ".join(f"'o{i}', {sql}" for i, (sql, _) in enumerate(comparable[: len(keys)])) + ")"
+        hot = f"{key_row} IN (" + ", ".join(struct_sql(k) for k in hot_keys) + ")"
+    return df.withColumn(_SLICE, F.expr(search(0, len(points)))), hot
+
+
+def assign_slices(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """Adds the slice number of every row among ``n`` slices: the number of cut points
+    at or below the row's ``(keys, order)`` sort key, found by a balanced tree of
+    comparisons (a nested ``CASE WHEN``, compiled with the rest of the stage).
+
+    ``sample_from`` is a cheaper table with the same key and order columns (for example
+    the larger side of the join that produced ``df``) to draw the cut points from."""
+    return _slicing(df, keys, order, n, sample_from)[0]
 
 
 def with_neighbours(
@@ -237,10 +252,11 @@ def with_neighbours(
     keys, order = list(keys), list(order)
     previous, following = list(previous), list(following)
     n = slice_count(df, slices)
-    if n <= 1:
+    hot = None
+    if n > 1:
+        sliced, hot = _slicing(df, keys, order, n, sample_from)
+    if hot is None:
         return _neighbours_in_one_slice(df, keys, order, previous, following, prev_suffix, next_suffix, dedupe_on, has_previous, has_next)
-
-    sliced = assign_slices(df, keys, order, n, sample_from)
     w = Window.partitionBy(_SLICE, *keys).orderBy(*_asc(order))
 
     rows = sliced
@@ -258,8 +274,10 @@ def with_neighbours(
         }
     )
 
-    # One row per non-empty slice; bounded by the slice count, so it is broadcast.
-    edges = sliced.groupBy(_SLICE).agg(
+    # One row per non-empty slice; bounded by the slice count, so it is broadcast. Slice
+    # boundaries lie inside the keys that hold cut points, so only their rows can be a
+    # neighbour across slices.
+    edges = sliced.where(F.expr(hot)).groupBy(_SLICE).agg(
         F.max_by(_key_struct(keys, previous), _order_struct(keys, order)).alias("__slice_last"),
         F.min_by(_key_struct(keys, following), _order_struct(keys, order)).alias("__slice_first"),
     )
@@ -327,10 +345,12 @@ def with_running_totals(
         sliced = df
     else:
         n = slice_count(df, slices)
-        if n <= 1:
+        hot = None
+        if n > 1:
+            sliced, hot = _slicing(df, keys, order, n, None)
+        if hot is None:
             running = Window.partitionBy(*keys).orderBy(*_asc(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
             return df.withColumns({name: F.sum(expr).over(running) for name, expr in totals.items()})
-        sliced = assign_slices(df, keys, order, n)
     sliced = sliced.withColumns({f"__term_{name}": expr for name, expr in totals.items()})
     w = (
         Window.partitionBy(_SLICE, *keys)
