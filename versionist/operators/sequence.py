@@ -205,8 +205,17 @@ def _slicing(
     hot = "TRUE"
     if keys:
         hot_keys = sorted({p[: len(keys)] for p in points}, key=repr)
-        key_row = "named_struct(" + ", ".join(f"'o{i}', {sql}" for i, (sql, _) in enumerate(comparable[: len(keys)])) + ")"
-        hot = f"{key_row} IN (" + ", ".join(struct_sql(k) for k in hot_keys) + ")"
+        if len(keys) == 1:
+            # A plain IN list on the column, which Parquet can use to skip row groups.
+            sql, dtype = comparable[0]
+            values = [k[0] for k in hot_keys if k[0] is not None]
+            terms = [f"{sql} IN (" + ", ".join(_sql_literal(v, dtype) for v in values) + ")"] if values else []
+            if len(values) < len(hot_keys):
+                terms.append(f"{sql} IS NULL")
+            hot = " OR ".join(terms)
+        else:
+            key_row = "named_struct(" + ", ".join(f"'o{i}', {sql}" for i, (sql, _) in enumerate(comparable[: len(keys)])) + ")"
+            hot = f"{key_row} IN (" + ", ".join(struct_sql(k) for k in hot_keys) + ")"
     return df.withColumn(_SLICE, F.expr(search(0, len(points)))), hot
 
 
