@@ -5,16 +5,21 @@ When one customer holds a large share of a table, that task holds the same share
 the data. :func:`with_neighbours` computes the same values without that limit:
 
 1. Cut the global ``(keys, order)`` sort order into contiguous *slices* of about equal
-   size. The cut points come from a fixed-size hash sample of the sort keys (bounded
-   by the slice count, taken in one pass), and every row finds its slice by a binary
-   search over them, so a hot key spans many slices and the slice of a row is a pure
-   function of the row.
+   size. The cut points come from a hash sample of the sort keys whose size is
+   bounded by the slice count; only points inside keys that span several slices (the
+   hot keys) are kept. Every row finds its slice through a balanced tree of
+   comparisons with the points, so a hot key spans many slices and the slice of a
+   row is a pure function of the row.
 2. Compute ``lag``/``lead`` inside each ``(slice, key)`` group: one hash shuffle.
 3. Only the first (or last) row of a group can have its neighbour in another slice,
-   and then only in the nearest non-empty slice before (after) it. A table with one
-   row per slice - that slice's last and first row - is aggregated (partially, before
-   its tiny shuffle), shifted by one slice and broadcast back. Its size is bounded by
-   the number of slices, never by the data.
+   and then only in the nearest non-empty slice before (after) it, within a hot key.
+   A table with one row per slice - that slice's last and first row among the hot
+   keys' rows - is aggregated (partially, before its tiny shuffle), shifted by one
+   slice and broadcast back. Its size is bounded by the number of slices, never by
+   the data.
+
+Small inputs, and inputs where no key spans several slices, take the plain form: one
+window per key after one shuffle.
 
 Rows whose ``dedupe_on`` id repeats an adjacent row's id (exact copies sort next to each
 other because the order ends with that id) are dropped before neighbours are taken,
