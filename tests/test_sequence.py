@@ -105,3 +105,15 @@ def test_a_hot_null_key_is_split_too(spark, hot_key):
         got = out.loc[i]
         assert (None if pd.isna(got["v_prev"]) else got["v_prev"]) == (None if pd.isna(row["v_prev"]) else row["v_prev"]), i
         assert bool(got["hp"]) == bool(row["has_prev"]), i
+
+
+def test_cut_points_of_other_types_round_trip(spark):
+    import decimal
+
+    rows = [(decimal.Decimal("1.50"), float(i % 3) if i % 7 else float("nan"), f"it's {i % 5}", i) for i in range(400)]
+    df = spark.createDataFrame(rows, "d decimal(10,2), f double, s string, id long")
+    out = with_neighbours(df, ["d"], ["f", "s", "id"], previous=["id"], has_previous="hp", slices=8)
+    got = {r.id: r.id_prev for r in out.collect()}
+    order = sorted(rows, key=lambda r: (0 if r[1] == r[1] else 1, r[1] if r[1] == r[1] else 0, r[2], r[3]))
+    expected = {r[3]: (order[i - 1][3] if i else None) for i, r in enumerate(order)}
+    assert got == expected

@@ -134,7 +134,9 @@ def _sql_literal(value: object, dtype: DataType) -> str:
         return f"CAST(X'{value.encode('utf-8').hex()}' AS STRING)"
     if isinstance(value, (bytes, bytearray)):
         return f"X'{bytes(value).hex()}'"
-    return f"CAST({value!r} AS {type_name})"
+    if isinstance(value, float) and (value != value or value in (float("inf"), float("-inf"))):
+        return f"CAST('{value}' AS {type_name})"
+    return f"CAST({value} AS {type_name})"
 
 
 def _cut_points(df: DataFrame, sort_exprs: list[Column], n: int, key_count: int) -> list[tuple]:
