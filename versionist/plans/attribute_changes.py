@@ -146,6 +146,18 @@ def changes_long(snapshots: DataFrame, columns: list[str] = TRACKED_ATTRIBUTES)
     return exploded.drop("changed")
 
 
+def daily_change_counts(snapshots: DataFrame, columns: list[str] = TRACKED_ATTRIBUTES) -> DataFrame:
+    """Per UTC day of the snapshot time: snapshots taken and snapshots that changed any
+    tracked column (null-safe) against the customer's previous snapshot; snapshots
+    without a time form the NULL day."""
+    marked = previous_values(snapshots, columns)
+    changed = F.col("__has_prev") & any_changed(columns, null_safe=True)
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp_column") / F.lit(86_400_000_000)).cast("int"))
+    return marked.groupBy(day.alias("snapshot_date")).agg(
+        F.count(F.lit(1)).alias("snapshots"), F.count_if(changed).alias("changes")
+    )
+
+
 def latest_state(snapshots: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Each customer's most recent snapshot; with ``as_of``, the most recent one taken
     at or before that instant (snapshots without a time are then ignored)."""
@@ -225,6 +237,10 @@ def attribute_changes_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes_long(_snapshots(spark, tables_dir))
 
 
+def attribute_change_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_change_counts(_snapshots(spark, tables_dir))
+
+
 def latest_attribute_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_state(_snapshots(spark, tables_dir))
 
@@ -336,3 +352,8 @@ SELECT {_INPUT} FROM (SELECT DISTINCT * FROM attribute_snapshots
 QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY timestamp_column DESC, snapshot_id DESC) = 1"""
 
 INGEST_ATTRIBUTE_SNAPSHOTS_SQL = f"SELECT DISTINCT {_INPUT} FROM attribute_snapshots"
+
+ATTRIBUTE_CHANGE_DAILY_COUNTS_SQL = _WITH_PREV_SQL.replace("{where}", "") + f"""
+SELECT CAST(timezone('UTC', timestamp_column) AS DATE) AS snapshot_date, CAST(COUNT(*) AS BIGINT) AS snapshots,
+       CAST(COUNT(*) FILTER (WHERE rn > 1 AND ({_SAFE_ANY})) AS BIGINT) AS changes
+FROM p GROUP BY 1"""
