@@ -78,3 +78,25 @@ def test_export_stream_delivers_every_message(spark, small_tables):
     assert set(map(lambda r: (r.topic, r.key, bytes(r.value)), streamed.collect())) == set(
         map(lambda r: (r.topic, r.key, bytes(r.value)), batch.collect())
     )
+
+
+def test_change_counts_compact_across_many_batches(spark, small_tables):
+    from versionist.sources.ledger_store import VersionedTable
+
+    changes = read_table(spark, small_tables, "customer_changes")
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    for part in _split(changes, os.path.join(scratch, "staged"), 5, ["change_id"]):
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(part, name), os.path.join(source, f"{os.path.basename(part)}-{name}"))
+    ledger = read_table(spark, small_tables, "ledger_state")
+    checkpoint = os.path.join(scratch, "ckpt")
+    streamed = st.stream_change_counts(
+        spark, ledger, source, os.path.join(scratch, "out"), checkpoint, max_files_per_trigger=1, compact_every=2
+    )
+    batch = lg.process_change_stats(ledger, changes)
+    norm = lambda df: sorted((str(r.customerid), r.status, str(r.stats)) for r in df.collect())
+    assert norm(streamed) == norm(batch)
+    assert VersionedTable(spark, os.path.join(checkpoint, "totals"), st.COUNT_UPDATE_SCHEMA).versions() == [1, 3]

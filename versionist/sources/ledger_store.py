@@ -136,9 +136,14 @@ class BatchFolders:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def read(self, schema: StructType) -> DataFrame:
-        """All batches written so far, one complete attempt each."""
-        paths = [p for _, p in sorted(self._folders.complete().items())]
+    def read(self, schema: StructType, after: int | None = None, upto: int | None = None) -> DataFrame:
+        """The batches written so far (with ids in ``(after, upto]`` if given), one
+        complete attempt each."""
+        paths = [
+            p
+            for n, p in sorted(self._folders.complete().items())
+            if (after is None or n > after) and (upto is None or n <= upto)
+        ]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

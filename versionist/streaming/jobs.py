@@ -173,10 +173,30 @@ COUNT_UPDATE_SCHEMA = StructType(
 )
 
 
-def _count_writer(output: BatchFolders):
+# Every this many micro-batches the running totals are compacted into one snapshot.
+COMPACT_EVERY = 20
+
+
+def latest_count_updates(updates: BatchFolders, totals: VersionedTable, upto: int | None = None) -> DataFrame:
+    """The count updates needed to know every key's latest totals: the newest compacted
+    snapshot (at or before ``upto``) and the batches written after it."""
+    snapshots = [v for v in totals.versions() if upto is None or v <= upto]
+    if not snapshots:
+        return updates.read(COUNT_UPDATE_SCHEMA, upto=upto)
+    base = totals.current(before=snapshots[-1] + 1)
+    return base.unionByName(updates.read(COUNT_UPDATE_SCHEMA, after=snapshots[-1], upto=upto))
+
+
+def _count_writer(output: BatchFolders, totals: VersionedTable, compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumns({"batch_time": F.current_timestamp(), "batch_id": F.lit(batch_id).cast("long")})
         output.write(stamped.select(*COUNT_UPDATE_SCHEMA.fieldNames()), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            # Later readers start from this snapshot instead of every earlier batch.
+            latest = latest_per_key(
+                latest_count_updates(output, totals, upto=batch_id), ["customer_id"], ["batch_id"]
+            )
+            totals.write_version(latest.select(*COUNT_UPDATE_SCHEMA.fieldNames()), batch_id)
 
     return write
 
@@ -208,21 +228,27 @@ def stream_change_counts(
     checkpoint: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Processes every change file available under ``source`` (resuming from
-    ``checkpoint``) and returns the ledger with the counts accumulated so far."""
+    ``checkpoint``) and returns the ledger with the counts accumulated so far.
+
+    Each micro-batch records the updated totals of the keys it touched; every
+    ``compact_every`` batches the latest totals of all keys are written as one
+    snapshot, so reading the ledger never goes through more than that many batches."""
     changes = read_table_stream(spark, source, SCHEMAS["customer_changes"], file_glob, max_files_per_trigger)
     updates = BatchFolders(spark, output)
+    totals = VersionedTable(spark, f"{checkpoint.rstrip('/')}/totals", COUNT_UPDATE_SCHEMA)
     query = (
         change_count_stream(changes)
         .writeStream.outputMode("update")
-        .foreachBatch(_count_writer(updates))
+        .foreachBatch(_count_writer(updates, totals, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return ledger_from_count_updates(ledger, updates.read(COUNT_UPDATE_SCHEMA)).select(*LEDGER_SCHEMA.fieldNames())
+    return ledger_from_count_updates(ledger, latest_count_updates(updates, totals)).select(*LEDGER_SCHEMA.fieldNames())
 
 
 def stream_customer_export(
