@@ -100,3 +100,25 @@ def test_change_counts_compact_across_many_batches(spark, small_tables):
     norm = lambda df: sorted((str(r.customerid), r.status, str(r.stats)) for r in df.collect())
     assert norm(streamed) == norm(batch)
     assert VersionedTable(spark, os.path.join(checkpoint, "totals"), st.COUNT_UPDATE_SCHEMA).versions() == [1, 3]
+
+
+def test_change_stream_over_many_batches_with_compacted_state(spark, small_tables):
+    snapshots = read_table(spark, small_tables, "attribute_snapshots")
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    for part in _split(snapshots, os.path.join(scratch, "staged"), 5, ["loaded_at", "snapshot_id"]):
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(part, name), os.path.join(source, f"{os.path.basename(part)}-{name}"))
+    result = st.stream_attribute_changes(
+        spark, source, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), max_files_per_trigger=1, compact_every=2
+    )
+    marked = ac.with_neighbours(
+        snapshots, ["customer_id"], ["loaded_at", "snapshot_id"], previous=ac.TRACKED_ATTRIBUTES,
+        dedupe_on="snapshot_id", has_previous="__has_prev",
+    )
+    expected = marked.where(F.col("__has_prev") & ac.any_changed(ac.TRACKED_ATTRIBUTES, null_safe=True)).select(
+        *st.CHANGE_OUTPUT_SCHEMA.fieldNames()
+    )
+    assert _rows(result) == _rows(expected)

@@ -8,8 +8,8 @@ checkpoint therefore neither loses nor duplicates output, and nothing is deleted
 The final result is the union of the batches.
 
 * :func:`stream_attribute_changes` keeps each customer's last arrived snapshot as state
-  in a table versioned by batch id and compares every arriving snapshot with the
-  customer's previous arrival. Rows are compared in arrival order: the stored last
+  (per-batch deltas plus periodic snapshots) and compares every arriving snapshot with
+  the customer's previous arrival. Rows are compared in arrival order: the stored last
   row first, then the batch's rows by ``loaded_at`` and ``snapshot_id``.
 * :func:`stream_change_counts` keeps running phone and email counts per customer in a
   streaming aggregation and records each batch's updated totals; the ledger is then
@@ -40,6 +40,9 @@ from versionist.sources.ledger_store import BatchFolders, VersionedTable
 from versionist.sources.tables import SCHEMAS, STATS_TYPE, TRACKED_ATTRIBUTES, read_table
 from versionist.sources.topic_sink import MESSAGE_COLUMNS
 
+# Every this many micro-batches, per-batch state updates are compacted into one snapshot.
+COMPACT_EVERY = 20
+
 MESSAGE_SCHEMA = StructType(
     [StructField("topic", StringType()), StructField("key", BinaryType()), StructField("value", BinaryType())]
 )
@@ -111,6 +114,21 @@ def changes_against_last_rows(batch: DataFrame, last_rows: DataFrame) -> tuple[D
     return emitted, latest.select(*SNAPSHOT_COLUMNS)
 
 
+# Per-customer state rows: the last arrived snapshot and the batch that wrote it.
+STATE_SCHEMA = StructType(SNAPSHOT_SCHEMA.fields + [StructField("state_batch", LongType())])
+
+
+def last_rows_before(deltas: BatchFolders, snapshots: VersionedTable, batch_id: int) -> DataFrame:
+    """Each customer's last arrived snapshot before ``batch_id``: the newest state
+    snapshot taken before it plus the per-batch deltas written after that snapshot,
+    the latest batch winning."""
+    taken = [v for v in snapshots.versions() if v < batch_id]
+    after = taken[-1] if taken else None
+    base = snapshots.current(before=batch_id) if taken else snapshots.spark.createDataFrame([], STATE_SCHEMA)
+    rows = base.unionByName(deltas.read(STATE_SCHEMA, after=after, upto=batch_id - 1))
+    return latest_per_key(rows, ["customer_id"], ["state_batch"])
+
+
 def stream_attribute_changes(
     spark: SparkSession,
     source: str,
@@ -118,36 +136,41 @@ def stream_attribute_changes(
     checkpoint: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Processes every snapshot file available under ``source`` (resuming from
     ``checkpoint``) and returns all changes emitted so far.
 
-    The per-customer state - each customer's last arrived snapshot - is a table with one
-    complete version per batch id under the checkpoint folder. A replayed batch reads
-    the version before it and overwrites its own output and state version, so the
-    result is exactly once. Only Spark's JVM operators run; the comparison uses the
+    The per-customer state - each customer's last arrived snapshot - is kept under the
+    checkpoint folder as per-batch deltas (the last rows of the customers each batch
+    touched) plus a full snapshot every ``compact_every`` batches. A replayed batch
+    reads the state before it and writes new attempts of its own output and delta, so
+    the result is exactly once. Only Spark's JVM operators run; the comparison uses the
     neighbour operator, which stays balanced under hot customers.
     """
-    state = VersionedTable(spark, f"{checkpoint.rstrip('/')}/last_rows", SNAPSHOT_SCHEMA)
+    root = checkpoint.rstrip("/")
+    deltas = BatchFolders(spark, f"{root}/last_rows_delta")
+    snapshots = VersionedTable(spark, f"{root}/last_rows", STATE_SCHEMA)
     changes = BatchFolders(spark, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds several jobs; keep it so its source and de-duplication run once.
         batch = batch.persist()
         try:
-            previous = state.current(before=batch_id)
+            previous = last_rows_before(deltas, snapshots, batch_id)
             emitted, latest = changes_against_last_rows(batch, previous)
             changes.write(emitted, batch_id)
-            untouched = previous.join(latest.select("customer_id"), "customer_id", "left_anti")
-            state.write_version(untouched.unionByName(latest), batch_id)
+            deltas.write(latest.withColumn("state_batch", F.lit(batch_id).cast("long")), batch_id)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                snapshots.write_version(last_rows_before(deltas, snapshots, batch_id + 1), batch_id)
         finally:
             batch.unpersist()
 
-    snapshots = read_table_stream(spark, source, SNAPSHOT_SCHEMA, file_glob, max_files_per_trigger)
+    snapshots_stream = read_table_stream(spark, source, SNAPSHOT_SCHEMA, file_glob, max_files_per_trigger)
     query = (
-        snapshots.dropDuplicates(["snapshot_id"])
+        snapshots_stream.dropDuplicates(["snapshot_id"])
         .writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/query")
+        .option("checkpointLocation", f"{root}/query")
         .trigger(availableNow=True)
         .start()
     )
@@ -173,10 +196,6 @@ COUNT_UPDATE_SCHEMA = StructType(
 )
 
 
-# Every this many micro-batches the running totals are compacted into one snapshot.
-COMPACT_EVERY = 20
-
-
 def latest_count_updates(updates: BatchFolders, totals: VersionedTable, upto: int | None = None) -> DataFrame:
     """The count updates needed to know every key's latest totals: the newest compacted
     snapshot (at or before ``upto``) and the batches written after it."""
