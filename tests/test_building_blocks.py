@@ -123,3 +123,18 @@ def test_read_current(spark):
     store.commit(spark.createDataFrame([(1,)], "k long"))
     store.commit(spark.createDataFrame([(1,), (2,)], "k long"))
     assert read_current(spark, root, store.schema).count() == 2
+
+
+def test_ingest_writes_typed_table_and_quarantine_in_one_pass(spark, small_tables):
+    from versionist.plans import ingest
+
+    path = os.path.join(tempfile.mkdtemp(prefix="ingest-"), "intervals")
+    everything = ingest.ingest_address_intervals(spark, small_tables, output_path=path)
+    valid = spark.read.parquet(os.path.join(path, "quality=valid"))
+    rejected = spark.read.parquet(os.path.join(path, "quality=rejected"))
+    assert valid.count() + rejected.count() == everything.count()
+    assert valid.where("reject_reason IS NOT NULL").count() == 0
+    assert rejected.where("reject_reason IS NULL").count() == 0
+    assert {r.reject_reason for r in rejected.select("reject_reason").distinct().collect()} <= {"bad_start", "bad_end"}
+    with pytest.raises(Exception):
+        ingest.ingest_address_intervals(spark, small_tables, output_path=path)  # never replaces a table
