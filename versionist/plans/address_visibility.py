@@ -290,8 +290,15 @@ def _tracked_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
 
 
 def address_change_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = change_counts_for_tracked(*_tracked_inputs(spark, tables_dir), include_all=False)
-    return out.select("customer_id", F.col("distinct_addresses").alias("address_change_count"))
+    """Distinct addresses per tracked customer: an aggregation only, no ordering needed."""
+    tracked, party, versions = _tracked_inputs(spark, tables_dir)
+    counts = visible_versions(party, versions).groupBy("party_number").agg(
+        F.count_distinct("address").alias("address_change_count")
+    )
+    keys = tracked_keys(tracked)
+    return keys.join(counts, keys["customer_id"] == counts["party_number"], "inner").select(
+        "customer_id", "address_change_count"
+    )
 
 
 def address_move_count(spark: SparkSession, tables_dir: str) -> DataFrame:
