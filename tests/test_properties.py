@@ -90,3 +90,32 @@ def test_ledger_updates_keep_keys_and_are_idempotent(spark, keys, changes):
     key_set = lambda df: sorted(map(repr, (r.customerid for r in df.collect())))
     assert key_set(once) == key_set(ledger)
     assert _canon(once) == _canon(twice)
+
+
+_seq_row = st.tuples(st.sampled_from([1, 2, None, 7, 7, 7, 7]), st.one_of(st.none(), st.integers(0, 5)), st.sampled_from(["a", "b", None]))
+
+
+@SETTINGS
+@given(st.lists(_seq_row, min_size=1, max_size=60), st.integers(2, 24))
+def test_neighbours_and_running_counts_match_a_plain_scan(spark, raw, slices):
+    from versionist.operators.sequence import with_neighbours, with_running_totals
+
+    rows = [(k, t, i, v) for i, (k, t, v) in enumerate(raw)]
+    copies = rows + rows[::3]
+    df = spark.createDataFrame(copies, "k long, t long, id long, v string")
+    neighbours = with_neighbours(
+        df, ["k"], ["t", "id"], previous=["v"], following=["v"], dedupe_on="id", has_previous="hp", slices=slices
+    )
+    counted = with_running_totals(
+        spark.createDataFrame(rows, "k long, t long, id long, v string"), ["k"], ["t", "id"], {"n": F.lit(1)}, slices=slices
+    )
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or 0, r[2]))
+    expected, position = {}, {}
+    for i, r in enumerate(ordered):
+        same_prev = i > 0 and ordered[i - 1][0] == r[0]
+        same_next = i + 1 < len(ordered) and ordered[i + 1][0] == r[0]
+        position[r[2]] = position.get(ordered[i - 1][2], 0) + 1 if same_prev else 1
+        expected[r[2]] = (ordered[i - 1][3] if same_prev else None, ordered[i + 1][3] if same_next else None, same_prev)
+    got = {r.id: (r.v_prev, r.v_next, r.hp) for r in neighbours.collect()}
+    assert got == expected
+    assert {r.id: r.n for r in counted.collect()} == position
