@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
@@ -58,8 +59,8 @@ class BenchmarkIndex:
     def __init__(self, ids: list[int], texts: list[str | None], shortest: int):
         self.ids, self.shortest = ids, shortest
         seeds, items, places, sizes = [], [], [], []
-        for row, data, offsets in text_blocks(pa.array(texts, type=pa.string())):
-            words = Words(data, offsets, ALPHANUMERIC, lower=True)
+        for row, data, offsets in text_blocks(pc.utf8_lower(pa.array(texts, type=pa.string()))):
+            words = Words(data, offsets, ALPHANUMERIC)
             at, hashes = words.windows(shortest)
             seeds.append(hashes)
             items.append(row + words.text[at])
@@ -73,9 +74,9 @@ class BenchmarkIndex:
         self.sizes = np.concatenate(sizes) if sizes else order
 
     def search(self, data: np.ndarray, offsets: np.ndarray, min_covered: float) -> list[list[dict]]:
-        """For each text of a block, the items found in it with their covered share."""
+        """For each lower-cased text of a block, the items found in it with their covered share."""
         found: list[list[dict]] = [[] for _ in range(len(offsets) - 1)]
-        words = Words(data, offsets, ALPHANUMERIC, lower=True)
+        words = Words(data, offsets, ALPHANUMERIC)
         at, hashes = words.windows(self.shortest)
         low = np.searchsorted(self.seeds, hashes)
         hit = low < len(self.seeds)
@@ -137,7 +138,7 @@ def with_benchmark_items(
             index = BenchmarkIndex(*shipped.value, shortest)
             for batch in batches:
                 kept = batch.columns if first else batch.columns[:-1]
-                column = batch.column(batch.schema.get_field_index(text))
+                column = pc.utf8_lower(batch.column(batch.schema.get_field_index(text)))
                 hits = [h for _, data, offsets in text_blocks(column) for h in index.search(data, offsets, min_covered)]
                 if not first:
                     hits = [a + b for a, b in zip(batch.column(batch.num_columns - 1).to_pylist(), hits)]
