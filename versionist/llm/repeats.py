@@ -16,6 +16,8 @@ from versionist.sources.tables import table_path
 WINDOW_WORDS = 50
 # Words of the short runs that stand for the windows around them.
 ANCHOR_WORDS = 8
+# Stands for all windows of a text that equals an earlier one.
+WHOLE_TEXT = -1
 
 
 def _running_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -79,6 +81,17 @@ def _window_rows(window: int, anchor: int):
     return rows
 
 
+def _intervals(starts: np.ndarray, window: int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Merges windows that overlap or touch into maximal intervals of words."""
+    starts = np.sort(starts).astype(np.int64)
+    if starts[0] == WHOLE_TEXT:
+        starts = np.arange(max(0, n_words - window + 1))
+    if not len(starts):
+        return starts, starts
+    breaks = np.flatnonzero(np.diff(starts) > window)
+    return starts[np.concatenate([[0], breaks + 1])], starts[np.concatenate([breaks, [len(starts) - 1]])] + window
+
+
 def _cut_rows(window: int, names: list[str]):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,11 +103,7 @@ def _cut_rows(window: int, names: list[str]):
                     if not starts.is_valid:
                         spans.append([])
                         continue
-                    starts = np.sort(starts.values.to_numpy(zero_copy_only=False)).astype(np.int64)
-                    # Windows that overlap or touch merge into one interval.
-                    breaks = np.flatnonzero(np.diff(starts) > window)
-                    begins = starts[np.concatenate([[0], breaks + 1])]
-                    ends = starts[np.concatenate([breaks, [len(starts) - 1]])] + window
+                    begins, ends = _intervals(starts.values.to_numpy(zero_copy_only=False), window, int(words.counts[i]))
                     spans.append([{"start": b, "end": e} for b, e in zip(begins.tolist(), ends.tolist())])
                     kept[i] = _without(words, data, offsets, i, begins, ends)
                 yield pa.record_batch(
@@ -126,26 +135,35 @@ def remove_repeated_passages(
 
     Windows are compared by Rabin-Karp hashes, counted in Spark. Only windows that may repeat
     are counted: each window contains an anchor, a short run of words chosen by content, and
-    one whose anchor stands in a single document has no equal elsewhere. Rows without an id
-    keep their text, and remove nothing from others. Rows that share an id don't shorten
-    each other, but each is compared with the documents before them.
+    one whose anchor stands in a single text has no equal in another. Texts that are equal as a
+    whole need no windows. Rows without an id keep their text, and remove nothing from others.
+    Rows that share an id don't shorten each other, but each is compared with the documents
+    before them.
+
+    What repeats is written to the shared folder before it is joined, so that adaptive
+    execution can split the rows of a very frequent passage among tasks.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     anchor = min(ANCHOR_WORDS, window)
     folder = run_folder(spark, "repeats")
-    rows.where("id IS NOT NULL").mapInArrow(_anchor_rows(window, anchor), "id long, version long, anchor long").write.parquet(f"{folder}/anchors")
-    anchors = spark.read.parquet(f"{folder}/anchors")
-    repeated = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor")
-    shared = anchors.join(repeated, "anchor").groupBy("id", "version").agg(F.collect_set("anchor").alias("anchors"))
-    (
-        rows.join(shared, ["id", "version"], "left")
-        .mapInArrow(_window_rows(window, anchor), "id long, version long, at int, window long")
-        .write.parquet(f"{folder}/windows")
-    )
-    windows = spark.read.parquet(f"{folder}/windows")
-    first = windows.groupBy("window").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("window", "low")
-    starts = windows.join(first, "window").where("id > low").groupBy("id", "version").agg(F.collect_set("at").alias("starts"))
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    texts = rows.where("id IS NOT NULL").select("id", "version", F.octet_length("text").alias("size"))
+    equal = texts.groupBy("version", "size").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    copies = texts.join(stored(equal, "equal_texts"), ["version", "size"]).where("id > low").select("id", "version", F.lit(WHOLE_TEXT).alias("at"))
+
+    anchors = stored(rows.where("id IS NOT NULL").mapInArrow(_anchor_rows(window, anchor), "id long, version long, anchor long"), "anchors")
+    several = anchors.groupBy("anchor").agg(F.min("version").alias("a"), F.max("version").alias("b")).where("a != b").select("anchor")
+    shared = anchors.join(stored(several, "shared_anchors"), "anchor").groupBy("id", "version").agg(F.collect_set("anchor").alias("anchors"))
+    candidates = rows.join(shared, ["id", "version"], "left").mapInArrow(_window_rows(window, anchor), "id long, version long, at int, window long")
+    windows = stored(candidates, "windows")
+    repeated = windows.groupBy("window").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("window", "low")
+    later = windows.join(stored(repeated, "repeated_windows"), "window").where("id > low").select("id", "version", "at")
+    starts = later.unionByName(copies).groupBy("id", "version").agg(F.collect_set("at").alias("starts"))
 
     kept = docs.select(F.struct(*keep).alias("kept"), F.col(id_column).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     cut = kept.join(starts, ["id", "version"], "left").select("kept", "text", "starts")
