@@ -47,16 +47,16 @@ def _decode(buf: bytes, fields: list[AvroField]) -> dict:
 
 
 def test_long_byte_vectors(spark):
-    values = [0, 1, -1, 63, 64, 1499, 2**63 - 1, -(2**63)]
-    expected = ["00", "02", "01", "7E", "8001", "B617", "FEFFFFFFFFFFFFFFFF01", "FFFFFFFFFFFFFFFFFF01"]
+    values = [0, 1, -1, 63, 64, 1499, 2**55 - 1, 2**55, 2**62 - 1, 2**63 - 1, -(2**63)]
+    expected = ["00", "02", "01", "7E", "8001", "B617", "FEFFFFFFFFFFFF7F", "808080808080808001", "FEFFFFFFFFFFFFFF7F", "FEFFFFFFFFFFFFFFFF01", "FFFFFFFFFFFFFFFFFF01"]
     df = spark.createDataFrame([(v,) for v in values], "v long")
-    got = [r[0] for r in df.select(F.hex(avro_long(F.col("v")))).collect()]
+    got = [r[0] for r in df.select(F.hex(F.expr(avro_long("v")))).collect()]
     assert got == expected
 
 
 def test_string_byte_vector(spark):
     df = spark.createDataFrame([("customer1",)], "s string")
-    assert df.select(F.hex(avro_string(F.col("s")))).first()[0] == "12637573746F6D657231"
+    assert df.select(F.hex(F.expr(avro_string("s")))).first()[0] == "12637573746F6D657231"
 
 
 def test_record_round_trip(spark):

@@ -1,4 +1,4 @@
-"""Reusable building blocks: typed ingest, updates, histories, lookups, export."""
+"""Reusable building blocks: typed ingest, histories, lookups, export."""
 
 from __future__ import annotations
 
@@ -11,15 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from versionist.operators.history import (
-    collect_history,
-    drop_superseded,
-    filter_boundary_mismatch,
     filter_successor_or_last,
-    history_field,
     latest_flag,
 )
 from versionist.operators.preview import preview
-from versionist.operators.update import update_where
 from versionist.plans import export as ex
 from versionist.plans import lookups as rd
 from versionist.sources.csv_lookup import read_reference_csv, write_lookup_csv
@@ -50,22 +45,6 @@ def test_ingest_typed_raises_or_nulls_on_malformed_dates(spark):
     assert ingest_typed(spark, rows, SCHEMA, ["start", "end"], on_error="null").first().start is None
 
 
-def test_update_where_reads_the_old_row(spark):
-    df = spark.createDataFrame([(1, "x", "y"), (2, "p", "q"), (None, "n", "m")], "k long, a string, b string")
-    out = update_where(df, F.col("k") == 1, {"a": F.col("b"), "b": F.col("a")})
-    assert sorted(out.collect(), key=str) == sorted([(1, "y", "x"), (2, "p", "q"), (None, "n", "m")], key=str)
-
-
-def test_collect_history_orders_and_keeps_repeats(spark):
-    df = spark.createDataFrame(
-        [(1, "B", dt.date(2022, 2, 1), 2), (1, "A", dt.date(2022, 1, 1), 1), (1, "A", dt.date(2022, 1, 1), 3)],
-        "customer_id long, address string, start date, id long",
-    )
-    out = collect_history(df, ["customer_id"], ["start", "id"], {"address": "address", "begin": "start"})
-    row = out.select("customer_id", history_field("history", "address").alias("a")).first()
-    assert row.a == ["A", "A", "B"]
-
-
 def test_successor_or_last(spark):
     df = spark.createDataFrame(
         [(1, None, 1), (1, None, 2), (1, dt.date(2022, 1, 1), 3), (2, dt.date(2022, 1, 1), 4)],
@@ -75,7 +54,7 @@ def test_successor_or_last(spark):
     assert kept == [2, 3, 4]
 
 
-def test_flags_and_interval_filters(spark):
+def test_latest_flags(spark):
     open_end = dt.date(2059, 12, 31)
     df = spark.createDataFrame(
         [(1, dt.date(2022, 1, 1), open_end, open_end), (2, dt.date(2022, 1, 1), None, dt.date(2022, 1, 1)), (3, dt.date(2022, 1, 1), dt.date(2022, 1, 5), dt.date(2022, 1, 9))],
@@ -83,8 +62,6 @@ def test_flags_and_interval_filters(spark):
     )
     flags = {r.id: r.f for r in df.select("id", latest_flag("end", "nxt").alias("f")).collect()}
     assert flags == {1: "Y", 2: "N", 3: "N"}
-    assert sorted(r.id for r in filter_boundary_mismatch(df, "end", "nxt").collect()) == [3]
-    assert sorted(r.id for r in drop_superseded(df, "start", "nxt").collect()) == [1, 3]
 
 
 def test_preview_is_a_top_n(spark):

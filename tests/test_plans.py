@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from versionist.operators.sequence import SINGLE_SLICE_BYTES_CONF, SLICES_CONF
+from versionist.operators.sequence import SLICES_CONF
 from versionist.plans import address_history as ah
 from versionist.plans import address_visibility as av
 from versionist.plans import attribute_changes as ac
@@ -37,12 +37,10 @@ def test_export_reads_one_column_and_does_not_shuffle(spark, tables):
 
 
 def test_neighbour_window_is_partitioned_by_slice_and_key(spark, tables):
-    spark.conf.set(SINGLE_SLICE_BYTES_CONF, "0")
     spark.conf.set(SLICES_CONF, "64")
     try:
         plan = _plan(ac.attribute_previous_values(spark, tables))
     finally:
-        spark.conf.unset(SINGLE_SLICE_BYTES_CONF)
         spark.conf.unset(SLICES_CONF)
     assert "hashpartitioning(__slice" in plan
     # the only single-partition step is over the per-slice edge table
@@ -56,13 +54,11 @@ def test_small_inputs_take_one_plain_window(spark, tables):
 
 
 def test_spans_reuse_the_slicing_of_their_neighbours(spark, tables):
-    spark.conf.set(SINGLE_SLICE_BYTES_CONF, "0")
     # the busiest customer holds about 1% of the intervals: enough slices to split it
     spark.conf.set(SLICES_CONF, "512")
     try:
         plan = _plan(ah.address_history_collapsed(spark, tables))
     finally:
-        spark.conf.unset(SINGLE_SLICE_BYTES_CONF)
         spark.conf.unset(SLICES_CONF)
     lines = plan.splitlines()
     # the running count sits on the neighbour output without a new shuffle in between
@@ -112,11 +108,9 @@ def test_contact_type_filter_reaches_the_scan(spark, tables):
 
 
 def test_without_hot_keys_the_plain_window_is_used(spark, tables):
-    spark.conf.set(SINGLE_SLICE_BYTES_CONF, "0")
     spark.conf.set(SLICES_CONF, "4")
     try:
         plan = _plan(ah.address_next_start(spark, tables))
     finally:
-        spark.conf.unset(SINGLE_SLICE_BYTES_CONF)
         spark.conf.unset(SLICES_CONF)
     assert "__slice" not in plan

@@ -12,7 +12,7 @@ import pytest
 
 from oracle import assert_same_result, duck_connection
 from registry import query_cases
-from versionist.operators.sequence import SINGLE_SLICE_BYTES_CONF, SLICES_CONF
+from versionist.operators.sequence import SLICES_CONF
 
 CASES = query_cases()
 _CONNECTIONS: dict[str, object] = {}
@@ -31,12 +31,10 @@ def test_every_job_module_has_cases():
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_sf001(spark, data_root, name, job, sql):
     folder = os.path.join(data_root, "sf0.01")
-    spark.conf.set(SINGLE_SLICE_BYTES_CONF, "0")
     spark.conf.set(SLICES_CONF, "512")
     try:
         assert assert_same_result(job(spark, folder), _con(folder), sql) >= 0
     finally:
-        spark.conf.unset(SINGLE_SLICE_BYTES_CONF)
         spark.conf.unset(SLICES_CONF)
 
 

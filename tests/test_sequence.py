@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from versionist.operators.sequence import with_neighbours, with_running_totals
+from versionist.operators.sequence import ROWS_PER_SLICE_CONF, with_neighbours, with_running_totals
 
 
 def _rows(seed: int, hot_share: float = 0.4, n: int = 400):
@@ -83,7 +83,7 @@ def test_running_totals_match_cumulative_sums(spark, seed, slices):
 
 
 def test_cut_points_fall_only_inside_hot_keys(spark):
-    from versionist.operators.sequence import _cut_points
+    from versionist.operators.sequence import ROWS_PER_SLICE_CONF, _cut_points
 
     # key 7 holds half of the rows; every other key holds one row
     rows = [(7, i) for i in range(2000)] + [(1000 + i, 0) for i in range(2000)]
@@ -117,3 +117,34 @@ def test_cut_points_of_other_types_round_trip(spark):
     order = sorted(rows, key=lambda r: (0 if r[1] == r[1] else 1, r[1] if r[1] == r[1] else 0, r[2], r[3]))
     expected = {r[3]: (order[i - 1][3] if i else None) for i, r in enumerate(order)}
     assert got == expected
+
+
+def test_a_hot_key_is_split_whatever_the_source(spark):
+    """Neither a cached table nor a micro-batch names files, and both are sliced by rows."""
+    rows = spark.range(4000).selectExpr("if(id % 2 = 0, 7, id) AS k", "id").cache()
+    seen = []
+    query = (
+        spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 4000).load()
+        .writeStream.foreachBatch(lambda batch, _: seen.append(_plan(with_neighbours(batch.selectExpr("7L AS k", "value AS id"), ["k"], ["id"], previous=["id"]))))
+        .trigger(availableNow=True)
+    )
+    spark.conf.set(ROWS_PER_SLICE_CONF, "250")
+    try:
+        assert "__slice" in _plan(with_neighbours(rows, ["k"], ["id"], previous=["id"]))
+        running = query.start()
+        running.processAllAvailable()
+        running.stop()
+    finally:
+        spark.conf.unset(ROWS_PER_SLICE_CONF)
+        rows.unpersist()
+    assert seen and all("__slice" in plan for plan in seen)
+
+
+def test_two_slices_of_a_whole_table_are_two(spark):
+    rows = spark.range(1000).toDF("id")
+    out = with_neighbours(rows, [], ["id"], previous=["id"], slices=2, keep_slice=True)
+    assert out.groupBy("__slice").count().count() == 2
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -12,6 +12,7 @@ from versionist.plans import attribute_changes as ac
 from versionist.plans import export as ex
 from versionist.plans import ledger as lg
 from versionist.sources.tables import read_table
+from versionist.sources.topic_sink import TopicSink
 from versionist.streaming import jobs as st
 
 
@@ -71,9 +72,10 @@ def test_change_count_stream_matches_batch_ledger(spark, small_tables):
 
 def test_export_stream_delivers_every_message(spark, small_tables):
     scratch = tempfile.mkdtemp(prefix="stream-")
-    streamed = st.stream_customer_export(
-        spark, small_tables, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), "party.parquet"
-    )
+    sink = TopicSink(path=os.path.join(scratch, "out"))
+    for _ in range(2):  # a restart finds nothing new and loses nothing
+        st.stream_customer_export(spark, small_tables, sink, os.path.join(scratch, "ckpt"), "party.parquet")
+    streamed = spark.read.parquet(sink.path)
     batch = ex.avro_messages(read_table(spark, small_tables, "party"), ex.CUSTOMER_TOPIC, ex.CUSTOMER_ID_FIELDS)
     assert set(map(lambda r: (r.topic, r.key, bytes(r.value)), streamed.collect())) == set(
         map(lambda r: (r.topic, r.key, bytes(r.value)), batch.collect())

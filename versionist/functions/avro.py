@@ -17,49 +17,53 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Avro caps a varint at ten bytes: 64 bits in 7-bit groups.
-_MAX_VARINT_BYTES = 10
+# The encoders take and give SQL text: Spark parses one expression per record, where building
+# the same tree column by column takes longer than encoding many rows.
 
 
-def _zigzag(value: Column) -> Column:
-    n = value.cast("long")
-    return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
+def _varint(value: str) -> str:
+    """A non-negative number (as 64 unsigned bits) in groups of seven bits, lowest first; every
+    byte but the last has its top bit set."""
 
+    def group(k: int, more: bool, place: int) -> str:
+        return f"shiftleft(shiftrightunsigned({value}, {7 * k}) & 127L | {128 if more else 0}L, {8 * place})"
 
-def _varint_hex(unsigned: Column) -> Column:
-    pieces = []
-    for k in range(_MAX_VARINT_BYTES):
-        rest = F.shiftrightunsigned(unsigned, 7 * k)
-        # Shift counts wrap at 64 bits, so the tenth byte never has a successor.
-        more = F.shiftrightunsigned(unsigned, 7 * (k + 1)) != 0 if 7 * (k + 1) < 64 else F.lit(False)
-        byte = rest.bitwiseAND(F.lit(0x7F)).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
-        piece = F.lpad(F.hex(byte), 2, "0")
-        pieces.append(piece if k == 0 else F.when(rest != 0, piece).otherwise(F.lit("")))
-    return F.concat(*pieces)
+    # Up to eight bytes form one number, so most values take a single conversion.
+    cases = " ".join(
+        f"WHEN shiftrightunsigned({value}, {7 * n}) = 0 THEN lpad(hex({' | '.join(group(k, k < n - 1, n - 1 - k) for k in range(n))}), {2 * n}, '0')"
+        for n in range(1, 9)
+    )
+    eight = f"hex({' | '.join(group(k, True, 7 - k) for k in range(8))})"
+    rest = f"shiftrightunsigned({value}, 56)"
+    return (
+        f"unhex(CASE {cases} WHEN {rest} < 128 THEN concat({eight}, lpad(hex({rest}), 2, '0'))"
+        f" ELSE concat({eight}, hex(shiftleft({rest} & 127L | 128L, 8) | shiftrightunsigned({rest}, 7))) END)"
+    )
 
 
-def avro_long(value: Column) -> Column:
+def avro_long(value: str) -> str:
     """Zig-zag varint of a long (0 -> 00, -1 -> 01, 1 -> 02, 64 -> 8001)."""
-    return F.unhex(_varint_hex(_zigzag(value)))
+    number = f"CAST({value} AS BIGINT)"
+    return _varint(f"(shiftleft({number}, 1) ^ shiftright({number}, 63))")
 
 
-def avro_int(value: Column) -> Column:
+def avro_int(value: str) -> str:
     """An Avro int; for values in int range its bytes equal those of the long."""
-    return avro_long(value.cast("int"))
+    return avro_long(f"CAST({value} AS INT)")
 
 
-def avro_date(value: Column) -> Column:
+def avro_date(value: str) -> str:
     """A date as the Avro int count of days since 1970-01-01."""
-    return avro_long(F.unix_date(value.cast("date")))
+    return avro_long(f"unix_date(CAST({value} AS DATE))")
 
 
-def avro_string(value: Column) -> Column:
+def avro_string(value: str) -> str:
     """UTF-8 byte length as an Avro long, followed by the bytes."""
-    return F.concat(avro_long(F.octet_length(value)), F.encode(value, "UTF-8"))
+    return f"concat({_varint(f'(2L * octet_length({value}))')}, encode({value}, 'UTF-8'))"
 
 
-def avro_boolean(value: Column) -> Column:
-    return F.when(value, F.unhex(F.lit("01"))).otherwise(F.unhex(F.lit("00")))
+def avro_boolean(value: str) -> str:
+    return f"CASE WHEN {value} THEN X'01' ELSE X'00' END"
 
 
 _ENCODERS = {
@@ -71,9 +75,9 @@ _ENCODERS = {
 }
 
 
-def avro_nullable(encoded: Column, value: Column) -> Column:
+def avro_nullable(encoded: str, value: str) -> str:
     """``[null, T]`` union: branch index 0 for NULL, else index 1 and the value."""
-    return F.when(value.isNull(), F.unhex(F.lit("00"))).otherwise(F.concat(F.unhex(F.lit("02")), encoded))
+    return f"CASE WHEN {value} IS NULL THEN X'00' ELSE concat(X'02', {encoded}) END"
 
 
 @dataclass(frozen=True)
@@ -92,10 +96,10 @@ def avro_record(fields: Sequence[AvroField]) -> Column:
     for field in fields:
         if field.type not in _ENCODERS:
             raise ValueError(f"unsupported Avro type {field.type!r} for field {field.name!r}")
-        value = F.col(field.source)
+        value = "`" + field.source.replace("`", "``") + "`"
         encoded = _ENCODERS[field.type](value)
         parts.append(avro_nullable(encoded, value) if field.nullable else encoded)
-    return F.concat(*parts)
+    return F.expr(f"concat({', '.join(parts)})")
 
 
 def avro_schema_json(record_name: str, fields: Sequence[AvroField]) -> str:

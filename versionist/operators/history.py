@@ -7,7 +7,7 @@ here every name is a parameter, and no key type is assumed.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,39 +16,16 @@ from versionist.functions.dates import OPEN_END
 from versionist.operators.sequence import with_neighbours
 
 
-def collect_history(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Mapping[str, str], column: str = "history"
+def filter_successor_or_last(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], start: str, dedupe_on: str | None = None
 ) -> DataFrame:
-    """One row per key with an array of ``struct(<output name> = <input column>, ...)``
-    entries sorted by ``order`` (ascending, NULLs first). Every row is kept, repeated
-    versions included; ``order`` should end with a unique tie-breaker.
-
-    One aggregation: rows are collected per key (partially on the map side), sorted
-    inside the array and then projected to the output fields.
-    """
-    order, out = list(order), dict(fields)
-    names = [f"__o{i}" for i in range(len(order))]
-    entry = F.struct(
-        *[F.col(c).alias(n) for c, n in zip(order, names)],
-        *[F.col(src).alias(f"__f_{dst}") for dst, src in out.items()],
-    )
-    grouped = df.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("__entries"))
-    shaped = F.transform("__entries", lambda e: F.struct(*[e[f"__f_{dst}"].alias(dst) for dst in out]))
-    return grouped.select(*keys, shaped.alias(column))
-
-
-def history_field(history: str, field: str) -> Column:
-    """The array of one field of every entry of a history array."""
-    return F.col(history).getField(field)
-
-
-def filter_successor_or_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], start: str) -> DataFrame:
-    """Keeps versions whose successor has a start date, and every key's last version.
+    """Keeps versions whose successor has a start date, and every key's last version, and
+    adds that start as ``<start>_next``. Rows that repeat a ``dedupe_on`` id count once.
     With unique, non-NULL starts this keeps every row; a version followed by one with
     a NULL start is dropped."""
-    marked = with_neighbours(df, keys, order, following=[start], has_next="__has_next", next_suffix="__next")
-    keep = F.col(f"{start}__next").isNotNull() | ~F.col("__has_next")
-    return marked.where(keep).drop(f"{start}__next", "__has_next")
+    marked = with_neighbours(df, keys, order, following=[start], has_next="__has_next", dedupe_on=dedupe_on)
+    keep = F.col(f"{start}_next").isNotNull() | ~F.col("__has_next")
+    return marked.where(keep).drop("__has_next")
 
 
 def latest_flag(end: str | Column, next_start: str | Column, sentinel: dt.date = OPEN_END) -> Column:
@@ -58,13 +35,3 @@ def latest_flag(end: str | Column, next_start: str | Column, sentinel: dt.date =
     n = F.col(next_start) if isinstance(next_start, str) else next_start
     s = F.lit(sentinel)
     return F.when((e == s) & (n == s), F.lit("Y")).otherwise(F.lit("N"))
-
-
-def drop_superseded(df: DataFrame, start: str, next_start: str) -> DataFrame:
-    """Drops a version whose successor starts on the same day."""
-    return df.where(F.col(start) != F.col(next_start))
-
-
-def filter_boundary_mismatch(df: DataFrame, end: str, next_start: str) -> DataFrame:
-    """Keeps versions whose end differs from the next start; a NULL end is dropped."""
-    return df.where(F.col(next_start) != F.col(end))

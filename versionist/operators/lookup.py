@@ -1,48 +1,15 @@
-"""Joins against lookup tables.
-
-A lookup is broadcast only after its row count has been checked against a limit;
-beyond it the join is left to the planner (sort-merge, or a broadcast chosen by
-adaptive execution from measured sizes).
-"""
+"""Decoding by lookup tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Checks that ``df`` has at most ``max_rows`` rows, reading no more than that."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_lookup(
-    df: DataFrame,
-    lookup: DataFrame,
-    on: str | list[str] | Column,
-    how: str = "left",
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Joins ``lookup`` to ``df``, broadcasting it when its size is proven small."""
-    if fits_broadcast(lookup, max_broadcast_rows):
-        lookup = F.broadcast(lookup)
-    return df.join(lookup, on, how)
-
 
-def decode_from_lookup(
-    df: DataFrame,
-    lookup: DataFrame,
-    code: str,
-    lookup_code: str,
-    lookup_label: str,
-    output: str,
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
+def decode_from_lookup(df: DataFrame, lookup: DataFrame, code: str, lookup_code: str, lookup_label: str, output: str) -> DataFrame:
     """Adds ``output``: the lookup's label for an exactly matching code, else the code
-    itself (NULL stays NULL). Lookup codes must be unique."""
+    itself (NULL stays NULL). Lookup codes must be unique. Spark broadcasts the lookup where
+    its size in bytes allows that, and shuffles otherwise."""
     labels = lookup.select(F.col(lookup_code).alias("__code"), F.col(lookup_label).alias("__label"))
-    joined = join_lookup(df, labels, F.col(code) == F.col("__code"), "left", max_broadcast_rows)
+    joined = df.join(labels, F.col(code) == F.col("__code"), "left")
     return joined.withColumn(output, F.coalesce(F.col("__label"), F.col(code))).drop("__code", "__label")

@@ -18,8 +18,8 @@ the data. :func:`with_neighbours` computes the same values without that limit:
    slice and broadcast back. Its size is bounded by the number of slices, never by
    the data.
 
-Small inputs, and inputs where no key spans several slices, take the plain form: one
-window per key after one shuffle.
+Where no key spans several slices, which includes every input of less than a slice, the
+plain form is taken: one window per key after one shuffle.
 
 Rows whose ``dedupe_on`` id repeats an adjacent row's id (exact copies sort next to each
 other because the order ends with that id) are dropped before neighbours are taken,
@@ -35,7 +35,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, LongType, TimestampNTZType, TimestampType
 
@@ -44,6 +44,8 @@ _FIRST = "__first_in_slice"
 _LAST = "__last_in_slice"
 _PREV_CARRY = "__prev_carry"
 _NEXT_CARRY = "__next_carry"
+# Marks the slice column of rows that no key needed splitting for.
+_UNSPLIT = {"unsplit": True}
 
 
 def _asc(names: Sequence[str]) -> list[Column]:
@@ -67,48 +69,26 @@ def _same_key(carry: str, keys: Sequence[str]) -> Column:
     return reduce(and_, conds, F.col(carry).isNotNull())
 
 
-# Inputs whose files add up to at most this many bytes are one slice: a single task
-# can hold the whole input, so there is nothing to split. Settable per session.
-SINGLE_SLICE_BYTES_CONF = "spark.versionist.sequence.singleSliceBytes"
-DEFAULT_SINGLE_SLICE_BYTES = 64 * 1024 * 1024
-
-
-def _input_bytes_at_most(df: DataFrame, limit: int) -> bool:
-    """TRUE when the files ``df`` reads add up to at most ``limit`` bytes. Sizes are
-    summed only until the limit is passed, so large inputs cost a few lookups."""
-    if limit <= 0:
-        return False
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for name in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-        if total > limit:
-            return False
-    return True
-
-
-def slice_count(df: DataFrame, slices: int | None = None) -> int:
-    """Number of slices: ``slices`` if given; one when the input is small (see
-    ``spark.versionist.sequence.singleSliceBytes``); else the session's shuffle
-    partition count."""
-    if slices:
-        return int(slices)
-    limit = int(df.sparkSession.conf.get(SINGLE_SLICE_BYTES_CONF, str(DEFAULT_SINGLE_SLICE_BYTES)))
-    if _input_bytes_at_most(df, limit):
-        return 1
-    configured = df.sparkSession.conf.get(SLICES_CONF, None)
-    return int(configured or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-# Sampled sort keys per slice when choosing cut points, and a cap on the whole sample:
-# the work on the driver is bounded whatever the size of the data.
-SAMPLES_PER_SLICE = 32
-MAX_SAMPLE = 1_000_000
-# Overrides the number of slices (default: the session's shuffle partition count).
+# A slice holds about this many rows; an input with fewer is one slice, which one task can
+# hold as a whole. Settable per session.
+ROWS_PER_SLICE_CONF = "spark.versionist.sequence.rowsPerSlice"
+DEFAULT_ROWS_PER_SLICE = 1_000_000
+# Every row is compared with the logarithm of the slice count in points, all of which lie in
+# the query's code. Beyond this many slices, slices grow instead.
+MAX_SLICES = 2048
+# Overrides the number of slices.
 SLICES_CONF = "spark.versionist.sequence.slices"
+# Sampled sort keys per slice when choosing cut points.
+SAMPLES_PER_SLICE = 32
+
+
+def slice_count(spark: SparkSession, rows: int, slices: int | None = None) -> int:
+    """Number of slices for an input of ``rows`` rows, wherever the rows come from: files, a
+    cache or a micro-batch. ``slices`` or the session's setting fixes it."""
+    fixed = slices or spark.conf.get(SLICES_CONF, None)
+    if fixed:
+        return int(fixed)
+    return min(MAX_SLICES, -(-rows // int(spark.conf.get(ROWS_PER_SLICE_CONF, str(DEFAULT_ROWS_PER_SLICE)))))
 
 
 def _comparable(df: DataFrame, name: str) -> tuple[str, DataType]:
@@ -139,32 +119,30 @@ def _sql_literal(value: object, dtype: DataType) -> str:
     return f"CAST({value} AS {type_name})"
 
 
-def _cut_points(df: DataFrame, sort_exprs: list[Column], n: int, key_count: int) -> list[tuple]:
-    """Cut points splitting the sort order into up to ``n`` slices of about equal size.
+def _cut_points(df: DataFrame, sort_exprs: list[Column], slices: int | None, key_count: int) -> list[tuple]:
+    """Cut points splitting the sort order into slices of about equal size.
 
     The sample keeps the rows whose sort-key hash falls below a threshold chosen from
-    the row count, so about ``SAMPLES_PER_SLICE * n`` rows (at most ``MAX_SAMPLE``) are
-    kept, spread over all tasks; only that sample is sorted and brought to the driver.
+    the row count, so about ``SAMPLES_PER_SLICE`` rows per slice are kept, spread over all
+    tasks; only that sample is sorted and brought to the driver.
     The hash makes the sample the same on every run.
 
     Only cut points inside a key that spans more than one slice are kept: a smaller key
     never needs splitting, since the shuffle by ``(slice, key)`` spreads such keys
     anyway. The kept points, and so the slice table, grow with the hot keys only.
     """
-    if n <= 1:
-        return []
     names = [f"o{i}" for i in range(len(sort_exprs))]
     keys = df.select(*[e.alias(name) for e, name in zip(sort_exprs, names)])
     total = keys.count()
-    if total <= 1:
+    n = slice_count(df.sparkSession, total, slices)
+    if total <= 1 or n <= 1:
         return []
-    wanted = min(SAMPLES_PER_SLICE * n, MAX_SAMPLE)
-    share = min(1.0, wanted / total)
+    share = min(1.0, SAMPLES_PER_SLICE * n / total)
     # xxhash64 is spread evenly over the signed 64-bit range.
     threshold = int(-(2**63) + share * (2**64 - 1))
     sample = keys.where(F.xxhash64(*names) <= F.lit(threshold)) if share < 1.0 else keys
     # Sorted by Spark, so the cut points follow exactly the ordering the search uses.
-    rows = [tuple(r) for r in sample.limit(4 * wanted).orderBy(*_asc(names)).collect()]
+    rows = [tuple(r) for r in sample.orderBy(*_asc(names)).collect()]
     if len(rows) <= 1:
         return []
     step = len(rows) / n
@@ -173,6 +151,8 @@ def _cut_points(df: DataFrame, sort_exprs: list[Column], n: int, key_count: int)
         point = rows[min(int(i * step), len(rows) - 1)]
         if not points or point != points[-1]:
             points.append(point)
+    if not key_count:
+        return points  # the whole table is one sequence, which every point cuts
     key = [p[:key_count] for p in points]
     return [
         p
@@ -182,7 +162,7 @@ def _cut_points(df: DataFrame, sort_exprs: list[Column], n: int, key_count: int)
 
 
 def _slicing(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, sample_from: DataFrame | None
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int | None, sample_from: DataFrame | None
 ) -> tuple[DataFrame, str | None]:
     """The rows with their slice number, and a SQL predicate selecting the rows of the
     keys that hold cut points (``None`` when there are no cut points, so no key needs
@@ -267,12 +247,10 @@ def with_neighbours(
     """
     keys, order = list(keys), list(order)
     previous, following = list(previous), list(following)
-    n = slice_count(df, slices)
-    hot = None
-    if n > 1:
-        sliced, hot = _slicing(df, keys, order, n, sample_from)
+    sliced, hot = _slicing(df, keys, order, slices, sample_from)
     if hot is None:
-        return _neighbours_in_one_slice(df, keys, order, previous, following, prev_suffix, next_suffix, dedupe_on, has_previous, has_next)
+        out = _neighbours_in_one_slice(df, keys, order, previous, following, prev_suffix, next_suffix, dedupe_on, has_previous, has_next)
+        return out.withColumn(_SLICE, F.lit(0).alias(_SLICE, metadata=_UNSPLIT)) if keep_slice else out
     w = Window.partitionBy(_SLICE, *keys).orderBy(*_asc(order))
 
     rows = sliced
@@ -358,15 +336,14 @@ def with_running_totals(
     """
     keys, order = list(keys), list(order)
     if _SLICE in df.columns:
-        sliced = df
+        sliced, split = df, df.schema[_SLICE].metadata != _UNSPLIT
     else:
-        n = slice_count(df, slices)
-        hot = None
-        if n > 1:
-            sliced, hot = _slicing(df, keys, order, n, None)
-        if hot is None:
-            running = Window.partitionBy(*keys).orderBy(*_asc(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            return df.withColumns({name: F.sum(expr).over(running) for name, expr in totals.items()})
+        sliced, hot = _slicing(df, keys, order, slices, None)
+        split = hot is not None
+    if not split:
+        df = df.drop(_SLICE)
+        running = Window.partitionBy(*keys).orderBy(*_asc(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumns({name: F.sum(expr).over(running) for name, expr in totals.items()})
     sliced = sliced.withColumns({f"__term_{name}": expr for name, expr in totals.items()})
     w = (
         Window.partitionBy(_SLICE, *keys)
@@ -426,9 +403,10 @@ def with_running_totals(
     return rows.withColumns(out).drop(*helpers)
 
 
-def dedupe_copies(df: DataFrame, id_column: str) -> DataFrame:
-    """One row per id, for tables whose repeated ids are exact copies of a row.
+def dedupe_copies(df: DataFrame) -> DataFrame:
+    """One row per id, for rows with an id whose repeats are exact copies of a row. Comparing
+    whole rows lets Spark drop copies by hashing, before and after the shuffle.
 
     Project the needed columns first: the shuffle then carries only those.
     """
-    return df.dropDuplicates([id_column])
+    return df.distinct()

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versionist.functions.dates import OPEN_END, parse_iso_date
-from versionist.operators.history import latest_flag
+from versionist.operators.history import filter_successor_or_last, latest_flag
 from versionist.operators.latest import latest_per_key
 from versionist.operators.preview import preview
 from versionist.operators.sequence import with_neighbours
@@ -148,6 +148,21 @@ def next_starts(intervals: DataFrame) -> DataFrame:
     )
 
 
+def successor_or_last(intervals: DataFrame) -> DataFrame:
+    """Versions whose successor has a parsed start, and each customer's last version, with
+    the next start (NULL on the last)."""
+    kept = filter_successor_or_last(intervals, ["customer_id"], ORDER, "address_start_date", dedupe_on="address_row_id")
+    return kept.select(
+        "address_row_id",
+        "customer_id",
+        "address",
+        "address_type",
+        "address_start_date",
+        "address_end_date",
+        F.col("address_start_date_next").alias("next_address_start_date"),
+    )
+
+
 def segment_flags(intervals: DataFrame, sentinel: dt.date = OPEN_END) -> DataFrame:
     """Per version: the next start within its address-type timeline (sentinel on the
     last) and the latest-record flag. No row is filtered."""
@@ -285,7 +300,16 @@ def address_history_collapsed(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def address_history_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return preview(full_history(_intervals(spark, tables_dir)), ["customer_id"])
+    """The first twenty customers with their histories; only theirs are built."""
+    intervals = _intervals(spark, tables_dir)
+    # Twenty rows by definition, so they are sent to every task.
+    first = F.broadcast(preview(intervals.select(F.col("customer_id").alias("__first")).distinct(), ["__first"]))
+    return full_history(intervals.join(first, F.col("customer_id").eqNullSafe(F.col("__first")), "left_semi"))
+
+
+def address_successor_or_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions with a dated successor, and every customer's last one."""
+    return successor_or_last(_intervals(spark, tables_dir))
 
 
 # --- Expected results as DuckDB SQL, for tests of the jobs above --------------------------------------
@@ -362,6 +386,14 @@ SELECT address_row_id, customer_id, address, address_type, address_start_date, a
          AS next_address_start_date
 FROM parsed"""
 
+ADDRESS_SUCCESSOR_OR_LAST_SQL = _PARSED_INTERVALS_SQL + """,
+placed AS (
+  SELECT *, LEAD(address_start_date) OVER w AS next_address_start_date, LEAD(address_row_id) OVER w AS next_row
+  FROM parsed
+  WINDOW w AS (PARTITION BY customer_id ORDER BY address_start_date NULLS FIRST, address_row_id))
+SELECT address_row_id, customer_id, address, address_type, address_start_date, address_end_date, next_address_start_date
+FROM placed WHERE next_row IS NULL OR next_address_start_date IS NOT NULL"""
+
 ADDRESS_SEGMENT_FLAGS_SQL = _PARSED_INTERVALS_SQL + """,
 nexts AS (
   SELECT *, CASE WHEN LEAD(address_row_id) OVER w IS NULL THEN DATE '2059-12-31'

@@ -80,8 +80,12 @@ def _distinct_addresses(addresses: Column) -> Column:
     return F.size(F.array_compact(F.array_distinct(addresses))).cast("long")
 
 
-def _moves(addresses: Column) -> Column:
-    moved = F.filter(addresses, lambda a, i: (i > 0) & ~a.eqNullSafe(F.try_element_at(addresses, i)))
+def _moves(column: str) -> Column:
+    """Entries of an array column whose address differs from the previous entry's. The
+    previous entry is read from the column itself: an expression here would be computed
+    again for every entry."""
+    entries = F.col(column)
+    moved = F.filter(entries, lambda e, i: (i > 0) & ~e["address"].eqNullSafe(F.try_element_at(entries, i)["address"]))
     return F.size(moved).cast("long")
 
 
@@ -95,7 +99,7 @@ def history_with_moves(party: DataFrame, versions: DataFrame) -> DataFrame:
         "party_number",
         _entries(F.col("versions")).alias("address_history"),
         _distinct_addresses(addresses).alias("distinct_addresses"),
-        _moves(addresses).alias("moves"),
+        _moves("versions").alias("moves"),
         F.size("versions").cast("long").alias("versions"),
     )
 
@@ -200,15 +204,13 @@ def change_count_from_history(
     tracked_key: str = "customer_id",
     history_key: str = "party_number",
     column: str = "address_history",
-    field: str = "address",
     measure: str = "distinct",
 ) -> DataFrame:
     """Address changes of each distinct tracked customer that has a history array:
     ``measure="distinct"`` counts distinct non-NULL addresses, ``"moves"`` counts
     entries whose address differs (null-safe) from the previous entry. For A, B, A, B
     these are 2 and 3."""
-    addresses = F.col(column).getField(field)
-    value = _distinct_addresses(addresses) if measure == "distinct" else _moves(addresses)
+    value = _distinct_addresses(F.col(column)["address"]) if measure == "distinct" else _moves(column)
     keys = tracked.select(F.col(tracked_key).alias("__tracked")).distinct()
     joined = keys.join(history, keys["__tracked"] == history[history_key], "inner")
     return joined.select(F.col("__tracked").alias(tracked_key), value.alias("address_change_count"))
@@ -231,21 +233,38 @@ def change_counts_for_tracked(tracked: DataFrame, party: DataFrame, versions: Da
     )
 
 
+def first_visible(party: DataFrame, versions: DataFrame, by: list[str]) -> DataFrame:
+    """Customers joined to the earliest version of each group of their versions (``by``
+    names the grouping columns), where it is visible. A group has a visible version
+    exactly when its earliest one is, so single versions never reach the join."""
+    firsts = versions.groupBy("primary_entity_number", *by).agg(F.min("change_begin_date").alias("begin"))
+    visible = (party["party_number"] == firsts["primary_entity_number"]) & (firsts["begin"] <= party["last_updated"])
+    return party.join(firsts, visible, "inner").select("party_number", *by)
+
+
+def distinct_address_counts(tracked: DataFrame, party: DataFrame, versions: DataFrame) -> DataFrame:
+    """Distinct non-NULL addresses in the history of each tracked customer that has one."""
+    counts = first_visible(party, versions, ["address"]).groupBy("party_number").agg(F.count_distinct("address").alias("address_change_count"))
+    keys = tracked_keys(tracked)
+    return keys.join(counts, keys["customer_id"] == counts["party_number"], "inner").select("customer_id", "address_change_count")
+
+
 def history_list_count(tracked: DataFrame, party: DataFrame, versions: DataFrame) -> DataFrame:
     """The literal count of distinct address *lists* per tracked customer. Each customer
-    has one history, so every present customer counts 1; kept for parity with jobs
-    that count lists."""
-    history = history_until(party, versions)
+    has one history, so every customer with a visible version counts 1; kept for parity
+    with jobs that count lists."""
+    present = first_visible(party, versions, [])
     keys = tracked_keys(tracked)
-    joined = keys.join(history, keys["customer_id"] == history["party_number"], "inner")
-    addresses = F.transform("address_history", lambda e: e["address"])
-    return joined.groupBy("customer_id").agg(F.count_distinct(addresses).alias("address_change_count"))
+    return keys.join(present, keys["customer_id"] == present["party_number"], "left_semi").select(
+        "customer_id", F.lit(1).cast("long").alias("address_change_count")
+    )
 
 
 def tracked_histories(tracked: DataFrame, party: DataFrame, versions: DataFrame) -> DataFrame:
-    """History arrays for tracked customers, keeping both key columns."""
+    """The history array of every tracked row whose customer has one, keeping both key
+    columns; a customer tracked twice gives two rows."""
     history = history_until(party, versions)
-    keys = tracked_keys(tracked)
+    keys = tracked.select("customer_id")
     return keys.join(history, keys["customer_id"] == history["party_number"], "inner").select(
         "customer_id", "party_number", "address_history"
     )
@@ -291,14 +310,7 @@ def _tracked_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
 
 def address_change_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct addresses per tracked customer: an aggregation only, no ordering needed."""
-    tracked, party, versions = _tracked_inputs(spark, tables_dir)
-    counts = visible_versions(party, versions).groupBy("party_number").agg(
-        F.count_distinct("address").alias("address_change_count")
-    )
-    keys = tracked_keys(tracked)
-    return keys.join(counts, keys["customer_id"] == counts["party_number"], "inner").select(
-        "customer_id", "address_change_count"
-    )
+    return distinct_address_counts(*_tracked_inputs(spark, tables_dir))
 
 
 def address_move_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -402,7 +414,7 @@ TRACKED_ADDRESS_HISTORIES_SQL = """
 WITH h AS (""" + ADDRESS_HISTORY_UNTIL_UPDATE_SQL + """
 )
 SELECT t.customer_id, h.party_number, h.address_history
-FROM (SELECT DISTINCT customer_id FROM tracked_customers) t JOIN h ON t.customer_id = h.party_number"""
+FROM tracked_customers t JOIN h ON t.customer_id = h.party_number"""
 
 ADDRESS_MOVES_SQL = _VISIBLE_SQL + """
 SELECT party_number, address_version_id, moved_on, from_address, to_address FROM (

@@ -82,17 +82,22 @@ def previous_values_global(snapshots: DataFrame, columns: list[str] = TRACKED_AT
     )
 
 
-def detect_changes_global(snapshots: DataFrame, columns: list[str] = TRACKED_ATTRIBUTES, match: str = "all") -> DataFrame:
+def detect_changes_global(
+    snapshots: DataFrame, columns: list[str] = TRACKED_ATTRIBUTES, match: str = "all", entity: str | None = None
+) -> DataFrame:
     """Compares each snapshot with its predecessor in global time order and returns the
-    tracked columns of rows where ``all`` (or ``any``) columns differ, plain comparison."""
+    tracked columns of rows where ``all`` (or ``any``) columns differ, plain comparison.
+    ``entity`` keeps one customer's rows, still compared with whatever row came before."""
     out = with_neighbours(snapshots, [], ORDER, previous=columns, dedupe_on="snapshot_id")
     test = all_changed(columns) if match == "all" else any_changed(columns)
+    if entity is not None:
+        test = test & (F.col("customer_id") == F.lit(entity))
     return out.where(test).select(*columns)
 
 
 def fingerprints(snapshots: DataFrame, columns: list[str] = TRACKED_ATTRIBUTES) -> DataFrame:
     """Composite key (non-NULL values joined by '|') and its SHA-256 per snapshot."""
-    keyed = dedupe_copies(snapshots.select("snapshot_id", "customer_id", *columns), "snapshot_id")
+    keyed = dedupe_copies(snapshots.select("snapshot_id", "customer_id", *columns))
     key = composite_key(columns)
     return keyed.select("snapshot_id", "customer_id", key.alias("composite_key"), sha256_hex(key).alias("row_hash"))
 
@@ -101,7 +106,7 @@ def repeated_states(snapshots: DataFrame, columns: list[str] = TRACKED_ATTRIBUTE
     """Composite keys occurring in more than one snapshot, with their counts; with
     ``keys``, repeats are counted within each key instead of across all customers."""
     keys = keys or []
-    keyed = dedupe_copies(snapshots.select("snapshot_id", *keys, composite_key(columns).alias("composite_key")), "snapshot_id")
+    keyed = dedupe_copies(snapshots.select("snapshot_id", *keys, composite_key(columns).alias("composite_key")))
     counted = keyed.groupBy(*keys, "composite_key").agg(F.count(F.lit(1)).alias("count"))
     return counted.where(F.col("count") > 1)
 
@@ -130,14 +135,14 @@ def column_frequency(snapshots: DataFrame, columns: list[str] = TRACKED_ATTRIBUT
 
 def changes_long(snapshots: DataFrame, columns: list[str] = TRACKED_ATTRIBUTES) -> DataFrame:
     """Audit log: one row per snapshot and changed column (null-safe), old and new value."""
-    marked = previous_values(snapshots, columns)
+    marked = previous_values(snapshots, columns).where(F.col("__has_prev") & any_changed(columns, null_safe=True))
     cells = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
                 F.col(f"{c}_prev").alias("old_value"),
                 F.col(c).alias("new_value"),
-                (F.col("__has_prev") & value_changed(F.col(c), F.col(f"{c}_prev"), True)).alias("changed"),
+                value_changed(F.col(c), F.col(f"{c}_prev"), True).alias("changed"),
             )
             for c in columns
         ]
@@ -188,6 +193,11 @@ def attribute_changes_null_safe(spark: SparkSession, tables_dir: str) -> DataFra
     return detect_changes(_snapshots(spark, tables_dir), null_safe=True)
 
 
+def attribute_changes_global_one_customer(spark: SparkSession, tables_dir: str, customer: str = HOT_CUSTOMER) -> DataFrame:
+    """One customer's snapshots that differ in every attribute from the one before in global order."""
+    return detect_changes_global(_snapshots(spark, tables_dir), entity=customer)
+
+
 def attribute_changes_one_customer(spark: SparkSession, tables_dir: str, customer: str = HOT_CUSTOMER) -> DataFrame:
     return detect_changes(_snapshots(spark, tables_dir), entity=customer)
 
@@ -252,7 +262,7 @@ def attribute_state_as_of(spark: SparkSession, tables_dir: str, as_of: dt.dateti
 def ingest_attribute_snapshots(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Loads raw snapshots with the declared schema, drops replayed rows (repeated
     snapshot ids) and writes the de-duplicated table; returns the written table."""
-    deduped = dedupe_copies(_snapshots(spark, tables_dir), "snapshot_id")
+    deduped = dedupe_copies(_snapshots(spark, tables_dir))
     path = output_path or run_folder(spark, "ingest_attribute_snapshots")
     write_table(deduped, path)
     return spark.read.schema(SCHEMAS["attribute_snapshots"]).parquet(path)
@@ -304,6 +314,8 @@ SELECT {_INPUT}, prev_snapshot_id, {_PREV_NAMES} FROM p"""
 ATTRIBUTE_CHANGES_GLOBAL_ALL_SQL = _GLOBAL_SQL + f"""
 SELECT {_COLS} FROM p WHERE {_PLAIN_ALL}"""
 
+ATTRIBUTE_CHANGES_GLOBAL_ONE_CUSTOMER_SQL = ATTRIBUTE_CHANGES_GLOBAL_ALL_SQL + " AND customer_id = '3000000015'"
+
 ATTRIBUTE_CHANGES_GLOBAL_ANY_SQL = _GLOBAL_SQL + f"""
 SELECT {_COLS} FROM p WHERE COALESCE({_PLAIN_ANY}, FALSE)"""
 

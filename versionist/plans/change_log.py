@@ -21,7 +21,7 @@ CONTACT_TYPES = ["phone", "email"]
 def daily_counts(changes: DataFrame) -> DataFrame:
     """Change rows per UTC calendar day and exact change type (NULL is its own group);
     rows without a change time are left out."""
-    rows = dedupe_copies(changes.select("change_id", "change_type", "changed_at"), "change_id")
+    rows = dedupe_copies(changes.select("change_id", "change_type", "changed_at"))
     # Days since the epoch from the instant itself, so the session time zone does not matter.
     utc_day = F.date_from_unix_date(F.floor(F.unix_micros("changed_at") / F.lit(86_400_000_000)).cast("int"))
     dated = rows.where(F.col("changed_at").isNotNull()).select(utc_day.alias("change_date"), "change_type")

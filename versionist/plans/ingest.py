@@ -8,7 +8,7 @@ quarantine, each readable on its own. One pass over the data serves both outputs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versionist.functions.dates import parse_iso_date
@@ -23,7 +23,7 @@ def validate_intervals(raw: DataFrame) -> DataFrame:
     """Address intervals with parsed dates and a reason for rejection: ``bad_start``
     when the start is not a strict ISO calendar date (empty text included), else
     ``bad_end`` when an end is present but invalid; a NULL end is valid (open)."""
-    rows = dedupe_copies(raw, "address_row_id")
+    rows = dedupe_copies(raw)
     start = parse_iso_date("address_start_date")
     end = parse_iso_date("address_end_date")
     reason = (
@@ -43,13 +43,18 @@ def validate_intervals(raw: DataFrame) -> DataFrame:
 
 
 def validate_changes(raw: DataFrame) -> DataFrame:
-    """Change rows with a reason for rejection: ``missing_customer``,
-    ``missing_change_type`` or ``missing_changed_at`` (the first that applies)."""
-    rows = dedupe_copies(raw, "change_id")
+    """Change rows with a reason for rejection: ``missing_customer``, ``missing_type`` or
+    ``missing_time`` (the first that applies). Text of only white space is missing; values
+    that are present stay as they are."""
+    rows = dedupe_copies(raw.select("change_id", "customer_id", "change_type", "changed_at"))
+
+    def missing(column: str) -> Column:
+        return F.col(column).isNull() | ~F.col(column).rlike(r"(?U)\S")
+
     reason = (
-        F.when(F.col("customer_id").isNull(), F.lit("missing_customer"))
-        .when(F.col("change_type").isNull(), F.lit("missing_change_type"))
-        .when(F.col("changed_at").isNull(), F.lit("missing_changed_at"))
+        F.when(missing("customer_id"), F.lit("missing_customer"))
+        .when(missing("change_type"), F.lit("missing_type"))
+        .when(F.col("changed_at").isNull(), F.lit("missing_time"))
         .otherwise(F.lit(None).cast("string"))
     )
     return rows.withColumn("reject_reason", reason)
@@ -95,7 +100,7 @@ SELECT address_row_id, customer_id, address, address_start_date, address_end_dat
 FROM p"""
 
 VALIDATE_CHANGE_LOG_SQL = """
-SELECT *, CASE WHEN customer_id IS NULL THEN 'missing_customer'
-               WHEN change_type IS NULL THEN 'missing_change_type'
-               WHEN changed_at IS NULL THEN 'missing_changed_at' END AS reject_reason
-FROM (SELECT DISTINCT * FROM customer_changes)"""
+SELECT *, CASE WHEN customer_id IS NULL OR regexp_full_match(customer_id, '\\s*') THEN 'missing_customer'
+               WHEN change_type IS NULL OR regexp_full_match(change_type, '\\s*') THEN 'missing_type'
+               WHEN changed_at IS NULL THEN 'missing_time' END AS reject_reason
+FROM (SELECT DISTINCT change_id, customer_id, change_type, changed_at FROM customer_changes)"""

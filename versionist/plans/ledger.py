@@ -86,14 +86,14 @@ def change_type_counts(changes: DataFrame) -> DataFrame:
     """Phone and email change counts per customer key (exact text; NULL is one group),
     replayed change rows counted once. Partial aggregation keeps a key with very many
     changes from gathering its rows in one task."""
-    rows = dedupe_copies(changes.select("change_id", "customer_id", "change_type"), "change_id")
+    rows = dedupe_copies(changes.select("change_id", "customer_id", "change_type"))
     return rows.groupBy("customer_id").agg(
         *[F.count_if(F.col("change_type") == F.lit(kind)).alias(name) for kind, name in COUNT_NAMES.items()]
     )
 
 
 def _change_stats(changes: DataFrame, fail_when: Column | None) -> DataFrame:
-    rows = dedupe_copies(changes.select("change_id", "customer_id", "change_type"), "change_id")
+    rows = dedupe_copies(changes.select("change_id", "customer_id", "change_type"))
     aggs = [F.count_if(F.col("change_type") == F.lit(kind)).alias(name) for kind, name in COUNT_NAMES.items()]
     aggs.append(F.bool_or(fail_when if fail_when is not None else F.lit(False)).alias("__fail"))
     return rows.groupBy("customer_id").agg(*aggs)
@@ -191,7 +191,7 @@ def process_entities(
 def keys_missing_from_ledger(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     """Change-log keys that have no ledger row, with their number of distinct changes;
     the ledger jobs never insert them, so they need attention upstream."""
-    rows = dedupe_copies(changes.select("change_id", "customer_id"), "change_id").where(F.col("customer_id").isNotNull())
+    rows = dedupe_copies(changes.select("change_id", "customer_id")).where(F.col("customer_id").isNotNull())
     counted = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("changes"))
     known = ledger.select(F.col("customerid").alias("customer_id"))
     return counted.join(known, "customer_id", "left_anti")
@@ -294,7 +294,7 @@ def ledger_process_custom(
 ) -> DataFrame:
     """Runs per-key logic over the change log (by default :func:`contact_change_logic`)
     and writes the resulting ledger version."""
-    changes = dedupe_copies(_changes(spark, tables_dir), "change_id")
+    changes = dedupe_copies(_changes(spark, tables_dir))
     store = _store(spark, tables_dir, "ledger_process_custom", root)
     return _run(store, lambda ledger: process_entities(ledger, changes, summary or contact_change_summary(), logic, now=now))
 

@@ -1,8 +1,7 @@
 """Enrichment and decoding of customer rows from lookup tables.
 
-Lookups of a fixed, small size (the gender codes) are broadcast after their row count
-is checked; the name lookup grows with the customer base, so its join is left to the
-planner and to adaptive execution, which broadcasts it only when measured small.
+How a lookup is joined is left to the planner and to adaptive execution, which broadcast
+it only where its size in bytes is known to be small.
 """
 
 from __future__ import annotations
@@ -107,6 +106,13 @@ def load_name_lookup_csv(spark: SparkSession, tables_dir: str, csv_path: str | N
     return read_lookup_csv(spark, path, SCHEMAS["party_names"])
 
 
+def enrich_party_from_csv(spark: SparkSession, tables_dir: str, csv_path: str | None = None) -> DataFrame:
+    """Delivers the name lookup as CSV with a header and enriches the customers from there."""
+    path = csv_path or run_folder(spark, "enrich_party_from_csv")
+    write_lookup_csv(read_table(spark, tables_dir, "party_names"), path)
+    return enrich_from_reference(spark, _party(spark, tables_dir), path)
+
+
 def name_lookup_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_lookup_ids(read_table(spark, tables_dir, "party_names"))
 
@@ -119,6 +125,8 @@ ENRICH_PARTY_NAMES_SQL = f"""
 SELECT {_PARTY}, n.first_name, n.last_name, n.first_name || ' ' || n.last_name AS full_name
 FROM party p LEFT JOIN party_names n ON p.party_number = n.id"""
 
+ENRICH_PARTY_FROM_CSV_SQL = ENRICH_PARTY_NAMES_SQL
+
 DECODE_GENDER_FROM_LOOKUP_SQL = f"""
 SELECT {_PARTY}, COALESCE(g.label, p.gender) AS gender_full_name
 FROM party p LEFT JOIN gender_codes g ON p.gender = g.code"""

@@ -29,13 +29,14 @@ def write_lookup_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**_DIALECT).csv(path)
 
 
-def read_lookup_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_lookup_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, line_breaks: bool = True) -> DataFrame:
     """Reads CSV written by :func:`write_lookup_csv` (or any file in that dialect).
 
     Pass a ``schema``: inference costs an extra pass over the files and turns codes
-    such as ``007`` into numbers.
+    such as ``007`` into numbers. Where no value holds a line break, ``line_breaks=False``
+    lets several tasks share a large file.
     """
-    reader = spark.read.options(**_DIALECT).option("multiLine", "true").option("nullValue", _NULL_MARKER)
+    reader = spark.read.options(**_DIALECT).option("multiLine", line_breaks).option("nullValue", _NULL_MARKER)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:

@@ -43,8 +43,9 @@ class _Folders:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def complete(self) -> dict[int, str]:
-        """Number -> path of its first complete attempt (by attempt id)."""
+    def complete(self, after: int | None = None, upto: int | None = None) -> dict[int, str]:
+        """Number -> path of its first complete attempt (by attempt id), for numbers in
+        ``(after, upto]`` if given; other folders are not looked into."""
         fs, root = self._fs(self.root)
         if not fs.exists(root):
             return {}
@@ -54,6 +55,9 @@ class _Folders:
             match = self.pattern.match(status.getPath().getName())
             if not match or not status.isDirectory():
                 continue
+            number = int(match.group(1))
+            if (after is not None and number <= after) or (upto is not None and number > upto):
+                continue
             attempts = sorted(
                 a.getPath().getName() for a in fs.listStatus(status.getPath()) if _ATTEMPT.match(a.getPath().getName())
             )
@@ -139,11 +143,7 @@ class BatchFolders:
     def read(self, schema: StructType, after: int | None = None, upto: int | None = None) -> DataFrame:
         """The batches written so far (with ids in ``(after, upto]`` if given), one
         complete attempt each."""
-        paths = [
-            p
-            for n, p in sorted(self._folders.complete().items())
-            if (after is None or n > after) and (upto is None or n <= upto)
-        ]
+        paths = [path for _, path in sorted(self._folders.complete(after, upto).items())]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -38,7 +38,7 @@ from versionist.plans.ledger import COUNT_NAMES, LEDGER_SCHEMA
 from versionist.session import run_folder
 from versionist.sources.ledger_store import BatchFolders, VersionedTable
 from versionist.sources.tables import SCHEMAS, STATS_TYPE, TRACKED_ATTRIBUTES, read_table
-from versionist.sources.topic_sink import MESSAGE_COLUMNS
+from versionist.sources.topic_sink import TopicSink, publish_records
 
 # Every this many micro-batches, per-batch state updates are compacted into one snapshot.
 COMPACT_EVERY = 20
@@ -64,22 +64,12 @@ def read_table_stream(
     return reader.parquet(folder)
 
 
-def _batch_writer(output: BatchFolders):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        output.write(batch, batch_id)
-
-    return write
-
-
-def _run(stream: DataFrame, output: BatchFolders, checkpoint: str, mode: str = "append") -> None:
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(_batch_writer(output))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def use_disk_state(spark: SparkSession) -> None:
+    """Keeps streaming state (such as every id seen so far) in RocksDB on the executors' disks
+    instead of their memory, unless the session names a state store itself."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if "HDFSBacked" in spark.conf.get(key, "HDFSBacked"):
+        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 ARRIVAL_ORDER = ["__arrival", "loaded_at", "snapshot_id"]
@@ -148,6 +138,7 @@ def stream_attribute_changes(
     the result is exactly once. Only Spark's JVM operators run; the comparison uses the
     neighbour operator, which stays balanced under hot customers.
     """
+    use_disk_state(spark)
     root = checkpoint.rstrip("/")
     deltas = BatchFolders(spark, f"{root}/last_rows_delta")
     snapshots = VersionedTable(spark, f"{root}/last_rows", STATE_SCHEMA)
@@ -255,6 +246,7 @@ def stream_change_counts(
     Each micro-batch records the updated totals of the keys it touched; every
     ``compact_every`` batches the latest totals of all keys are written as one
     snapshot, so reading the ledger never goes through more than that many batches."""
+    use_disk_state(spark)
     changes = read_table_stream(spark, source, SCHEMAS["customer_changes"], file_glob, max_files_per_trigger)
     updates = BatchFolders(spark, output)
     totals = VersionedTable(spark, f"{checkpoint.rstrip('/')}/totals", COUNT_UPDATE_SCHEMA)
@@ -273,17 +265,23 @@ def stream_change_counts(
 def stream_customer_export(
     spark: SparkSession,
     source: str,
-    output: str,
+    sink: TopicSink,
     checkpoint: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Encodes every customer file available under ``source`` as Avro messages, one
-    folder per micro-batch, and returns all messages written so far."""
+) -> None:
+    """Encodes every customer file available under ``source`` as Avro messages and publishes
+    each micro-batch to ``sink``. A micro-batch that is repeated after a failure publishes
+    its messages again, so each is delivered at least once."""
     party = read_table_stream(spark, source, SCHEMAS["party"], file_glob, max_files_per_trigger)
-    messages = BatchFolders(spark, output)
-    _run(avro_messages(party, CUSTOMER_TOPIC, CUSTOMER_ID_FIELDS), messages, checkpoint)
-    return messages.read(MESSAGE_SCHEMA).select(*MESSAGE_COLUMNS)
+    query = (
+        avro_messages(party, CUSTOMER_TOPIC, CUSTOMER_ID_FIELDS)
+        .writeStream.foreachBatch(lambda batch, _: publish_records(batch, sink))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
 
 
 # --- Jobs over the tables ---------------------------------------------------------
@@ -310,7 +308,8 @@ def change_stats_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_export_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the customer table into Avro messages and returns all messages."""
     output, checkpoint = _folders(spark, "customer_export_incremental")
-    return stream_customer_export(spark, tables_dir, output, checkpoint, "party.parquet")
+    stream_customer_export(spark, tables_dir, TopicSink(path=output), checkpoint, "party.parquet")
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(output)
 
 
 # --- Expected results as DuckDB SQL, for tests of the jobs above --------------------------------------
