@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from versionist.llm.tokens import load_tokenizer, text_bytes, tokenizer_json
+from versionist.llm.tokens import byte_symbols, load_tokenizer, text_bytes, tokenizer_json
 from versionist.sources.tables import table_path
 
 CHUNK_BYTES = 1 << 16
@@ -32,21 +32,13 @@ _ROOT = 0
 _NONE = -1
 
 
-def _byte_symbols() -> list[str]:
-    """The character that stands for each byte in byte-level vocabularies: itself where it is
-    printable, else the next one from U+0100 on."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
-
-
 class MergeTransducer:
     """Counts the tokens of single words under byte-pair merges."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], suffix: str):
         self.merged = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(merges)}
         self.parts: dict[int, tuple[int, int, int]] = {}
-        byte_of = {symbol: byte for byte, symbol in enumerate(_byte_symbols())}
+        byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
         self.children: dict[int, int] = {}
         self.inner, self.final = [_NONE], [_NONE]
         sound = set()

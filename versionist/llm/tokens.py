@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import os
 import string
 from functools import lru_cache
 
 import numpy as np
 
+# Splitting pattern under which a run of letters, and one of punctuation, is encoded by itself.
+LETTER_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
 # Distinct words whose ids a worker remembers (about 200 bytes each) before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def tokenizer_json(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -21,6 +25,14 @@ def tokenizer_json(path: str | None = None, name: str = "word_bpe_49k.json") ->
         return file.read()
 
 
+def byte_symbols() -> list[str]:
+    """The character that stands for each byte in byte-level vocabularies: itself where it is
+    printable, else the next one from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
+
+
 @lru_cache(maxsize=2)
 def load_tokenizer(definition: str):
     """The tokenizer of a definition, built once per worker process."""
@@ -47,14 +59,42 @@ class TextEncoder:
         self.by_word = not self._ids([" \t\n a"])[0][1:] and not self._ids([" \t\n\r\f\v"])[0]
         upper, lower = self._ids([string.ascii_uppercase, string.ascii_lowercase])
         self.folds_case = upper == lower
+        parsed = json.loads(definition)
+        steps = (parsed["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+        self.runs = self.by_word and self.folds_case and steps[0].get("pattern") == {"Regex": LETTER_RUNS} and steps[-1]["type"] == "ByteLevel"
+        self.symbols = dict(enumerate(byte_symbols()))
         self.specials = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[bytes]) -> list[list[int]]:
+        """The ids of each word. Plain Latin words, with punctuation after them or not, go straight
+        to the tokenizer's model, which spares them normalizing and splitting."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        if not self.runs:
+            return self._ids(texts)
+        found: list[list[int] | None] = []
+        tokenize = self.tokenizer.model.tokenize
+        for text in texts:
+            letters = text.rstrip(string.punctuation)
+            ending = text[len(letters) :]
+            letters = letters.lower()
+            if not letters.isalpha() or max(letters) > "\u024f":
+                found.append(None)
+                continue
+            if ending not in self.endings:
+                self.endings[ending] = self._ids([ending])[0]
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(self.symbols)
+            found.append([t.id for t in tokenize(letters)] + self.endings[ending])
+        others = iter(self._ids([t for t, ids in zip(texts, found) if ids is None]))
+        return [next(others) if ids is None else ids for ids in found]
+
     def _forget(self) -> None:
         self.codes: dict[bytes, int] = {}
+        self.endings = {"": []}
         self.flat = np.zeros(1 << 16, dtype=np.uint32)
         self.ends = np.zeros(1, dtype=np.int64)
 
@@ -65,7 +105,7 @@ class TextEncoder:
         if len(self.codes) + len(new) > REMEMBERED_WORDS and self.codes:
             self._forget()
             new = list(words)
-        ids = self._ids([w.decode("utf-8", "replace") for w in new])
+        ids = self._word_ids(new)
         lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
         start = int(self.ends[-1])
         stop = start + int(lengths.sum())
