@@ -13,7 +13,9 @@ from versionist.plans import (
     ingest,
     ledger,
     lookups,
+    timeline,
 )
+from versionist.streaming import address_intervals
 from versionist.streaming import jobs as streaming_jobs
 
 MODULES = [
@@ -25,7 +27,9 @@ MODULES = [
     ingest,
     ledger,
     lookups,
+    timeline,
     streaming_jobs,
+    address_intervals,
 ]
 
 

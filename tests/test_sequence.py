@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from versionist.operators.sequence import ROWS_PER_SLICE_CONF, with_neighbours, with_running_totals
+from versionist.operators.sequence import ROWS_PER_SLICE_CONF, with_last_values, with_neighbours, with_running_totals
 
 
 def _rows(seed: int, hot_share: float = 0.4, n: int = 400):
@@ -82,6 +82,20 @@ def test_running_totals_match_cumulative_sums(spark, seed, slices):
     assert (out.loc[exp.index, "n_b"].astype(int).values == exp["n_b"].values).all()
 
 
+@pytest.mark.parametrize("seed,slices", [(6, 1), (7, 3), (8, 14)])
+def test_last_values_match_forward_fill(spark, seed, slices):
+    unique = list({r[2]: r for r in _rows(seed, hot_share=0.7)}.values())
+    df = spark.createDataFrame(unique, "k long, t long, id long, v string")
+    # Only a few rows bring a value, so that some slices have none to hand on.
+    out = with_last_values(df, ["k"], ["t", "id"], {"seen": F.when(F.col("id") % 40 == 0, F.struct("id"))}, slices=slices)
+    got = {r.id: r.seen and r.seen.id for r in out.collect()}
+    last: dict = {}
+    for k, _, i, _ in sorted(unique, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or 0, r[2])):
+        if i % 40 == 0:
+            last[k] = i
+        assert got[i] == last.get(k), i
+
+
 def test_cut_points_fall_only_inside_hot_keys(spark):
     from versionist.operators.sequence import ROWS_PER_SLICE_CONF, _cut_points
 

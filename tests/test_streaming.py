@@ -8,12 +8,14 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from oracle import assert_same_result, duck_connection
 from versionist.plans import attribute_changes as ac
 from versionist.plans import export as ex
 from versionist.plans import ledger as lg
 from versionist.sources.tables import read_table
 from versionist.sources.topic_sink import TopicSink
 from versionist.streaming import jobs as st
+from versionist.streaming.address_intervals import ADDRESS_INTERVALS_STREAM_SQL, stream_address_intervals
 
 
 def _split(df, folder, parts, order):
@@ -124,3 +126,20 @@ def test_change_stream_over_many_batches_with_compacted_state(spark, small_table
         *st.CHANGE_OUTPUT_SCHEMA.fieldNames()
     )
     assert _rows(result) == _rows(expected)
+
+
+def test_address_intervals_take_late_versions_in_any_order(spark, small_tables):
+    versions = read_table(spark, small_tables, "party_address")
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    # Later versions arrive first, over several micro-batches and a restart.
+    parts = _split(versions.withColumn("late", -F.unix_date("change_begin_date")), os.path.join(scratch, "staged"), 4, ["late", "address_version_id"])
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    for arriving in (parts[:3], parts[3:], []):
+        for part in arriving:
+            for name in os.listdir(part):
+                if name.endswith(".parquet"):
+                    os.link(os.path.join(part, name), os.path.join(source, f"{os.path.basename(part)}-{name}"))
+        result = stream_address_intervals(spark, source, table, checkpoint, max_files_per_trigger=1, compact_every=2)
+    assert assert_same_result(result, duck_connection(small_tables), ADDRESS_INTERVALS_STREAM_SQL) > 0

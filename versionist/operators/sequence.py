@@ -31,7 +31,7 @@ Orders are ascending with NULLs first; the last order column must be unique per
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -326,31 +326,65 @@ def with_running_totals(
     slices: int | None = None,
 ) -> DataFrame:
     """Adds, for each ``name -> expression`` in ``totals``, the running sum of the
-    expression over the key's rows in order, current row included.
+    expression over the key's rows in order, current row included."""
+    return _with_running(df, keys, order, totals, F.sum, lambda here, before: here + F.coalesce(before, F.lit(0)), slices, None)
+
+
+def with_last_values(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: dict[str, Column],
+    *,
+    slices: int | None = None,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """Adds, for each ``name -> expression`` in ``values``, the latest non-NULL value of the
+    expression among the key's rows so far, current row included; NULL before the first.
+
+    With the rows of two tables in one, this is an as-of join: every row of one table sees
+    the other's latest row before it, without comparing pairs. ``sample_from`` is as in
+    :func:`assign_slices`."""
+    last = lambda value: F.last(value, ignorenulls=True)
+    return _with_running(df, keys, order, values, last, lambda here, before: F.coalesce(here, before), slices, sample_from)
+
+
+def _with_running(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: dict[str, Column],
+    over: Callable[[Column], Column],
+    join: Callable[[Column, Column], Column],
+    slices: int | None,
+    sample_from: DataFrame | None,
+) -> DataFrame:
+    """Adds running aggregates: ``over`` aggregates rows, and aggregates in order; ``join`` puts
+    a row's aggregate within its slice together with that of the key's earlier slices.
 
     Uses the same slices as :func:`with_neighbours` (and reuses them when ``df`` still
-    carries the slice column): sums are taken inside each ``(slice, key)`` group, and
-    the first key of a slice adds the total of its rows in earlier slices. Those
-    totals come from a table with one row per slice (its first and last key and the
-    last key's in-slice totals), bounded by the slice count.
+    carries the slice column): aggregates are taken inside each ``(slice, key)`` group, and
+    the first key of a slice adds the aggregate of its rows in earlier slices. Those
+    come from a table with one row per slice (its first and last key and the
+    last key's in-slice aggregates), bounded by the slice count.
     """
     keys, order = list(keys), list(order)
     if _SLICE in df.columns:
         sliced, split = df, df.schema[_SLICE].metadata != _UNSPLIT
     else:
-        sliced, hot = _slicing(df, keys, order, slices, None)
+        sliced, hot = _slicing(df, keys, order, slices, sample_from)
         split = hot is not None
     if not split:
         df = df.drop(_SLICE)
         running = Window.partitionBy(*keys).orderBy(*_asc(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumns({name: F.sum(expr).over(running) for name, expr in totals.items()})
+        return df.withColumns({name: over(expr).over(running) for name, expr in totals.items()})
     sliced = sliced.withColumns({f"__term_{name}": expr for name, expr in totals.items()})
     w = (
         Window.partitionBy(_SLICE, *keys)
         .orderBy(*_asc(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    rows = sliced.withColumns({f"__local_{name}": F.sum(f"__term_{name}").over(w) for name in totals})
+    rows = sliced.withColumns({f"__local_{name}": over(F.col(f"__term_{name}")).over(w) for name in totals})
 
     ordering = _order_struct(keys, order)
     keys_only = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)], F.lit(True).alias("present"))
@@ -363,7 +397,7 @@ def with_running_totals(
         F.max_by(last_with_totals, ordering).alias("__last"),
     )
     # Rows of one key are contiguous across slices, so the slices ending with a key form
-    # one run; a running sum over that run is the key's total in earlier slices.
+    # one run; the running aggregate over that run is the key's in earlier slices.
     last_key = F.struct(*[F.col(f"__last.k{i}") for i in range(len(keys))]) if keys else F.lit(True)
     by_last_key = Window.partitionBy(last_key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     across = Window.orderBy(_SLICE)
@@ -371,7 +405,7 @@ def with_running_totals(
         _SLICE,
         "__first_key",
         "__last",
-        *[F.sum(f"__last.t_{name}").over(by_last_key).alias(f"__cum_{name}") for name in totals],
+        *[over(F.col(f"__last.t_{name}")).over(by_last_key).alias(f"__cum_{name}") for name in totals],
     )
     prev_last = F.lag("__last").over(across)
     continues = reduce(
@@ -383,7 +417,7 @@ def with_running_totals(
         _SLICE,
         "__first_key",
         *[
-            F.when(continues, F.lag(f"__cum_{name}").over(across)).otherwise(F.lit(0)).alias(f"__offset_{name}")
+            F.when(continues, F.lag(f"__cum_{name}").over(across)).alias(f"__offset_{name}")
             for name in totals
         ],
     )
@@ -394,7 +428,7 @@ def with_running_totals(
         F.lit(True),
     )
     out = {
-        name: F.col(f"__local_{name}") + F.when(is_first_key, F.col(f"__offset_{name}")).otherwise(F.lit(0))
+        name: join(F.col(f"__local_{name}"), F.when(is_first_key, F.col(f"__offset_{name}")))
         for name in totals
     }
     helpers = [_SLICE, "__first_key"]

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from versionist.functions.changes import all_changed, any_changed, value_changed
 from versionist.functions.fingerprints import composite_key, json_fingerprint, sha256_hex
 from versionist.operators.latest import latest_per_key
-from versionist.operators.sequence import dedupe_copies, with_neighbours
+from versionist.operators.sequence import dedupe_copies, with_neighbours, with_running_totals
 from versionist.session import run_folder
 from versionist.sources.tables import SCHEMAS, TRACKED_ATTRIBUTES, read_table, write_table
 
@@ -175,6 +175,30 @@ def latest_state(snapshots: DataFrame, as_of: dt.datetime | None = None) -> Data
     return picked.select(*snapshots.columns)
 
 
+def validity_intervals(snapshots: DataFrame, columns: list[str] = TRACKED_ATTRIBUTES) -> DataFrame:
+    """The snapshots as a history table: one row per stretch of time in which none of a
+    customer's columns changed (null-safe), from its first snapshot until the next stretch
+    (exclusive; NULL on the last), with its number of snapshots. Of snapshots taken at the
+    same time the one with the greatest id counts; those without a time are ignored."""
+    moments = latest_per_key(
+        snapshots.where(F.col("timestamp_column").isNotNull()), ["customer_id", "timestamp_column"], ["snapshot_id"], columns
+    )
+    marked = with_neighbours(
+        moments, KEYS, ["timestamp_column"], previous=columns, following=["timestamp_column"], has_previous="__has_prev",
+        keep_slice=True, sample_from=snapshots,
+    )
+    opens = (~F.col("__has_prev") | any_changed(columns, null_safe=True)).cast("long")
+    numbered = with_running_totals(marked, KEYS, ["timestamp_column"], {"__interval": opens})
+    # The snapshot after an interval's last one opens the next interval.
+    merged = numbered.groupBy("customer_id", "__interval").agg(
+        F.min("timestamp_column").alias("valid_from"),
+        F.max_by("timestamp_column_next", "timestamp_column").alias("valid_to"),
+        F.first(F.struct(*columns)).alias("__state"),
+        F.count(F.lit(1)).alias("snapshots"),
+    )
+    return merged.select("customer_id", "valid_from", "valid_to", *[F.col(f"__state.{c}").alias(c) for c in columns], "snapshots")
+
+
 # --- Jobs over the tables ---------------------------------------------------------
 
 HOT_CUSTOMER = "3000000015"
@@ -251,6 +275,10 @@ def attribute_change_daily_counts(spark: SparkSession, tables_dir: str) -> DataF
     return daily_change_counts(_snapshots(spark, tables_dir))
 
 
+def attribute_validity_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validity_intervals(_snapshots(spark, tables_dir))
+
+
 def latest_attribute_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_state(_snapshots(spark, tables_dir))
 
@@ -369,3 +397,16 @@ ATTRIBUTE_CHANGE_DAILY_COUNTS_SQL = _WITH_PREV_SQL.replace("{where}", "") + f"""
 SELECT CAST(timezone('UTC', timestamp_column) AS DATE) AS snapshot_date, CAST(COUNT(*) AS BIGINT) AS snapshots,
        CAST(COUNT(*) FILTER (WHERE rn > 1 AND ({_SAFE_ANY})) AS BIGINT) AS changes
 FROM p GROUP BY 1"""
+
+ATTRIBUTE_VALIDITY_INTERVALS_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT * FROM attribute_snapshots WHERE timestamp_column IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id, timestamp_column ORDER BY snapshot_id DESC) = 1),
+p AS (SELECT *, {_PREVS}, ROW_NUMBER() OVER w AS rn FROM s WINDOW w AS (PARTITION BY customer_id ORDER BY timestamp_column)),
+n AS (
+  SELECT *, COUNT(*) FILTER (WHERE rn = 1 OR {_SAFE_ANY}) OVER (PARTITION BY customer_id ORDER BY timestamp_column) AS number
+  FROM p),
+i AS (SELECT customer_id, number, {_COLS}, MIN(timestamp_column) AS valid_from, CAST(COUNT(*) AS BIGINT) AS snapshots
+      FROM n GROUP BY ALL)
+SELECT customer_id, valid_from, LEAD(valid_from) OVER (PARTITION BY customer_id ORDER BY number) AS valid_to, {_COLS}, snapshots
+FROM i"""

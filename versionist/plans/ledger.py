@@ -131,6 +131,23 @@ def process_change_stats(
     )
 
 
+def refresh_ledger(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+    """Brings the ledger up to date with the change log: ``processed`` keys with a change later
+    than their processing time return to the initial state, and keys that the ledger lacks are
+    added in it. Every other row keeps its values, so a second run changes nothing."""
+    latest = changes.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.max("changed_at").alias("__latest"))
+    joined = ledger.withColumn("__known", F.lit(True)).join(latest, F.col("customerid") == F.col("customer_id"), "full_outer")
+    added = F.col("__known").isNull()
+    reopened = (F.col("status") == F.lit(PROCESSED)) & (F.col("__latest") > F.col("timestamp"))
+    fresh = added | F.coalesce(reopened, F.lit(False))
+    return joined.select(
+        F.coalesce("customerid", "customer_id").alias("customerid"),
+        F.when(fresh, F.lit(NOT_PROCESSED)).otherwise(F.col("status")).alias("status"),
+        F.when(~fresh, F.col("timestamp")).alias("timestamp"),
+        F.when(fresh, stats_value()).otherwise(F.col("stats")).alias("stats"),
+    )
+
+
 def _ship_with_task(fn: Callable) -> None:
     """Logic defined in this package travels with the task (by value), so Python
     workers need not have the package installed to run it."""
@@ -267,6 +284,12 @@ def ledger_change_stats_resume(spark: SparkSession, tables_dir: str, root: str |
     return _run(store, lambda ledger: process_change_stats(ledger, changes, now, only_pending=True))
 
 
+def ledger_refresh(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Adds new customers to the ledger and reopens processed ones that changed since."""
+    changes = _changes(spark, tables_dir)
+    return _run(_store(spark, tables_dir, "ledger_refresh", root), lambda ledger: refresh_ledger(ledger, changes))
+
+
 def contact_change_summary() -> dict[str, Column]:
     """Per-key summary for :func:`contact_change_logic`."""
     return {
@@ -379,6 +402,19 @@ SELECT customerid, e.key AS metric, e.value AS value
 FROM (SELECT customerid, unnest(map_entries(m)) AS e
       FROM (SELECT customerid, unnest(stats) AS m FROM ledger_state))"""
 
+LEDGER_REFRESH_SQL = """
+WITH latest AS (SELECT customer_id, MAX(changed_at) AS at FROM customer_changes WHERE customer_id IS NOT NULL GROUP BY 1),
+reopened AS (
+  SELECT l.*, COALESCE(l.status = 'processed' AND c.at > l.timestamp, FALSE) AS again
+  FROM ledger_state l LEFT JOIN latest c ON l.customerid = c.customer_id)
+SELECT customerid, CASE WHEN again THEN 'no processed' ELSE status END AS status,
+       CASE WHEN NOT again THEN timestamp END AS timestamp,
+       CASE WHEN again THEN [CAST(MAP {} AS MAP(VARCHAR, VARCHAR))] ELSE stats END AS stats
+FROM reopened
+UNION ALL
+SELECT customer_id, 'no processed', NULL, [CAST(MAP {} AS MAP(VARCHAR, VARCHAR))]
+FROM latest c WHERE NOT EXISTS (SELECT 1 FROM ledger_state l WHERE l.customerid = c.customer_id)"""
+
 CHANGE_KEYS_MISSING_FROM_LEDGER_SQL = """
 SELECT customer_id, CAST(COUNT(*) AS BIGINT) AS changes
 FROM (SELECT DISTINCT change_id, customer_id FROM customer_changes WHERE customer_id IS NOT NULL) c

@@ -24,6 +24,7 @@ operators only; no per-key Python code runs.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,15 +109,14 @@ def changes_against_last_rows(batch: DataFrame, last_rows: DataFrame) -> tuple[D
 STATE_SCHEMA = StructType(SNAPSHOT_SCHEMA.fields + [StructField("state_batch", LongType())])
 
 
-def last_rows_before(deltas: BatchFolders, snapshots: VersionedTable, batch_id: int) -> DataFrame:
-    """Each customer's last arrived snapshot before ``batch_id``: the newest state
-    snapshot taken before it plus the per-batch deltas written after that snapshot,
-    the latest batch winning."""
+def last_rows_before(deltas: BatchFolders, snapshots: VersionedTable, batch_id: int, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
+    """Each key's last written state row before ``batch_id``: the newest state snapshot
+    taken before it plus the per-batch deltas written after that snapshot, the latest
+    batch (``state_batch``) winning."""
     taken = [v for v in snapshots.versions() if v < batch_id]
     after = taken[-1] if taken else None
-    base = snapshots.current(before=batch_id) if taken else snapshots.spark.createDataFrame([], STATE_SCHEMA)
-    rows = base.unionByName(deltas.read(STATE_SCHEMA, after=after, upto=batch_id - 1))
-    return latest_per_key(rows, ["customer_id"], ["state_batch"])
+    rows = snapshots.current(before=batch_id).unionByName(deltas.read(snapshots.schema, after=after, upto=batch_id - 1))
+    return latest_per_key(rows, keys, ["state_batch"])
 
 
 def stream_attribute_changes(
