@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import random
+
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from samples import SCHEMA, documents, key, words
 
+from versionist.llm import decontamination
 from versionist.llm.components import connected_components
-from versionist.llm.decontamination import tile, with_benchmark_items
+from versionist.llm.decontamination import BenchmarkIndex, tile, with_benchmark_items
 from versionist.llm.repeats import remove_repeated_passages
 from versionist.llm.simhash import near_duplicate_groups
+from versionist.llm.words import text_blocks
 
 
 def _fingerprint(text):
@@ -80,6 +85,43 @@ def test_benchmark_items_are_found_reordered_and_in_parts(spark):
     assert nothing.where(F.size("benchmark_items") > 0).count() == 0
 
 
+def _shared_runs(doc, item, shortest):
+    """All maximal runs of words that two word lists share, found by comparing every place."""
+    for i in range(len(doc)):
+        for j in range(len(item)):
+            if i and j and doc[i - 1] == item[j - 1]:
+                continue
+            n = 0
+            while i + n < len(doc) and j + n < len(item) and doc[i + n] == item[j + n]:
+                n += 1
+            if n >= shortest:
+                yield i, j, n
+
+
+@pytest.mark.parametrize("seeds_at_once", [1, 1 << 22])
+def test_items_with_a_common_opening_match_every_place_compared(monkeypatch, seeds_at_once):
+    monkeypatch.setattr(decontamination, "SEEDS_AT_ONCE", seeds_at_once)
+    rnd = random.Random(3)
+    some = lambda n: [rnd.choice("abcdefgh") * rnd.choice((1, 2)) for _ in range(n)]
+    opening = "which of the following is".split()
+    items = [opening + some(rnd.randint(0, 12)) for _ in range(40)]
+    docs = [[]]
+    for _ in range(30):
+        doc = opening * rnd.randint(0, 2) + some(10)
+        for item in rnd.sample(items, 2):
+            cut = rnd.randint(0, len(item))
+            doc += item[cut:] + some(3) + item[:cut]
+        docs.append(doc)
+    expected = []
+    for doc in docs:
+        shares = [tile(list(_shared_runs(doc, item, 4)), 4) / len(item) for item in items]
+        expected.append({i: share for i, share in enumerate(shares) if share >= 0.6})
+    index = BenchmarkIndex(list(range(40)), [" ".join(item) for item in items], 4)
+    found = [hit for _, data, offsets in text_blocks(pa.array([" ".join(d) for d in docs])) for hit in index.search(data, offsets, 0.6)]
+    assert [{h["item_id"]: h["covered"] for h in hits} for hits in found] == expected
+    assert any(expected) and not all(expected)
+
+
 def test_tiles_mark_each_word_once():
     # The longer run goes first; of the other only the free rest of five words counts.
     assert tile([(0, 0, 10), (20, 5, 10)], 5) == 15

@@ -25,6 +25,8 @@ MIN_RUN = 5
 MIN_COVERED = 0.6
 # Benchmark text held by a task at once; a larger benchmark is compared in several parts.
 PART_BYTES = 16 << 20
+# Seeds of items, over all texts of a block, looked at together.
+SEEDS_AT_ONCE = 1 << 22
 
 
 def tile(runs: list[tuple[int, int, int]], shortest: int) -> int:
@@ -53,6 +55,11 @@ def tile(runs: list[tuple[int, int, int]], shortest: int) -> int:
     return len(item_marked)
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``start`` to ``start + size - 1`` of every range, one after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
+
+
 class BenchmarkIndex:
     """The runs of words of benchmark items, to look up those of documents."""
 
@@ -73,6 +80,22 @@ class BenchmarkIndex:
         self.places = np.concatenate(places)[order] if places else order
         self.sizes = np.concatenate(sizes) if sizes else order
 
+    def _promising(self, seeds: np.ndarray, each: np.ndarray, min_covered: float) -> tuple[np.ndarray, np.ndarray]:
+        """The index entries of seeds that texts hold, without those of items of which the text
+        holds too few seeds to cover them. A phrase that many items begin with is so not
+        followed up everywhere it stands."""
+        entry = _ranges(seeds % len(self.seeds), each)
+        seeds = np.repeat(seeds, each)
+        text, item, place = seeds // len(self.seeds), self.items[entry], self.places[entry]
+        order = np.lexsort((place, item, text))
+        text, item, place = text[order], item[order], place[order]
+        new = np.append(True, (text[1:] != text[:-1]) | (item[1:] != item[:-1]))
+        covers = np.where(new, self.shortest, np.minimum(self.shortest, np.diff(place, prepend=0)))
+        starts = np.flatnonzero(new)
+        enough = np.add.reduceat(covers, starts) >= min_covered * self.sizes[item[starts]]
+        kept = np.sort(order[np.repeat(enough, np.diff(np.append(starts, len(order))))])
+        return seeds[kept], entry[kept]
+
     def search(self, data: np.ndarray, offsets: np.ndarray, min_covered: float) -> list[list[dict]]:
         """For each lower-cased text of a block, the items found in it with their covered share."""
         found: list[list[dict]] = [[] for _ in range(len(offsets) - 1)]
@@ -84,8 +107,19 @@ class BenchmarkIndex:
         at, low = at[hit], low[hit]
         if not len(at):
             return found
-        each = np.searchsorted(self.seeds, hashes[hit], side="right") - low
-        entry = np.repeat(low - np.cumsum(each) + each, each) + np.arange(int(each.sum()))
+        seed_of = words.text[at] * len(self.seeds) + low
+        seeds = np.unique(seed_of)
+        each = np.searchsorted(self.seeds, self.seeds[seeds % len(self.seeds)], side="right") - seeds % len(self.seeds)
+        if each.sum() > SEEDS_AT_ONCE and len(found) > 1:
+            half = len(found) // 2
+            cut = offsets[half]
+            return self.search(data[:cut], offsets[: half + 1], min_covered) + self.search(data[cut:], offsets[half:] - cut, min_covered)
+        seeds, entries = self._promising(seeds, each, min_covered)
+        first = np.searchsorted(seeds, seed_of)
+        each = np.searchsorted(seeds, seed_of, side="right") - first
+        entry = entries[_ranges(first, each)]
+        if not len(entry):
+            return found
         doc, item, place = np.repeat(at, each), self.items[entry], self.places[entry]
         # Seeds that follow each other in both texts lie on one diagonal and form one run.
         diagonal, text = doc - place, words.text[doc]
