@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from samples import SCHEMA, documents, key, words
 
-from versionist.llm.licenses import NOTICES, PHRASES, with_licenses
+from versionist.llm.licenses import NOTICES, PHRASES, LicenseScanner, with_licenses
 from versionist.llm.quality_model import AttentionModel, document_quality
 from versionist.llm.quality_rules import document_verdicts, estimate_rules, judge_quality
 from versionist.llm.shards import balanced_shards
@@ -84,6 +84,33 @@ def test_license_phrases_and_changed_notices(spark):
     assert all(r.labels == "" and 0 <= r.score < 0.5 for r in found[:-6])
 
 
+def test_licenses_are_known_by_statements_and_by_parts_of_their_texts():
+    scanner = LicenseScanner()
+
+    def labels(text):
+        data = np.frombuffer(text.encode(), dtype=np.uint8)
+        return next(scanner.scan(data, np.array([0, len(data)])))[5]
+
+    mit, isc, gpl = (NOTICES[name].split("\n\n") for name in ("mit", "isc", "gpl"))
+    expected = {
+        "This work is licensed under the GNU General Public License, version 3.": "gpl",
+        "Distributed under the terms of the GNU Lesser General Public License.": "lgpl",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "gpl",
+        "SPDX-License-Identifier: MIT": "mit",
+        "Licensed under ISC.": "isc",
+        "They studied under the MIT program.": "",
+        "The General Public debated the license of the GNU herd.": "",
+        "\n".join(mit[1:]): "mit",
+        isc[-1]: "isc",
+        "\n".join(gpl[:6]): "gpl",
+        NOTICES["agpl"]: "agpl",
+    }
+    assert {text: labels(text) for text in expected} == expected
+    assert {name: labels(text) for name, text in NOTICES.items()} == {name: name for name in NOTICES}
+
+
 def test_shards_are_contiguous_and_near_equal(spark):
     rows = documents()
     sized = spark.createDataFrame(rows, SCHEMA).select("doc_id", "kept", F.octet_length("text").alias("size"))

@@ -1,21 +1,25 @@
-"""Finds license notices in texts: short phrases, and spans of known notice texts.
+"""Finds license notices in texts: short phrases, statements that name a license, and spans of
+known license texts.
 
-The notices are compiled into one suffix automaton over their words. Reading a text word by
-word, the automaton gives the longest run ending there that stands in any notice; long runs
-that follow each other in a notice's own order are chained, and the share of the notice that
-a chain covers decides on a label. Notices are so found with words changed, added or missing.
+The license texts are cut into sections and compiled into one suffix automaton over their words.
+Reading a text word by word, the automaton gives the longest run ending there that stands in any
+section; long runs that follow each other in a section's own order are chained, and the share of
+the section that a chain covers decides on a label. Notices are so found with words changed,
+added or missing, and parts of a license by themselves.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from versionist.llm.words import ALPHANUMERIC, Words, text_blocks
+from versionist.llm.words import ALPHANUMERIC, Words, rolling, text_blocks
 from versionist.sources.tables import table_path
 
 # Phrases that name a license by themselves, with its label.
@@ -25,38 +29,38 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Wording of common license notices, by label.
+# Names of licenses, by label. A name counts where one of the openings stands right before it.
+# MIT and ISC alone also name institutions ("under the MIT program"), so they ask for more.
+NAMES = {
+    "mit": ("mit license", "mit x11 license", "expat license", "under mit", "identifier mit"),
+    "apache-2": ("apache license 2", "apache license v2", "apache license version 2", "apache software license version 2", "apache 2", "asl 2"),
+    "bsd": ("bsd license", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd", "new bsd license", "simplified bsd license", "modified bsd license", "revised bsd license"),
+    "gpl": ("gnu general public license", "general public license", "gnu gpl", "gnu gplv2", "gnu gplv3", "gpl", "gplv2", "gplv3"),
+    "lgpl": ("gnu lesser general public license", "lesser general public license", "gnu library general public license", "gnu lgpl", "lgpl", "lgplv2", "lgplv3"),
+    "agpl": ("gnu affero general public license", "affero general public license", "gnu agpl", "gnu agplv3", "agpl", "agplv3"),
+    "mpl-2": ("mozilla public license 2", "mozilla public license v 2", "mozilla public license v2", "mozilla public license version 2", "mpl 2", "mpl v2"),
+    "isc": ("isc license", "under isc", "identifier isc"),
+    "cc-by": ("cc by", "creative commons attribution", "creative commons by"),
+    "cc-by-sa": ("cc by sa", "creative commons attribution sharealike", "creative commons attribution share alike", "creative commons by sa"),
+    "cc-by-nd": ("cc by nd", "creative commons attribution noderivatives", "creative commons attribution noderivs", "creative commons attribution no derivatives", "creative commons by nd"),
+    "cc-by-nc": ("cc by nc", "creative commons attribution noncommercial", "creative commons attribution non commercial", "creative commons by nc"),
+}
+OPENINGS = (
+    "licensed under", "released under", "distributed under", "available under", "published under", "provided under", "covered by",
+    "under the", "under a", "under version 2 of", "under version 3 of", "under the terms of", "under terms of",
+    "under the terms and conditions of", "under the terms of version 2 of", "under the terms of version 3 of", "subject to the terms of",
+    "licensed", "released", "spdx license", "spdx license identifier",
+)
+
+# Whole license texts with the notices that refer to them, by label; paragraphs stand apart.
 NOTICES = {
-    "mit": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
-        " documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation"
-        " the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"
-    ),
-    "apache-2": (
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance"
-        " with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
-    ),
-    "bsd": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
-        " following conditions are met: Redistributions of source code must retain the above copyright notice, this list"
-        " of conditions and the following disclaimer."
-    ),
-    "gpl": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public"
-        " License as published by the Free Software Foundation"
-    ),
-    "mpl-2": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not"
-        " distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
-    ),
-    "isc": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
-        " granted, provided that the above copyright notice and this permission notice appear in all copies."
-    ),
-    "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in sorted(files("versionist.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name)
 }
 
-# Shortest run of a notice's words that counts, and the share of a notice that makes a label.
+# Fewest words of a section; shorter paragraphs are joined to the next.
+SECTION_WORDS = 20
+# Shortest run of a section's words that counts, and the share of a section that makes a label.
 MIN_RUN = 4
 MIN_COVERED = 0.5
 # Words that may stand in a text between two chained runs.
@@ -69,6 +73,28 @@ def _tokens(text: str) -> tuple[np.ndarray, Words]:
     return words.hashes(), words
 
 
+def _sections(text: str) -> list[np.ndarray]:
+    """The words of a license text's sections: paragraphs, short ones together with the next."""
+    found, waiting = [], np.zeros(0, dtype=np.uint64)
+    for paragraph in re.split(r"\n\s*\n", text):
+        waiting = np.concatenate([waiting, _tokens(paragraph)[0]])
+        if len(waiting) >= SECTION_WORDS:
+            found.append(waiting)
+            waiting = waiting[:0]
+    if len(waiting):
+        found.append(np.concatenate([found.pop(), waiting]) if found else waiting)
+    return found
+
+
+def _places(phrase: np.ndarray, hashes: np.ndarray, words: Words, among: np.ndarray | None = None) -> np.ndarray:
+    """The first words of the places where ``phrase`` stands in one text, or those ``among`` some."""
+    found = np.arange(len(hashes)) if among is None else among
+    found = found[found <= len(hashes) - len(phrase)]
+    for i, word in enumerate(phrase):
+        found = found[hashes[found + i] == word]
+    return found[words.text[found] == words.text[found + len(phrase) - 1]]
+
+
 class SuffixAutomaton:
     """All runs of the words of several sequences; states know where their runs end."""
 
@@ -137,68 +163,109 @@ class LicenseScanner:
 
     def __init__(self, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES):
         self.phrases = [(_tokens(phrase)[0], label) for phrase, label in phrases.items()]
-        self.labels = list(notices)
-        hashed = [_tokens(text)[0] for text in notices.values()]
-        self.sizes = [len(h) for h in hashed]
-        self.known = np.unique(np.concatenate([*hashed, *[h for h, _ in self.phrases]]))
-        self.automaton = SuffixAutomaton([np.searchsorted(self.known, h).tolist() for h in hashed])
+        self.openings = [_tokens(opening + article)[0] for opening in OPENINGS for article in ("", " the", " a", " an")]
+        names = [(_tokens(name)[0], label) for label, known in NAMES.items() for name in known]
+        names += [(_tokens(name.replace("license", "licence"))[0], label) for label, known in NAMES.items() for name in known if "license" in name]
+        self.names = sorted(names, key=lambda name: len(name[0]))
+        # Wording that several licenses share word for word tells none of them.
+        owners: dict[bytes, set[str]] = {}
+        for label, notice in notices.items():
+            for section in _sections(notice):
+                owners.setdefault(section.tobytes(), set()).add(label)
+        own = [(np.frombuffer(section, dtype=np.uint64), min(labels)) for section, labels in owners.items() if len(labels) == 1]
+        self.labels = [label for _, label in own]
+        self.sizes = [len(section) for section, _ in own]
+        self.known = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *[section for section, _ in own]]))
+        self.seeds = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *[self._windows(section) for section, _ in own]]))
+        self.automaton = SuffixAutomaton([np.searchsorted(self.known, section).tolist() for section, _ in own])
+
+    @staticmethod
+    def _windows(section: np.ndarray) -> np.ndarray:
+        at = np.arange(max(0, len(section) - MIN_RUN + 1))
+        return rolling(section, at, at + MIN_RUN)
 
     def scan(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """For each text: words, places of phrases, first and last such place, labels, score."""
         words = Words(data, offsets, ALPHANUMERIC, lower=True)
         hashes = words.hashes()
-        number = np.searchsorted(self.known, hashes)
-        number[number == len(self.known)] = 0
-        known = self.known[number] == hashes
         places: dict[int, list[tuple[int, str]]] = {}
         for phrase, label in self.phrases:
-            found = np.arange(len(hashes) - len(phrase) + 1) if len(hashes) >= len(phrase) else np.zeros(0, dtype=np.int64)
-            for i, word in enumerate(phrase):
-                found = found[hashes[found + i] == word]
-            for at in found[words.text[found] == words.text[found + len(phrase) - 1]].tolist() if len(found) else []:
+            for at in _places(phrase, hashes, words).tolist():
                 places.setdefault(int(words.text[at]), []).append((at - int(words.first[words.text[at]]), label))
-        covered = self._covered(words, number, known)
+        stated = self._stated(words, hashes)
+        covered = self._covered(words, hashes)
         for text, count in enumerate(words.counts.tolist()):
             base = places.get(text, [])
-            shares = covered.get(text, {})
+            spans, share = covered.get(text, ([], 0.0))
+            # License texts name other licenses too; within their sections that states nothing.
+            named = {label for at, label in stated.get(text, []) if not any(begin <= at < end for begin, end, _ in spans)}
+            likely = {label for _, _, label in spans}
             base_labels = {label for _, label in base}
-            labels = base_labels | {label for label, share in shares.items() if share >= MIN_COVERED}
             starts = [at for at, _ in base]
             yield (
                 count, len(base), min(starts, default=None), max(starts, default=None),
-                ",".join(sorted(base_labels)), ",".join(sorted(labels)), 1.0 if base else max(shares.values(), default=0.0),
+                ",".join(sorted(base_labels)), ",".join(sorted(base_labels | named | likely)), 1.0 if base or named else share,
             )
 
-    def _covered(self, words: Words, number: np.ndarray, known: np.ndarray) -> dict[int, dict[str, float]]:
-        """The largest share of each notice that a chain of runs covers, by text."""
-        # Only stretches of known words can hold a run; most texts have no long one.
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], known, [False]]).astype(np.int8)))
-        stretches = edges.reshape(-1, 2)
-        best: dict[int, dict[str, float]] = {}
-        # By text and notice: words covered, end in the notice, end in the text.
-        chains: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for begin, stop in stretches[np.diff(stretches)[:, 0] >= MIN_RUN].tolist():
-            cuts = words.first[np.searchsorted(words.first, begin, side="right") : np.searchsorted(words.first, stop)]
-            for a, b in zip([begin, *cuts.tolist()], [*cuts.tolist(), stop]):
-                for end, size, state in self.automaton.runs(number[a:b].tolist(), MIN_RUN):
-                    text = int(words.text[a])
-                    for notice, notice_end in self.automaton.ends[state]:
-                        total, chain_end, text_end = chains.get((text, notice), (0, 0, -MAX_GAP))
-                        gained = min(size, notice_end - chain_end)
-                        if gained <= 0 or a + end - size - text_end > MAX_GAP:
-                            total, gained = 0, size
-                        chains[text, notice] = (total + gained, notice_end, a + end)
-                        share = (total + gained) / self.sizes[notice]
-                        found = best.setdefault(text, {})
-                        found[self.labels[notice]] = max(share, found.get(self.labels[notice], 0.0))
-        return best
+    def _stated(self, words: Words, hashes: np.ndarray) -> dict[int, list[tuple[int, str]]]:
+        """The places and labels of licenses that a text names after an opening, by text."""
+        firsts = {opening[0] for opening in self.openings}
+        starts = {first: np.flatnonzero(hashes == first) for first in firsts}
+        after = [_places(opening, hashes, words, starts[opening[0]]) + len(opening) for opening in self.openings]
+        after = np.unique(np.concatenate(after))
+        after = after[after < len(hashes)]
+        after = after[words.text[after] == words.text[after - 1]]
+        # The longest name at a place is the one meant.
+        named = {at: label for name, label in self.names for at in _places(name, hashes, words, after).tolist()}
+        found: dict[int, list[tuple[int, str]]] = {}
+        for at, label in named.items():
+            found.setdefault(int(words.text[at]), []).append((at, label))
+        return found
+
+    def _covered(self, words: Words, hashes: np.ndarray) -> dict[int, tuple[list[tuple[int, int, str]], float]]:
+        """Begin, end and label of the sections that chains of runs cover enough of, and the
+        largest share covered of any section, by text."""
+        # Only where the shortest runs of sections stand can a longer one; most texts have none.
+        at, windows = words.windows(MIN_RUN, hashes)
+        near = np.searchsorted(self.seeds, windows)
+        near[near == len(self.seeds)] = 0
+        at = at[self.seeds[near] == windows] if len(self.seeds) else at[:0]
+        # By text and section: share, words covered, begin and end in the text.
+        best: dict[int, dict[int, tuple[float, int, int, int]]] = {}
+        # By text and section: words covered, end in the section, begin and end in the text.
+        chains: dict[tuple[int, int], tuple[int, int, int, int]] = {}
+        for stretch in np.split(at, np.flatnonzero(np.diff(at) != 1) + 1) if len(at) else []:
+            a, text = int(stretch[0]), int(words.text[stretch[0]])
+            number = np.searchsorted(self.known, hashes[a : int(stretch[-1]) + MIN_RUN]).tolist()
+            for end, size, state in self.automaton.runs(number, MIN_RUN):
+                for section, section_end in self.automaton.ends[state]:
+                    total, chain_end, begin, text_end = chains.get((text, section), (0, 0, 0, -MAX_GAP))
+                    gained = min(size, section_end - chain_end)
+                    if gained <= 0 or a + end - size - text_end > MAX_GAP:
+                        total, gained, begin = 0, size, a + end - size
+                    chains[text, section] = (total + gained, section_end, begin, a + end)
+                    share = (total + gained) / self.sizes[section]
+                    found = best.setdefault(text, {})
+                    if section not in found or share > found[section][0]:
+                        found[section] = (share, total + gained, begin, a + end)
+        return {text: (self._likely(found), max(share for share, *_ in found.values())) for text, found in best.items()}
+
+    def _likely(self, found: dict[int, tuple[float, int, int, int]]) -> list[tuple[int, int, str]]:
+        """Begin, end and label of sections that are covered enough. Licenses borrow wording from each other:
+        of sections found at the same place, the one that explains most words counts."""
+        taken: list[tuple[int, int, str]] = []
+        enough = [(total, share, begin, end, self.labels[section]) for section, (share, total, begin, end) in found.items() if share >= MIN_COVERED]
+        for _, _, begin, end, label in sorted(enough, reverse=True):
+            if all(end <= b or begin >= e or label == other for b, e, other in taken):
+                taken.append((begin, end, label))
+        return taken
 
 
 def with_licenses(docs: DataFrame, *, text: str = "text", phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES) -> DataFrame:
     """Adds to each document ``n_words``, the number of phrase places (``n_base``), the first
     and last of them (``first_word``, ``last_word``, else NULL), the labels of phrases alone
-    (``base_labels``) and of phrases and notices (``labels``), and ``score``: 1 where a phrase
-    stands, else the largest share of a notice found. NULL and empty texts have no words."""
+    (``base_labels``) and of phrases, statements and notices (``labels``), and ``score``: 1 where a
+    phrase or a statement stands, else the largest share of a notice's section found. NULL and empty texts have no words."""
     types = {"n_words": LongType(), "n_base": LongType(), "first_word": LongType(), "last_word": LongType(), "base_labels": StringType(), "labels": StringType(), "score": DoubleType()}
     schema = StructType([*docs.schema.fields, *[StructField(name, kind) for name, kind in types.items()]])
     arrow = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
