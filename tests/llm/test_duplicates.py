@@ -85,6 +85,16 @@ def test_benchmark_items_are_found_reordered_and_in_parts(spark):
     assert nothing.where(F.size("benchmark_items") > 0).count() == 0
 
 
+def test_benchmark_items_are_found_in_scripts_without_spaces(spark):
+    items = [(1, "水在标准大气压下的沸点是多少度"), (2, "日本で一番高い山は何ですか"), (3, "เมืองหลวงของประเทศไทย"), (4, "𠀀𠀁𠀂𠀃𠀄𠀅")]
+    docs = [
+        (1, "请问水在标准大气压下的沸点是多少度？答案是一百度。", "k", 1), (2, "では、日本で一番高い山は何ですか。abc", "k", 1),
+        (3, "xเมืองหลวงของประเทศไทยคือ", "k", 1), (4, "水的沸点", "k", 1), (5, "a𠀀𠀁𠀂𠀃𠀄𠀅", "k", 1), (6, "𠀀", "k", 1),
+    ]
+    found = with_benchmark_items(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert [[i.item_id for i in r.benchmark_items] for r in found] == [[1], [2], [3], [], [4], []]
+
+
 def _shared_runs(doc, item, shortest):
     """All maximal runs of words that two word lists share, found by comparing every place."""
     for i in range(len(doc)):

@@ -67,7 +67,7 @@ class BenchmarkIndex:
         self.ids, self.shortest = ids, shortest
         seeds, items, places, sizes = [], [], [], []
         for row, data, offsets in text_blocks(pc.utf8_lower(pa.array(texts, type=pa.string()))):
-            words = Words(data, offsets, ALPHANUMERIC)
+            words = Words(data, offsets, ALPHANUMERIC, characters=True)
             at, hashes = words.windows(shortest)
             seeds.append(hashes)
             items.append(row + words.text[at])
@@ -99,7 +99,7 @@ class BenchmarkIndex:
     def search(self, data: np.ndarray, offsets: np.ndarray, min_covered: float) -> list[list[dict]]:
         """For each lower-cased text of a block, the items found in it with their covered share."""
         found: list[list[dict]] = [[] for _ in range(len(offsets) - 1)]
-        words = Words(data, offsets, ALPHANUMERIC)
+        words = Words(data, offsets, ALPHANUMERIC, characters=True)
         at, hashes = words.windows(self.shortest)
         low = np.searchsorted(self.seeds, hashes)
         hit = low < len(self.seeds)
@@ -152,7 +152,8 @@ def with_benchmark_items(
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Adds the items of ``benchmark`` (``item_id``, ``text``) that stand in each document, with
-    the share of their words found. Case and punctuation don't matter.
+    the share of their words found. Case and punctuation don't matter. In scripts without spaces,
+    such as Chinese, Japanese and Thai, every character counts as a word.
 
     Items of fewer than ``shortest`` words say too little to be found. Every part of the
     benchmark, dealt by a hash of its items, goes to all tasks; its size is bounded by

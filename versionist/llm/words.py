@@ -30,6 +30,23 @@ def byte_class(members: bytes) -> np.ndarray:
 NOT_SPACE = ~byte_class(b"\x20\x09\x0a\x0b\x0c\x0d")
 ALPHANUMERIC = byte_class(bytes([*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]))
 
+# Scripts written without spaces, by the first two UTF-8 bytes of their characters.
+_UNSPACED = np.zeros(1 << 16, dtype=bool)
+for _first, _last in (
+    (0xE0B8, 0xE0BF),  # Thai, Lao, Tibetan
+    (0xE180, 0xE181),  # Burmese
+    (0xE19E, 0xE19F),  # Khmer
+    (0xE1A5, 0xE1AD),  # Tai Le, New Tai Lue, Tai Tham, Balinese
+    (0xE380, 0xE384),  # Kana, Bopomofo and their punctuation
+    (0xE387, 0xE387),  # more Katakana
+    (0xE390, 0xE9BF),  # Chinese characters
+    (0xEAA6, 0xEAA7),  # Javanese
+    (0xEFA4, 0xEFAB),  # compatibility forms of Chinese characters
+    (0xEFBD, 0xEFBE),  # half-width Katakana
+    (0xF0A0, 0xF0B3),  # rare Chinese characters
+):
+    _UNSPACED[_first : _last + 1] = True
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
@@ -91,9 +108,10 @@ def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple
 class Words:
     """The words of a block of texts: byte ranges, the text each belongs to, and hashes.
 
-    ``first[i]`` is the index of text ``i``'s first word (one more entry than texts)."""
+    ``first[i]`` is the index of text ``i``'s first word (one more entry than texts). With
+    ``characters``, each character of a script without spaces is a word of its own."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = NOT_SPACE, lower: bool = False):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = NOT_SPACE, lower: bool = False, characters: bool = False):
         self.data = _LOWER[data] if lower else data
         inside = is_word[self.data]
         # A word starts where its first byte follows a gap or the start of a text.
@@ -105,6 +123,14 @@ class Words:
         edges = edges[(edges > 0) & (edges < len(data))]
         opens[edges] = inside[edges]
         closes[edges - 1] = inside[edges - 1]
+        if characters:
+            at = np.flatnonzero(self.data[:-1] >= 0xE0)
+            at = at[_UNSPACED[self.data[at].astype(np.int64) << 8 | self.data[at + 1]]]
+            after = at + np.where(self.data[at] >= 0xF0, 4, 3)
+            opens[at] = closes[after - 1] = True
+            before, after = at[at > 0] - 1, after[after < len(data)]
+            closes[before] |= inside[before]
+            opens[after] |= inside[after]
         self.starts = np.flatnonzero(opens)
         self.ends = np.flatnonzero(closes) + 1
         self.first = np.searchsorted(self.starts, offsets)
