@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from samples import SCHEMA, documents, key, words
 
 from versionist.llm.licenses import NOTICES, PHRASES, LicenseScanner, with_licenses
-from versionist.llm.quality_model import AttentionModel, document_quality
+from versionist.llm.quality_model import AttentionModel, document_quality, fit_quality_model
 from versionist.llm.quality_rules import document_verdicts, estimate_rules, judge_quality
 from versionist.llm.shards import balanced_shards
 
@@ -53,6 +53,16 @@ def test_both_quality_measures_agree_with_held_out_labels(spark, data_root, scal
     assert np.mean([r.kept == (r.quality == 1) for r in kept]) > 0.95
 
 
+def test_fitting_reads_every_passage_of_whole_documents(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr(AttentionModel, "fit", lambda self, features, first, labels: read.append((len(features), np.diff(first).tolist())))
+    docs = spark.createDataFrame([(1, "word " * 6400), (2, "a b"), (3, "word " * 640)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], "doc_id long, quality int")
+    fit_quality_model(docs, labels)
+    fit_quality_model(docs, labels, passages=50)
+    assert read == [(111, [100, 1, 10]), (11, [1, 10])]
+
+
 def test_attention_gradients_match_differences():
     rng = np.random.default_rng(0)
     model = AttentionModel()

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -19,10 +19,9 @@ from versionist.llm.words import Words, byte_class, text_blocks
 from versionist.sources.tables import table_path
 
 PASSAGE_WORDS = 64
-# Documents that the model is fitted on at most, and passages of each that it then reads.
-# Scoring reads every passage of every document.
+# Documents that the model is fitted on at most, and passages that they may have in all.
 FIT_DOCUMENTS = 6000
-FIT_PASSAGES = 32
+FIT_PASSAGES = 192_000
 HIDDEN = 24
 
 # Kinds of bytes; a passage is described by how often one kind follows another.
@@ -145,12 +144,13 @@ class AttentionModel:
         return self
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", text: str = "text", label: str = "quality", documents: int = FIT_DOCUMENTS) -> AttentionModel:
+def fit_quality_model(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", text: str = "text", label: str = "quality", documents: int = FIT_DOCUMENTS, passages: int = FIT_PASSAGES) -> AttentionModel:
     """Fits the model on the documents of at most ``documents`` rows of ``labels``, picked by a
     hash of their ids, so that the same tables give the same model.
 
-    Tasks turn texts into features; only those reach the driver, for up to ``FIT_PASSAGES``
-    evenly spread passages of each document. Rows without an id or a label are left out, and a
+    Tasks turn texts into features; only those reach the driver, for every passage of a
+    document. Documents are taken whole, in the order of the hash, as long as they have at most
+    ``passages`` in all; one that has more by itself is left out. Rows without an id or a label are left out, and a
     repeated id counts once. Without any label, every document scores one half.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label).cast("double").alias("label")).dropna().dropDuplicates(["id"])
@@ -162,14 +162,17 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, *, id_column: str = "d
         for batch in batches:
             for row, data, offsets in text_blocks(batch.column(1)):
                 features, first = passage_features(data, offsets)
-                picked = [np.unique(np.linspace(a, b - 1, min(b - a, FIT_PASSAGES)).astype(np.int64)) for a, b in zip(first[:-1], first[1:])]
-                packed = pa.array([features[p].astype("<f4").tobytes() for p in picked], type=pa.binary())
-                part = batch.slice(row, len(picked))
+                of_text = [features[a:b] if b - a <= passages else features[:0] for a, b in zip(first[:-1], first[1:])]
+                packed = pa.array([f.astype("<f4").tobytes() for f in of_text], type=pa.binary())
+                part = batch.slice(row, len(of_text))
                 yield pa.record_batch([part.column(0), packed, part.column(2)], names=["id", "features", "label"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     described = rows.mapInArrow(describe, f"id {kind}, features binary, label double")
-    found = described.groupBy("id").agg(F.min(F.struct("features", "label")).alias("row")).orderBy("id").select("row.*").collect()
+    whole = described.where(F.length("features") > 0).groupBy("id").agg(F.min(F.struct("features", "label")).alias("row")).select("id", "row.*")
+    # The sample is small enough for one task to add up its documents' sizes.
+    so_far = F.sum(F.length("features")).over(Window.orderBy(F.xxhash64("id"), "id").rowsBetween(Window.unboundedPreceding, 0))
+    found = whole.withColumn("so_far", so_far).where(F.col("so_far") <= 4 * N_FEATURES * passages).orderBy("id").select("features", "label").collect()
     model = AttentionModel()
     if not found:
         return model
