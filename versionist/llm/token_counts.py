@@ -3,8 +3,9 @@
 Counting needs no token ids. A byte-pair tokenizer is compiled, as texts call for it, into a
 deterministic transducer over bytes: a state holds every vocabulary entry that may still be
 under way, and a transition says by how many tokens the text so far has grown. Long texts are
-cut into chunks; what a chunk does to any text before it is a small map, and such maps
-compose in any grouping.
+cut into chunks; what a chunk adds to any text before it is a map, and such maps compose in any
+grouping. They meet at word borders: a stretch without ASCII white space is joined again and
+counted in one pass.
 """
 
 from __future__ import annotations
