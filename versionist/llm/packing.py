@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from versionist.llm.tokens import TextEncoder, text_bytes, tokenizer_json
+from versionist.llm.tokens import TextEncoder, rows_within, text_bytes, tokenizer_json
 from versionist.sources.tables import table_path
 
 # Tokens that one task packs together: the working memory of a task stays near 50 MB.
@@ -113,7 +113,7 @@ def pack_documents(
             row = 0
             while row < len(texts):
                 # Bytes bound the tokens, so a slice never holds much more than a pool.
-                end = row + max(1, _rows_within(texts, row, 2 * pool_tokens))
+                end = row + rows_within(texts, row, 2 * pool_tokens)
                 found, sizes = encoder.encode(text_bytes(texts.slice(row, end - row)))
                 ends = np.cumsum(sizes)
                 ids.append(np.insert(found, ends, end_id))
@@ -129,14 +129,6 @@ def pack_documents(
     return rows.mapInArrow(pack, schema)
 
 
-def _rows_within(texts: pa.Array, row: int, limit: int) -> int:
-    """How many texts from ``row`` on have at most ``limit`` bytes together."""
-    import pyarrow.compute as pc
-
-    sizes = pc.fill_null(pc.binary_length(texts.slice(row)), 0).to_numpy(zero_copy_only=False)
-    return int(np.searchsorted(np.cumsum(sizes, dtype=np.int64), limit, side="right"))
-
-
 def packed_pieces(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where every piece of every document lies in sequences of 4096 tokens, with a checksum
     of its ids."""

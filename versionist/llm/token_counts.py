@@ -25,8 +25,10 @@ from versionist.llm.tokens import byte_symbols, load_tokenizer, text_bytes, toke
 from versionist.sources.tables import table_path
 
 CHUNK_BYTES = 1 << 16
-# What a worker remembers of words and of transitions before it starts afresh.
-REMEMBERED_WORDS = 500_000
+# What a worker remembers of words (in bytes, with what an entry takes beside its word) and of
+# transitions before it starts afresh.
+REMEMBERED_BYTES = 100 << 20
+ENTRY_BYTES = 150
 REMEMBERED_STEPS = 1_000_000
 
 _ROOT = 0
@@ -168,13 +170,16 @@ class TokenCounter:
         specials = [t["content"] for t in parsed["added_tokens"]]
         self.special = regex.compile("|".join(map(regex.escape, specials)) or r"(?!)")
         self.words: dict[bytes, int] = {}
+        self.held = 0
 
     def word(self, word: bytes) -> int:
         """Tokens of a stretch of text without ASCII white space."""
         found = self.words.get(word)
         if found is None:
-            if len(self.words) >= REMEMBERED_WORDS:
+            if self.held > REMEMBERED_BYTES:
                 self.words.clear()
+                self.held = 0
+            self.held += len(word) + ENTRY_BYTES
             text = word.decode("utf-8", "replace")
             if not text.isascii() and any(unicodedata.category(c) == "Cn" for c in text):
                 # Characters that Python's Unicode tables don't know are left to the library.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from functools import lru_cache
 
@@ -12,8 +13,16 @@ import numpy as np
 # Splitting pattern under which a run of letters, and one of punctuation, is encoded by itself.
 LETTER_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Distinct words whose ids a worker remembers (about 200 bytes each) before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+# Memory that a worker spends on words and their ids before it starts afresh, and what an entry
+# takes beside its word and ids.
+REMEMBERED_BYTES = 200 << 20
+ENTRY_BYTES = 150
+
+# White space beyond ASCII. Where it occurs, texts are split as characters, else as bytes.
+_WIDE_SPACES = "\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_WIDE_SPACE = re.compile(f"[{_WIDE_SPACES}]")
+_SPACED = re.compile(rb"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
+_WIDE_SPACED = re.compile(f"[\t-\r {_WIDE_SPACES}]*[^\t-\r {_WIDE_SPACES}]+|[\t-\r {_WIDE_SPACES}]+")
 
 
 def tokenizer_json(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -50,8 +59,9 @@ class TextEncoder:
 
     Where a tokenizer drops white space, words between ASCII white space never influence
     each other, so each distinct word is encoded once and its ids are reused; where it
-    also lower-cases, words that differ in ASCII case share an entry. Other tokenizers
-    encode every text as a whole.
+    also lower-cases, words that differ in ASCII case share an entry. Byte-level tokenizers
+    keep white space, but end a token before it; there each word is encoded with the white
+    space before it. Other tokenizers encode every text as a whole.
     """
 
     def __init__(self, definition: str):
@@ -62,6 +72,15 @@ class TextEncoder:
         parsed = json.loads(definition)
         steps = (parsed["pre_tokenizer"] or {}).get("pretokenizers", [{}])
         self.runs = self.by_word and self.folds_case and steps[0].get("pattern") == {"Regex": LETTER_RUNS} and steps[-1]["type"] == "ByteLevel"
+        splitter = parsed["pre_tokenizer"] or {}
+        self.by_spaced_word = (
+            not self.by_word
+            and parsed["normalizer"] is None
+            and splitter.get("type") == "ByteLevel"
+            and splitter["use_regex"]
+            and not splitter["add_prefix_space"]
+            and not any(t["lstrip"] or t["rstrip"] or t["content"].split() != [t["content"]] for t in parsed["added_tokens"])
+        )
         self.symbols = dict(enumerate(byte_symbols()))
         self.specials = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
@@ -94,6 +113,7 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self.codes: dict[bytes, int] = {}
+        self.held = 0
         self.endings = {"": []}
         self.flat = np.zeros(1 << 16, dtype=np.uint32)
         self.ends = np.zeros(1, dtype=np.int64)
@@ -102,7 +122,7 @@ class TextEncoder:
         new = [w for w in words if w not in self.codes]
         if not new:
             return
-        if len(self.codes) + len(new) > REMEMBERED_WORDS and self.codes:
+        if self.held > REMEMBERED_BYTES:
             self._forget()
             new = list(words)
         ids = self._word_ids(new)
@@ -114,16 +134,27 @@ class TextEncoder:
         self.flat[start:stop] = np.fromiter((i for x in ids for i in x), dtype=np.uint32, count=stop - start)
         self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
         self.ends = np.concatenate([self.ends, start + np.cumsum(lengths)])
+        self.held += sum(map(len, new)) + ENTRY_BYTES * len(new) + self.flat.itemsize * (stop - start)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the number of ids of each text."""
-        if not self.by_word:
+        if not self.by_word and not self.by_spaced_word:
             ids = self._ids([t.decode("utf-8", "replace") for t in texts])
             lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
             return np.fromiter((i for x in ids for i in x), dtype=np.uint32, count=int(lengths.sum())), lengths
+        if self.by_spaced_word:
+            return self._join([self._spaced_words(t) for t in texts])
         # Special strings count only in their exact case, so such texts keep their case.
         fold = self.folds_case
-        split = [(t.lower() if fold and not any(s in t for s in self.specials) and not self._hides_special(t) else t).split() for t in texts]
+        return self._join([(t.lower() if fold and not any(s in t for s in self.specials) and not self._hides_special(t) else t).split() for t in texts])
+
+    def _spaced_words(self, text: bytes) -> list[bytes]:
+        if not text.isascii() and _WIDE_SPACE.search(chars := text.decode("utf-8", "replace")):
+            return [w.encode() for w in _WIDE_SPACED.findall(chars)]
+        return _SPACED.findall(text)
+
+    def _join(self, split: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts given as lists of words, as for ``encode``."""
         self._learn({w for words in split for w in words})
         counts = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
         codes = np.fromiter((self.codes[w] for words in split for w in words), dtype=np.int64, count=int(counts.sum()))
@@ -145,3 +176,12 @@ def text_bytes(column) -> list[bytes]:
     import pyarrow as pa
 
     return [t or b"" for t in column.cast(pa.binary() if column.type == pa.string() else pa.large_binary()).to_pylist()]
+
+
+def rows_within(texts, row: int, limit: int) -> int:
+    """How many texts of an Arrow column from ``row`` on have at most ``limit`` bytes together,
+    but one at least."""
+    import pyarrow.compute as pc
+
+    sizes = pc.fill_null(pc.binary_length(texts.slice(row)), 0).to_numpy(zero_copy_only=False)
+    return max(1, int(np.searchsorted(np.cumsum(sizes, dtype=np.int64), limit, side="right")))
