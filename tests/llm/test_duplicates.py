@@ -85,6 +85,24 @@ def test_benchmark_items_are_found_reordered_and_in_parts(spark):
     assert nothing.where(F.size("benchmark_items") > 0).count() == 0
 
 
+def test_short_items_are_found_as_whole_lines_only(spark):
+    items = [(1, "Yes."), (2, "forty two"), (3, "yes"), (4, "!!"), (5, "a b c d e f")]
+    texts = ["yes", "Oh yes", "Answer:\n YES! \nforty-two\n", "forty\ntwo", "", None, "yes\na b c d e f", "\n"]
+    docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, benchmark_items string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    held = lambda **options: [sorted(i.item_id for i in r.benchmark_items) for r in with_benchmark_items(docs, benchmark, **options).collect()]
+    assert held() == [[1, 3], [], [1, 2, 3], [2], [], [], [1, 3, 5], []]
+    assert held(part_bytes=4) == held()
+    assert held(short_items=False) == [[]] * 6 + [[5], []]
+
+
+def test_text_ids(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [("b", f"{passage} end"), ("a", f"start {passage}"), ("c", "short"), (None, passage)]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r.doc_id: len(words(r.text)) for r in found} == {"a": 61, "b": 1, "c": 1, None: 60}
+
+
 def test_benchmark_items_are_found_in_scripts_without_spaces(spark):
     items = [(1, "水在标准大气压下的沸点是多少度"), (2, "日本で一番高い山は何ですか"), (3, "เมืองหลวงของประเทศไทย"), (4, "𠀀𠀁𠀂𠀃𠀄𠀅")]
     docs = [

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from samples import SCHEMA, documents, key, words
 
 from versionist.llm.licenses import NOTICES, PHRASES, LicenseScanner, with_licenses
-from versionist.llm.quality_model import AttentionModel, document_quality, fit_quality_model
+from versionist.llm.quality_model import AttentionModel, document_quality, fit_quality_model, with_quality_score
 from versionist.llm.quality_rules import document_verdicts, estimate_rules, judge_quality
 from versionist.llm.shards import balanced_shards
 
@@ -79,6 +79,87 @@ def test_attention_gradients_match_differences():
         model.weights[name][at] += 1e-5
 
 
+def test_plain_texts_of_any_script_pass(spark):
+    texts = {
+        "English": "The old bridge was closed in spring, and the ferry now carries people over the river.",
+        "Polish": "Stary most został zamknięty wiosną, więc ludzie przeprawiają się promem przez szeroką rzekę.",
+        "Russian": "Старый мост закрыли весной, и теперь люди переправляются через широкую реку на пароме.",
+        "Greek": "Η παλιά γέφυρα έκλεισε την άνοιξη και τώρα ο κόσμος περνά το ποτάμι με πλοίο.",
+        "Arabic": "أُغلق الجسر القديم في الربيع، والآن يعبر الناس النهر الواسع بالعبّارة كل صباح.",
+        "Hebrew": "הגשר הישן נסגר באביב, ועכשיו אנשים חוצים את הנהר הרחב במעבורת בכל בוקר.",
+        "Hindi": "पुराना पुल वसंत में बंद कर दिया गया और अब लोग नाव से नदी पार करते हैं।",
+        "Bengali": "পুরানো সেতুটি বসন্তকালে বন্ধ করা হয়েছে এবং এখন মানুষ নৌকায় নদী পার হয়।",
+        "Tamil": "பழைய பாலம் வசந்த காலத்தில் மூடப்பட்டது, இப்போது மக்கள் படகில் ஆற்றைக் கடந்து தினமும் செல்கிறார்கள்.",
+        "Korean": "오래된 다리는 봄에 폐쇄되었고 이제 사람들은 매일 아침 배를 타고 넓은 강을 건넌다.",
+        "Armenian": "Հին կամուրջը փակվեց գարնանը, և այժմ մարդիկ ամեն առավոտ լաստանավով անցնում են լայն գետը։",
+    }
+    # Made-up noise, so that the rules have something to tell apart.
+    noise = [" ".join(f"#{i * j}$%{i} <|>" for j in range(30)) for i in range(1, 9)]
+    rows = [(name, text) for name, text in texts.items()] + [(f"long {name}", f"{text}\n{text[::2]} {text[1::2]} {text[::3]} {text[::5]}") for name, text in texts.items() if name != "English"]
+    corpus = 40 * (rows + [("noise", n) for n in noise])
+    found = judge_quality(spark.createDataFrame(corpus, "doc_id string, text string")).collect()
+    assert {r.doc_id for r in found if not r.passes} == {"noise"}
+    assert any(r.n_words > 40 for r in found if r.doc_id.startswith("long"))
+
+
+def _best_share(text, sections, shortest, gap):
+    """The largest share of a section that any chain of matching runs covers, by trying all chains."""
+    def places(run):
+        return [(s, i + len(run)) for s, section in enumerate(sections) for i in range(len(section) - len(run) + 1) if section[i : i + len(run)] == run]
+
+    spans = [(b, e) for b in range(len(text)) for e in range(b + shortest, len(text) + 1) if places(text[b:e])]
+    runs = [(b, e) for b, e in spans if not any((c, d) != (b, e) and c <= b and e <= d for c, d in spans)]
+    best = 0.0
+
+    def follow(section, total, section_end, text_end, rest):
+        nonlocal best
+        best = max(best, total / len(sections[section]))
+        for i, (b, e) in enumerate(rest):
+            gains = [(min(e - b, end - section_end, e - text_end), end) for s, end in places(text[b:e]) if s == section]
+            for gained, end in gains:
+                if gained > 0 and b - text_end <= gap:
+                    follow(section, total + gained, end, e, rest[i + 1 :])
+
+    for i, (b, e) in enumerate(runs):
+        for section, end in places(text[b:e]):
+            follow(section, e - b, end, e, runs[i + 1 :])
+    return best
+
+
+def test_license_chains_match_all_chains_tried():
+    rng = np.random.default_rng(7)
+    shares = []
+    for _ in range(60):
+        sections = [rng.choice(list("abcdefg"), 22).tolist() for _ in range(2)]
+        sections[0][10:16] = sections[0][:6]
+        text = sections[0][:8] + rng.choice(list("abxy"), rng.integers(0, 24)).tolist() + sections[0][4:14] + sections[1][8:15] + sections[0][:5]
+        data = np.frombuffer(" ".join(text).encode(), dtype=np.uint8)
+        scanner = LicenseScanner({}, {"one": " ".join(sections[0]), "two": " ".join(sections[1])})
+        share = next(scanner.scan(data, np.array([0, len(data)])))[6]
+        assert share == pytest.approx(_best_share(text, sections, 4, 20))
+        shares.append(share)
+    assert len(set(shares)) > 5
+
+
+def test_a_phrase_counts_once_however_often_a_section_has_it():
+    section = "a b c d x1 a b c d y1 a b c d z1 e f g h i j k l m"
+    share = lambda text: next(LicenseScanner({}, {"one": section}).scan(np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)])))[6]
+    assert share(b"a b c d") == 4 / 24
+    assert share(b"a b c d q a b c d") == 8 / 24
+    text = b"see the conditions for copying distribution and modification"
+    assert next(LicenseScanner().scan(np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)])))[5] == ""
+
+
+def test_columns_named_like_results_are_replaced(spark):
+    text = "the river is wide and the ferry is slow in the morning"
+    docs = spark.createDataFrame([(1, text, "x", "x", "x", "x")], "doc_id long, text string, n_words string, labels string, score string, probability string")
+    licensed = with_licenses(docs)
+    assert licensed.columns == ["doc_id", "text", "probability", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
+    assert licensed.first().n_words == 12
+    assert judge_quality(docs, keep=docs.columns).select("doc_id", "n_words", "labels", "probability").first()[:3] == (1, 12, "x")
+    assert with_quality_score(docs, AttentionModel()).first().score == 0.5
+
+
 def test_license_phrases_and_changed_notices(spark):
     changed = NOTICES["mit"].replace("person", "individual").replace("associated ", "").replace("including without limitation ", "")
     texts = ["Under the MIT license. under THE mit-license", changed, NOTICES["bsd"], "the license of the software is to the " * 30, "CC BY-NC; apache license, version 2", NOTICES["gpl"][:20]]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from versionist.llm.words import ALPHANUMERIC, Words, text_blocks
+from versionist.llm.words import ALPHANUMERIC, Words, rolling, text_blocks
 from versionist.sources.tables import table_path
 
 # Shortest shared run of words, and the share of an item's words that runs must cover.
@@ -65,7 +65,7 @@ class BenchmarkIndex:
 
     def __init__(self, ids: list[int], texts: list[str | None], shortest: int):
         self.ids, self.shortest = ids, shortest
-        seeds, items, places, sizes = [], [], [], []
+        seeds, items, places, sizes, wholes, whole_items = [], [], [], [], [], []
         for row, data, offsets in text_blocks(pc.utf8_lower(pa.array(texts, type=pa.string()))):
             words = Words(data, offsets, ALPHANUMERIC, characters=True)
             at, hashes = words.windows(shortest)
@@ -73,12 +73,42 @@ class BenchmarkIndex:
             items.append(row + words.text[at])
             places.append(at - words.first[words.text[at]])
             sizes.append(words.counts)
+            of, hashes = self._short(words)
+            wholes.append(hashes)
+            whole_items.append(row + of)
         seeds = np.concatenate(seeds) if seeds else np.zeros(0, dtype=np.uint64)
         order = np.argsort(seeds, kind="stable")
         self.seeds = seeds[order]
         self.items = np.concatenate(items)[order] if items else order
         self.places = np.concatenate(places)[order] if places else order
         self.sizes = np.concatenate(sizes) if sizes else order
+        wholes = np.concatenate(wholes) if wholes else seeds
+        order = np.argsort(wholes, kind="stable")
+        self.wholes = wholes[order]
+        self.whole_items = np.concatenate(whole_items)[order] if whole_items else order
+
+    def _short(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The texts with too few words for a seed, and the hash of all words of each."""
+        of = np.flatnonzero((words.counts > 0) & (words.counts < self.shortest))
+        return of, rolling(words.hashes(), words.first[of], words.first[of + 1])
+
+    def search_lines(self, data: np.ndarray, offsets: np.ndarray) -> list[list[dict]]:
+        """For each lower-cased text of a block, the items too short for a seed that make up one of
+        its lines or the whole of it."""
+        found: list[list[dict]] = [[] for _ in range(len(offsets) - 1)]
+        if not len(self.wholes):
+            return found
+        lines = np.unique(np.concatenate([offsets, np.flatnonzero(data == ord("\n")) + 1]))
+        seen = set()
+        for edges in (offsets, lines):
+            of, hashes = self._short(Words(data, edges, ALPHANUMERIC, characters=True))
+            low, high = np.searchsorted(self.wholes, hashes), np.searchsorted(self.wholes, hashes, side="right")
+            texts = np.searchsorted(offsets, edges[of], side="right") - 1
+            items = self.whole_items[_ranges(low, high - low)]
+            seen.update(zip(np.repeat(texts, high - low).tolist(), items.tolist()))
+        for text, item in sorted(seen):
+            found[text].append({"item_id": self.ids[item], "covered": 1.0})
+        return found
 
     def _promising(self, seeds: np.ndarray, each: np.ndarray, min_covered: float) -> tuple[np.ndarray, np.ndarray]:
         """The index entries of seeds that texts hold, without those of items of which the text
@@ -150,17 +180,20 @@ def with_benchmark_items(
     shortest: int = MIN_RUN,
     min_covered: float = MIN_COVERED,
     part_bytes: int = PART_BYTES,
+    short_items: bool = True,
 ) -> DataFrame:
     """Adds the items of ``benchmark`` (``item_id``, ``text``) that stand in each document, with
     the share of their words found. Case and punctuation don't matter. In scripts without spaces,
     such as Chinese, Japanese and Thai, every character counts as a word.
 
-    Items of fewer than ``shortest`` words say too little to be found. Every part of the
+    Items of fewer than ``shortest`` words, such as "yes", say too little to be found anywhere:
+    they count where they make up a whole line or text, or with ``short_items=False`` nowhere.
+    A column already named ``output`` is replaced. Every part of the
     benchmark, dealt by a hash of its items, goes to all tasks; its size is bounded by
     ``part_bytes``, and a larger benchmark makes more parts, which documents pass one after
     another in the same stage. NULL and empty texts hold nothing.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.drop(output)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text IS NOT NULL").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + 2 * total // part_bytes if total > part_bytes else 1
@@ -174,7 +207,10 @@ def with_benchmark_items(
             for batch in batches:
                 kept = batch.columns if first else batch.columns[:-1]
                 column = pc.utf8_lower(batch.column(batch.schema.get_field_index(text)))
-                hits = [h for _, data, offsets in text_blocks(column) for h in index.search(data, offsets, min_covered)]
+                hits = []
+                for _, data, offsets in text_blocks(column):
+                    lines = index.search_lines(data, offsets) if short_items else [[]] * (len(offsets) - 1)
+                    hits += [a + b for a, b in zip(index.search(data, offsets, min_covered), lines)]
                 if not first:
                     hits = [a + b for a, b in zip(batch.column(batch.num_columns - 1).to_pylist(), hits)]
                 yield pa.record_batch([*kept, pa.array(hits, type=arrow_type)], names=schema.names)

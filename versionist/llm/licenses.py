@@ -13,6 +13,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Mapping
 from importlib.resources import files
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +97,18 @@ def _places(phrase: np.ndarray, hashes: np.ndarray, words: Words, among: np.ndar
     return found[words.text[found] == words.text[found + len(phrase) - 1]]
 
 
+def _chained(earlier: list[tuple[int, int, int, int]], section_end: int, size: int, text_end: int) -> tuple[int, int, int, int]:
+    """The chain of most words that ends with a run of ``size`` words, alone or after one of the
+    ``earlier`` chains. Both in the section and in the text a chain goes forward, and no word
+    of either counts twice."""
+    best = (size, section_end, text_end - size, text_end)
+    for total, section_before, begin, text_before in earlier:
+        gained = min(size, section_end - section_before, text_end - text_before)
+        if gained > 0 and total + gained > best[0]:
+            best = (total + gained, section_end, begin, text_end)
+    return best
+
+
 class SuffixAutomaton:
     """All runs of the words of several sequences; states know where their runs end."""
 
@@ -232,22 +246,20 @@ class LicenseScanner:
         at = at[self.seeds[near] == windows] if len(self.seeds) else at[:0]
         # By text and section: share, words covered, begin and end in the text.
         best: dict[int, dict[int, tuple[float, int, int, int]]] = {}
-        # By text and section: words covered, end in the section, begin and end in the text.
-        chains: dict[tuple[int, int], tuple[int, int, int, int]] = {}
+        # By text and section, chains that may go on: words covered, end in the section, begin and end in the text.
+        chains: dict[tuple[int, int], list[tuple[int, int, int, int]]] = {}
         for stretch in np.split(at, np.flatnonzero(np.diff(at) != 1) + 1) if len(at) else []:
             a, text = int(stretch[0]), int(words.text[stretch[0]])
             number = np.searchsorted(self.known, hashes[a : int(stretch[-1]) + MIN_RUN]).tolist()
             for end, size, state in self.automaton.runs(number, MIN_RUN):
-                for section, section_end in self.automaton.ends[state]:
-                    total, chain_end, begin, text_end = chains.get((text, section), (0, 0, 0, -MAX_GAP))
-                    gained = min(size, section_end - chain_end)
-                    if gained <= 0 or a + end - size - text_end > MAX_GAP:
-                        total, gained, begin = 0, size, a + end - size
-                    chains[text, section] = (total + gained, section_end, begin, a + end)
-                    share = (total + gained) / self.sizes[section]
+                for section, places in groupby(self.automaton.ends[state], key=itemgetter(0)):
+                    earlier = [chain for chain in chains.get((text, section), ()) if a + end - size - chain[3] <= MAX_GAP]
+                    longer = [_chained(earlier, section_end, size, a + end) for _, section_end in places]
+                    chains[text, section] = earlier + longer
+                    total, _, begin, _ = max(longer, key=itemgetter(0))
                     found = best.setdefault(text, {})
-                    if section not in found or share > found[section][0]:
-                        found[section] = (share, total + gained, begin, a + end)
+                    if section not in found or total > found[section][1]:
+                        found[section] = (total / self.sizes[section], total, begin, a + end)
         return {text: (self._likely(found), max(share for share, *_ in found.values())) for text, found in best.items()}
 
     def _likely(self, found: dict[int, tuple[float, int, int, int]]) -> list[tuple[int, int, str]]:
@@ -265,8 +277,10 @@ def with_licenses(docs: DataFrame, *, text: str = "text", phrases: Mapping[str,
     """Adds to each document ``n_words``, the number of phrase places (``n_base``), the first
     and last of them (``first_word``, ``last_word``, else NULL), the labels of phrases alone
     (``base_labels``) and of phrases, statements and notices (``labels``), and ``score``: 1 where a
-    phrase or a statement stands, else the largest share of a notice's section found. NULL and empty texts have no words."""
+    phrase or a statement stands, else the largest share of a notice's section found. NULL and empty texts have no words. Columns
+    that already have one of these names are replaced."""
     types = {"n_words": LongType(), "n_base": LongType(), "first_word": LongType(), "last_word": LongType(), "base_labels": StringType(), "labels": StringType(), "score": DoubleType()}
+    docs = docs.drop(*types)
     schema = StructType([*docs.schema.fields, *[StructField(name, kind) for name, kind in types.items()]])
     arrow = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
     phrases, notices = dict(phrases), dict(notices)

@@ -182,7 +182,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, *, id_column: str = "d
 
 
 def with_quality_score(docs: DataFrame, model: AttentionModel, *, text: str = "text", output: str = "score") -> DataFrame:
-    """Adds the model's score of every whole text; NULL counts as empty text."""
+    """Adds the model's score of every whole text; NULL counts as empty text. A column already
+    named ``output`` is replaced."""
+    docs = docs.drop(output)
     shipped = docs.sparkSession.sparkContext.broadcast(model)
     schema = StructType([*docs.schema.fields, StructField(output, DoubleType())])
 

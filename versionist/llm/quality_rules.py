@@ -18,9 +18,12 @@ from versionist.session import run_folder
 from versionist.sources.tables import table_path
 
 SPACES = r"[\x20\x09-\x0D]+"
+# A word of letters, with their vowel marks, or digits, and the signs that may surround it.
+PLAIN_WORD = r"^[¿¡«“„\"'(]?[\p{L}\p{M}\p{N}'’-]+[.,;:!?)\"'»”“…،؛؟।॥։።၊။]{0,2}$"
 REPEAT_WORDS = 5
 
 # Common short words of English, German, French and Spanish.
+# They are missed in texts of Latin letters only.
 COMMON_WORDS = ["the", "of", "and", "to", "in", "is", "der", "die", "das", "und", "von", "le", "la", "les", "de", "et", "que", "el", "los", "en", "y"]
 
 # Each rule: its name, when it votes for a document, when against. Else it abstains. Signs of
@@ -34,9 +37,11 @@ RULES = [
     ("capitals", "FALSE", "capital_share > 0.4"),
     ("word length", "FALSE", "mean_word NOT BETWEEN 2.5 AND 12"),
     ("plain words", "plain_share > 0.8", "plain_share < 0.6"),
-    ("common words", "common_share > 0.04", "n_words > 40 AND common_share = 0"),
+    ("common words", "common_share > 0.04", "n_words > 40 AND common_share = 0 AND latin_share > 0.5"),
 ]
 
+RESULTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "votes", "probability", "base_failed", "passes"]
+
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once per row, even where a lambda inside reads
@@ -85,8 +90,9 @@ def text_statistics(text: Column) -> Column:
             _with(lines, lambda rows: F.struct(F.size(rows).cast("long").alias("n_lines"), (F.size(rows) - F.size(F.array_distinct(rows))).cast("long").alias("n_dup_lines"))).alias("lines"),
             _repeated_run_words(words).cast("long").alias("n_repeat_words"),
             F.size(F.array_distinct(words)).alias("n_distinct"),
+            (F.octet_length(text) - _without(text, "[A-Za-z]+")).alias("n_latin"),
             (F.octet_length(text) - _without(text, "[A-Z]+")).alias("n_capitals"),
-            F.size(F.filter(words, lambda word: word.rlike(r"^[\p{L}\p{N}'’-]+[.,;:!?]?$"))).alias("n_plain"),
+            F.size(F.filter(words, lambda word: word.rlike(PLAIN_WORD))).alias("n_plain"),
             F.size(F.filter(words, lambda word: word.isin(COMMON_WORDS))).alias("n_common"),
         )
 
@@ -103,6 +109,7 @@ def rule_votes(docs: DataFrame, keep: Sequence[str], text: str) -> DataFrame:
         "n_dup_lines / nullif(n_lines, 0) AS dup_line_share",
         "word_chars / nullif(n_words, 0) AS mean_word",
         "n_capitals / nullif(word_chars, 0) AS capital_share",
+        "n_latin / nullif(word_chars, 0) AS latin_share",
         "n_distinct / nullif(n_words, 0) AS distinct_share",
         "n_plain / nullif(n_words, 0) AS plain_share",
         "n_common / nullif(n_words, 0) AS common_share",
@@ -144,8 +151,9 @@ def judge_quality(docs: DataFrame, *, keep: Sequence[str] = ("doc_id",), text: s
     them; others pass from a probability of ``threshold`` on. NULL and empty texts have no
     words and fail. The rated rows are written once to the shared folder. What reaches the
     driver is one count per vote pattern, of which there are at most three to the power of
-    the number of rules.
+    the number of rules. A ``keep`` column named like one of the results is replaced by it.
     """
+    keep = [c for c in keep if c not in RESULTS]
     folder = run_folder(docs.sparkSession, "quality_rules")
     rule_votes(docs, keep, text).write.parquet(folder)
     rated = docs.sparkSession.read.parquet(folder)

@@ -145,6 +145,7 @@ def remove_repeated_passages(
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
+    id_type = rows.schema["id"].dataType.simpleString()
     anchor = min(ANCHOR_WORDS, window)
     folder = run_folder(spark, "repeats")
 
@@ -156,10 +157,10 @@ def remove_repeated_passages(
     equal = texts.groupBy("version", "size").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     copies = texts.join(stored(equal, "equal_texts"), ["version", "size"]).where("id > low").select("id", "version", F.lit(WHOLE_TEXT).alias("at"))
 
-    anchors = stored(rows.where("id IS NOT NULL").mapInArrow(_anchor_rows(window, anchor), "id long, version long, anchor long"), "anchors")
+    anchors = stored(rows.where("id IS NOT NULL").mapInArrow(_anchor_rows(window, anchor), f"id {id_type}, version long, anchor long"), "anchors")
     several = anchors.groupBy("anchor").agg(F.min("version").alias("a"), F.max("version").alias("b")).where("a != b").select("anchor")
     shared = anchors.join(stored(several, "shared_anchors"), "anchor").groupBy("id", "version").agg(F.collect_set("anchor").alias("anchors"))
-    candidates = rows.join(shared, ["id", "version"], "left").mapInArrow(_window_rows(window, anchor), "id long, version long, at int, window long")
+    candidates = rows.join(shared, ["id", "version"], "left").mapInArrow(_window_rows(window, anchor), f"id {id_type}, version long, at int, window long")
     windows = stored(candidates, "windows")
     repeated = windows.groupBy("window").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("window", "low")
     later = windows.join(stored(repeated, "repeated_windows"), "window").where("id > low").select("id", "version", "at")

@@ -224,7 +224,9 @@ class TokenCounter:
 
 def with_token_count(docs: DataFrame, definition: str, *, text: str = "text", output: str = "n_tokens") -> DataFrame:
     """Adds the number of tokens of each text, without special tokens around it. Special
-    strings inside a text count as the library counts them; NULL and empty texts have none."""
+    strings inside a text count as the library counts them; NULL and empty texts have none. A
+    column already named ``output`` is replaced."""
+    docs = docs.drop(output)
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
     schema = StructType([*docs.schema.fields, StructField(output, LongType())])
 

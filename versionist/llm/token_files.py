@@ -34,7 +34,7 @@ SLICE_ROWS = 256
 
 CHUNK_SCHEMA = (
     "segment int, chunk int, tokens_before long, n_tokens long, block_ids int,"
-    " doc_ids array<long>, lengths array<long>, planes array<binary>"
+    " doc_ids array<{id_type}>, lengths array<long>, planes array<binary>"
 )
 
 
@@ -69,7 +69,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     shipped = spark.sparkContext.broadcast(definition)
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     order = ["id", "tie", "row"]
     placed = (
         rows.withColumns({"tie": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
@@ -88,7 +88,7 @@ def write_token_files(
                 "segment": segment, "chunk": chunk, "tokens_before": before, "n_tokens": held, "block_ids": BLOCK_IDS,
                 "doc_ids": doc_ids, "lengths": lengths, "planes": to_planes(np.concatenate(ids)),
             }
-            types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary())]
+            types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.list_(part.column(0).type), pa.list_(pa.int64()), pa.list_(pa.binary())]
             return pa.record_batch([pa.array([v], type=t) for v, t in zip(row.values(), types)], names=list(row))
 
         for batch in batches:
@@ -108,7 +108,7 @@ def write_token_files(
         if held:
             yield close()
 
-    chunks = placed.mapInArrow(encode, CHUNK_SCHEMA)
+    chunks = placed.mapInArrow(encode, CHUNK_SCHEMA.format(id_type=rows.schema["id"].dataType.simpleString()))
     chunks.write.option("compression", "none").parquet(f"{path}/chunks")
     index = spark.read.parquet(f"{path}/chunks").select(
         "segment", "chunk", "tokens_before", "n_tokens", F.size("doc_ids").alias("n_docs"),
@@ -123,17 +123,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     segments = spark.read.parquet(f"{path}/index").groupBy("segment").agg(F.sum("n_tokens").alias("total"))
     earlier = segments.selectExpr("segment", "coalesce(sum(total) OVER (ORDER BY segment ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS segment_start")
     chunks = spark.read.parquet(f"{path}/chunks").select("segment", "tokens_before", "doc_ids", "lengths", "planes")
+    id_type = chunks.schema["doc_ids"].dataType.elementType.simpleString()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                start, before, doc_ids, lengths, planes = (batch.column(i)[row].as_py() for i in range(5))
+                start, before, lengths, planes = (batch.column(i)[row].as_py() for i in (0, 1, 3, 4))
                 ids = from_planes(planes)
                 ends = np.cumsum(lengths)
                 begins = ends - lengths
                 yield pa.record_batch(
                     [
-                        pa.array(doc_ids, type=pa.int64()),
+                        batch.column(2)[row].values,
                         pa.array(start + before + begins),
                         pa.array(lengths, type=pa.int64()),
                         pa.array([ids[a:b].tobytes() for a, b in zip(begins.tolist(), ends.tolist())], type=pa.binary()),
@@ -143,7 +144,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     # One row per written partition, so the broadcast is bounded by the partition count.
     placed = chunks.join(F.broadcast(earlier), "segment").select("segment_start", "tokens_before", "doc_ids", "lengths", "planes")
-    return placed.mapInArrow(decode, "id long, start long, n_tokens long, input_ids binary")
+    return placed.mapInArrow(decode, f"id {id_type}, start long, n_tokens long, input_ids binary")
 
 
 def document_token_ranges(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
