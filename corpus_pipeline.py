@@ -48,8 +48,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold an item of the benchmark."""
-    found = with_benchmark_items(_wrapped(docs).drop("doc_id"), spark.read.parquet(table_path(tables_dir, "benchmark")))
+    """Drops documents that hold an item of the benchmark. Items of under five words are passed
+    over: a document with a line "yes" is no leak."""
+    benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    found = with_benchmark_items(_wrapped(docs).drop("doc_id"), benchmark, short_items=False)
     return found.where(F.size("benchmark_items") == 0).select("doc.*")
 
 
