@@ -218,6 +218,13 @@ def assign_slices(
     return _slicing(df, keys, order, n, sample_from)[0]
 
 
+def cut_hot_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int | None = None) -> tuple[DataFrame, str | None]:
+    """Cuts the rows of keys that hold much of the table into stretches of the order. Returns the
+    rows and the name of the column that numbers the stretches, or ``None`` if no key needs it."""
+    sliced, hot = _slicing(df, keys, order, n, None)
+    return (df, None) if hot is None else (sliced, _SLICE)
+
+
 def with_neighbours(
     df: DataFrame,
     keys: Sequence[str],

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from versionist.functions.changes import all_changed, any_changed, value_changed
 from versionist.functions.fingerprints import composite_key, json_fingerprint, sha256_hex
+from versionist.operators.global_order import with_previous_row
 from versionist.operators.latest import latest_per_key
 from versionist.operators.sequence import dedupe_copies, with_neighbours, with_running_totals
 from versionist.session import run_folder
@@ -74,7 +75,7 @@ def detect_changes_by_hash(snapshots: DataFrame, columns: list[str] = TRACKED_AT
 def previous_values_global(snapshots: DataFrame, columns: list[str] = TRACKED_ATTRIBUTES) -> DataFrame:
     """Every snapshot with the previous snapshot in global time order, whatever its
     customer: ``prev_snapshot_id`` and ``<column>_prev``."""
-    out = with_neighbours(snapshots, [], ORDER, previous=["snapshot_id", *columns], dedupe_on="snapshot_id")
+    out = with_previous_row(snapshots, ORDER, ["snapshot_id", *columns], dedupe_on="snapshot_id")
     return out.select(
         *snapshots.columns,
         F.col("snapshot_id_prev").alias("prev_snapshot_id"),
@@ -88,7 +89,8 @@ def detect_changes_global(
     """Compares each snapshot with its predecessor in global time order and returns the
     tracked columns of rows where ``all`` (or ``any``) columns differ, plain comparison.
     ``entity`` keeps one customer's rows, still compared with whatever row came before."""
-    out = with_neighbours(snapshots, [], ORDER, previous=columns, dedupe_on="snapshot_id")
+    compared = snapshots.select(*dict.fromkeys([*ORDER, *columns, *([] if entity is None else KEYS)]))
+    out = with_previous_row(compared, ORDER, columns, dedupe_on="snapshot_id")
     test = all_changed(columns) if match == "all" else any_changed(columns)
     if entity is not None:
         test = test & (F.col("customer_id") == F.lit(entity))

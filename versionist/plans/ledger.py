@@ -14,15 +14,17 @@ spelling is safe. A NULL key never matches anything and keeps its row unchanged.
 from __future__ import annotations
 
 import datetime as dt
-import sys
-from collections.abc import Callable, Mapping
+import pickle
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versionist.functions.ledger_values import FAILED, NOT_PROCESSED, PROCESSED, processing_time, stats_value, typed_null
+from versionist.operators.key_rows import ReadRows, read_key_rows, ship_with_task
 from versionist.operators.sequence import dedupe_copies
 from versionist.session import run_folder
 from versionist.sources.ledger_store import VersionedTable
@@ -148,14 +150,6 @@ def refresh_ledger(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _ship_with_task(fn: Callable) -> None:
-    """Logic defined in this package travels with the task (by value), so Python
-    workers need not have the package installed to run it."""
-    module = getattr(fn, "__module__", "") or ""
-    if module.split(".")[0] == __name__.split(".")[0] and module in sys.modules:
-        cloudpickle.register_pickle_by_value(sys.modules[module])
-
-
 def process_entities(
     ledger: DataFrame,
     data: DataFrame,
@@ -172,7 +166,7 @@ def process_entities(
     are one row per key, so no key's raw rows are gathered in one Python worker.
     Keys without data get NULL summary values; NULL keys keep their row.
     """
-    _ship_with_task(logic)
+    ship_with_task(logic)
     stamp = processing_time(now)
     agg = data.groupBy(F.col(data_key).alias("__key")).agg(*[expr.alias(name) for name, expr in summary.items()])
     joined = ledger.join(agg, ledger["customerid"] == agg["__key"], "left").select(
@@ -192,7 +186,7 @@ def process_entities(
                     stats.append(values["stats"])
                     continue
                 try:
-                    summary_row = {n: (None if pd.isna(values[n]) else values[n]) for n in names}
+                    summary_row = {n: (None if pd.api.types.is_scalar(values[n]) and pd.isna(values[n]) else values[n]) for n in names}
                     result = logic({"customerid": values["customerid"], **summary_row})
                     status.append(PROCESSED)
                     stats.append([{str(k): (None if v is None else str(v)) for k, v in result.items()}])
@@ -205,6 +199,39 @@ def process_entities(
     return joined.mapInPandas(run, LEDGER_SCHEMA)
 
 
+def process_rows(
+    ledger: DataFrame,
+    data: DataFrame,
+    read: ReadRows,
+    decide: Callable[[str, list], Mapping[str, object]],
+    order: Sequence[str],
+    *,
+    data_key: str = "customer_id",
+    dedupe_on: str | None = None,
+    stretches: int | None = None,
+    now: dt.datetime | None = None,
+) -> DataFrame:
+    """Runs user logic over every ledger key's own data rows; an exception fails that key only.
+
+    ``read(key, batches)`` gets the key's rows in ``order`` as Arrow batches and returns what it
+    noted. A key that holds much of the data is cut into stretches of that order, read one by
+    one (never with ``stretches=1``). ``decide(key, notes)`` then gets the notes of all
+    stretches in order, none for a key without data, and returns the stats map. Rows whose key
+    the ledger lacks are read too, but change nothing. NULL keys keep their row.
+    """
+    notes = read_key_rows(data.where(F.col(data_key).isNotNull()), data_key, order, read, dedupe_on=dedupe_on, stretches=stretches)
+    ship_with_task(decide)
+
+    def logic(summary: Mapping[str, object]) -> Mapping[str, object]:
+        noted = [] if summary["noted"] is None else list(summary["noted"])
+        if errors := [n["error"] for n in noted if n["error"]]:
+            raise RuntimeError(errors[0])
+        return decide(summary["customerid"], [pickle.loads(n["note"]) for n in noted])
+
+    by_stretch = F.sort_array(F.collect_list(F.struct("stretch", "note", "error")))
+    return process_entities(ledger, notes, {"noted": by_stretch}, logic, data_key, now)
+
+
 def keys_missing_from_ledger(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     """Change-log keys that have no ledger row, with their number of distinct changes;
     the ledger jobs never insert them, so they need attention upstream."""
@@ -307,19 +334,35 @@ def contact_change_logic(summary: Mapping[str, object]) -> Mapping[str, object]:
     return {COUNT_NAMES[PHONE]: int(summary.get("phone") or 0), COUNT_NAMES[EMAIL]: int(summary.get("email") or 0)}
 
 
+def read_contact_changes(customer: str, batches: Iterator[pa.RecordBatch]) -> Counter:
+    """Example logic over a customer's changes: counts their types, and refuses a customer with
+    an unclassified one."""
+    found: Counter = Counter()
+    for batch in batches:
+        found.update(batch.column("change_type").to_pylist())
+    if found[None]:
+        raise ValueError(f"unclassified changes for customer {customer!r}")
+    return found
+
+
+def contact_change_stats(customer: str, notes: list[Counter]) -> Mapping[str, object]:
+    """The ledger's stats from the counts of :func:`read_contact_changes`."""
+    return {name: sum(found[kind] for found in notes) for kind, name in COUNT_NAMES.items()}
+
+
 def ledger_process_custom(
     spark: SparkSession,
     tables_dir: str,
     root: str | None = None,
     now: dt.datetime = RUN_TIME,
-    summary: Mapping[str, Column] | None = None,
-    logic: Callable[[Mapping[str, object]], Mapping[str, object]] = contact_change_logic,
+    read: ReadRows = read_contact_changes,
+    decide: Callable[[str, list], Mapping[str, object]] = contact_change_stats,
 ) -> DataFrame:
-    """Runs per-key logic over the change log (by default :func:`contact_change_logic`)
-    and writes the resulting ledger version."""
-    changes = dedupe_copies(_changes(spark, tables_dir))
+    """Runs user logic over each ledger key's rows of the change log, in order of time, and
+    writes the resulting ledger version."""
     store = _store(spark, tables_dir, "ledger_process_custom", root)
-    return _run(store, lambda ledger: process_entities(ledger, changes, summary or contact_change_summary(), logic, now=now))
+    changes = _changes(spark, tables_dir)
+    return _run(store, lambda ledger: process_rows(ledger, changes, read, decide, ["changed_at", "change_id"], dedupe_on="change_id", now=now))
 
 
 def change_keys_missing_from_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
