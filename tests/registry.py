@@ -9,10 +9,13 @@ from versionist.plans import (
     address_visibility,
     attribute_changes,
     change_log,
+    deliveries,
     export,
     ingest,
     ledger,
     lookups,
+    moves,
+    state_history,
     timeline,
 )
 from versionist.streaming import address_intervals
@@ -23,10 +26,13 @@ MODULES = [
     address_visibility,
     attribute_changes,
     change_log,
+    deliveries,
     export,
     ingest,
     ledger,
     lookups,
+    moves,
+    state_history,
     timeline,
     streaming_jobs,
     address_intervals,

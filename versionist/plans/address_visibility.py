@@ -220,10 +220,16 @@ def tracked_keys(tracked: DataFrame) -> DataFrame:
     return tracked.select("customer_id").distinct()
 
 
+def only_tracked(tracked: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of tracked customers, so that nothing is built for others."""
+    keys = tracked.select(F.col("customer_id").alias("__tracked"))
+    return rows.join(keys, rows[key] == keys["__tracked"], "left_semi")
+
+
 def change_counts_for_tracked(tracked: DataFrame, party: DataFrame, versions: DataFrame, include_all: bool) -> DataFrame:
     """Address statistics per distinct tracked customer. ``include_all`` keeps tracked
     customers without visible history, with zero counts."""
-    stats = version_stats(party, versions)
+    stats = version_stats(only_tracked(tracked, party, "party_number"), versions)
     keys = tracked_keys(tracked)
     how = "left" if include_all else "inner"
     joined = keys.join(stats, keys["customer_id"] == stats["party_number"], how)
@@ -244,16 +250,15 @@ def first_visible(party: DataFrame, versions: DataFrame, by: list[str]) -> DataF
 
 def distinct_address_counts(tracked: DataFrame, party: DataFrame, versions: DataFrame) -> DataFrame:
     """Distinct non-NULL addresses in the history of each tracked customer that has one."""
-    counts = first_visible(party, versions, ["address"]).groupBy("party_number").agg(F.count_distinct("address").alias("address_change_count"))
-    keys = tracked_keys(tracked)
-    return keys.join(counts, keys["customer_id"] == counts["party_number"], "inner").select("customer_id", "address_change_count")
+    visible = first_visible(party, only_tracked(tracked, versions, "primary_entity_number"), ["address"])
+    return visible.groupBy(F.col("party_number").alias("customer_id")).agg(F.count_distinct("address").alias("address_change_count"))
 
 
 def history_list_count(tracked: DataFrame, party: DataFrame, versions: DataFrame) -> DataFrame:
     """The literal count of distinct address *lists* per tracked customer. Each customer
     has one history, so every customer with a visible version counts 1; kept for parity
     with jobs that count lists."""
-    present = first_visible(party, versions, [])
+    present = first_visible(party, only_tracked(tracked, versions, "primary_entity_number"), [])
     keys = tracked_keys(tracked)
     return keys.join(present, keys["customer_id"] == present["party_number"], "left_semi").select(
         "customer_id", F.lit(1).cast("long").alias("address_change_count")
@@ -263,7 +268,7 @@ def history_list_count(tracked: DataFrame, party: DataFrame, versions: DataFrame
 def tracked_histories(tracked: DataFrame, party: DataFrame, versions: DataFrame) -> DataFrame:
     """The history array of every tracked row whose customer has one, keeping both key
     columns; a customer tracked twice gives two rows."""
-    history = history_until(party, versions)
+    history = history_until(only_tracked(tracked, party, "party_number"), versions)
     keys = tracked.select("customer_id")
     return keys.join(history, keys["customer_id"] == history["party_number"], "inner").select(
         "customer_id", "party_number", "address_history"

@@ -34,10 +34,11 @@ def enrich_names(customers: DataFrame, names: DataFrame, key: str = "party_numbe
 
 
 def enrich_from_reference(
-    spark: SparkSession, df: DataFrame, path: str, on: str = "id", key: str = "party_number", schema=None
+    spark: SparkSession, df: DataFrame, path: str, on: str = "id", key: str = "party_number", schema=None, line_breaks: bool = True
 ) -> DataFrame:
-    """Left-joins a name lookup delivered as CSV at ``path`` and derives ``full_name``."""
-    names = read_lookup_csv(spark, path, schema or SCHEMAS["party_names"])
+    """Left-joins a name lookup delivered as CSV at ``path`` and derives ``full_name``. Several
+    tasks share a large file if ``line_breaks=False`` says that no value holds one."""
+    names = read_lookup_csv(spark, path, schema or SCHEMAS["party_names"], line_breaks)
     return enrich_names(df, names, key=key, lookup_key=on)
 
 

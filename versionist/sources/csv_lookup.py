@@ -44,6 +44,7 @@ def read_lookup_csv(spark: SparkSession, path: str, schema: StructType | str | N
     return reader.csv(path)
 
 
-def read_reference_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Reads a reference table delivered as CSV with a header line."""
-    return read_lookup_csv(spark, path, schema)
+def read_reference_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, line_breaks: bool = True) -> DataFrame:
+    """Reads a reference table delivered as CSV with a header line. ``line_breaks`` is as in
+    :func:`read_lookup_csv`."""
+    return read_lookup_csv(spark, path, schema, line_breaks)
