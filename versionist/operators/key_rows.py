@@ -11,15 +11,21 @@ from __future__ import annotations
 import pickle
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField, StructType
 
 from versionist.operators.sequence import cut_hot_keys
 
+NOTES_AT_ONCE = 4096
 # What logic makes of one stretch of a key's rows.
 ReadRows = Callable[[object, Iterator[pa.RecordBatch]], object]
 
@@ -45,6 +51,16 @@ def _distinct_rows(batches: Iterator[pa.RecordBatch], id_column: str | None) ->
             yield batch
 
 
+def _pieces(batches: Iterator[pa.RecordBatch], groups: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cuts batches of sorted rows where a ``groups`` column changes; each piece with its values."""
+    for batch in batches:
+        codes = [batch.column(c).dictionary_encode(null_encoding="encode").indices.to_numpy() for c in groups]
+        starts = np.flatnonzero(np.append(batch.num_rows > 0, np.any([np.diff(c) != 0 for c in codes], axis=0)))
+        values = zip(*[batch.column(c).take(pa.array(starts)).to_pylist() for c in groups])
+        for start, end, value in zip(starts.tolist(), [*starts[1:].tolist(), batch.num_rows], values):
+            yield value, batch.slice(start, end - start)
+
+
 def read_key_rows(df: DataFrame, key: str, order: Sequence[str], read: ReadRows, *, dedupe_on: str | None = None, stretches: int | None = None) -> DataFrame:
     """Runs ``read(key value, batches)`` over the rows of every key, NULL included.
 
@@ -59,20 +75,25 @@ def read_key_rows(df: DataFrame, key: str, order: Sequence[str], read: ReadRows,
     ship_with_task(read)
     placed, number = (df, None) if stretches == 1 else cut_hot_keys(df, [key], order, stretches)
     groups = [key] if number is None else [key, number]
-    # Sorted once here: the groups below need no other order than this.
     placed = placed.repartition(*groups).sortWithinPartitions(*groups, *[F.col(c).asc_nulls_first() for c in order])
-
-    def noted(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        value, stretch, note, error = group[0], group[1].as_py() if number else 0, None, None
-        rows = (batch.drop_columns([number]) if number else batch for batch in batches)
-        try:
-            note = pickle.dumps(read(value.as_py(), _distinct_rows(rows, dedupe_on)))
-        except Exception as exception:
-            error = f"{type(exception).__name__}: {exception}"
-        for _ in batches:  # what the logic left unread
-            pass
-        columns = [pa.array([value.as_py()], type=value.type), pa.array([stretch], type=pa.int32()), pa.array([note], type=pa.binary()), pa.array([error], type=pa.string())]
-        yield pa.record_batch(columns, names=[key, "stretch", "note", "error"])
-
-    kind = df.schema[key].dataType.simpleString()
-    return placed.groupBy(*groups).applyInArrow(noted, f"`{key}` {kind}, stretch int, note binary, error string")
+    schema = StructType([StructField(key, df.schema[key].dataType), StructField("stretch", IntegerType()), StructField("note", BinaryType()), StructField("error", StringType())])
+    types = [to_arrow_type(field.dataType) for field in schema]
+
+    def noted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: list[tuple] = []
+        # Keys lie one after another, so a task reads them from one stream of batches.
+        for value, pieces in groupby(_pieces(batches, groups), key=itemgetter(0)):
+            rows = (piece.drop_columns([number]) if number else piece for _, piece in pieces)
+            note = error = None
+            try:
+                note = pickle.dumps(read(value[0], _distinct_rows(rows, dedupe_on)))
+            except Exception as exception:
+                error = f"{type(exception).__name__}: {exception}"
+            done.append((value[0], value[1] if number else 0, note, error))
+            if len(done) == NOTES_AT_ONCE:
+                yield pa.record_batch([pa.array(c, type=t) for c, t in zip(zip(*done), types)], names=schema.names)
+                done = []
+        if done:
+            yield pa.record_batch([pa.array(c, type=t) for c, t in zip(zip(*done), types)], names=schema.names)
+
+    return placed.mapInArrow(noted, schema)
