@@ -11,7 +11,9 @@ from versionist.plans import (
     change_log,
     deliveries,
     export,
+    history_pages,
     ingest,
+    journeys,
     ledger,
     lookups,
     moves,
@@ -28,7 +30,9 @@ MODULES = [
     change_log,
     deliveries,
     export,
+    history_pages,
     ingest,
+    journeys,
     ledger,
     lookups,
     moves,
