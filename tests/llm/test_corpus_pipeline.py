@@ -7,6 +7,29 @@ import os
 import pytest
 
 import corpus_pipeline
+from versionist.session import run_folder
+
+
+def test_a_second_run_goes_on_where_the_first_stopped(spark, monkeypatch):
+    ran, fails = [], [True]
+
+    def stage(name):
+        def apply(spark, docs, tables_dir):
+            ran.append(name)
+            if name == "b" and fails.pop():
+                raise RuntimeError("made-up failure for the test")
+            return docs.withColumn(name, docs.doc_id)
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("a"), stage("b"), stage("c")])
+    tables, folder = run_folder(spark, "resume_tables"), run_folder(spark, "resume")
+    spark.range(3).withColumnRenamed("id", "doc_id").write.parquet(f"{tables}/documents.parquet")
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, tables, folder)
+    fails.append(False)
+    assert corpus_pipeline.run(spark, tables, folder).columns == ["doc_id", "a", "b", "c"]
+    assert ran == ["a", "b", "b", "c"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
