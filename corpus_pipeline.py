@@ -2,7 +2,7 @@
 
 ``run`` reads ``documents`` (and ``benchmark``) from a folder of tables, applies the stages in
 order and returns the packed pieces. Every stage's result is written to the shared folder of
-the session and read again, so a failure costs one stage at most.
+the session and read again. A run in the folder of one that failed goes on where that stopped.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from versionist.llm.repeats import remove_repeated_passages
 from versionist.llm.simhash import near_duplicate_groups
 from versionist.llm.tokens import tokenizer_json
 from versionist.session import run_folder
+from versionist.sources.ledger_store import BatchFolders
 from versionist.sources.tables import table_path
 
 
@@ -69,11 +70,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Applies all stages to the documents of ``tables_dir``."""
-    folder = run_folder(spark, "corpus")
+def run(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Applies all stages to the documents of ``tables_dir``. Stages that an earlier run over the
+    same tables finished in ``folder`` are taken from there."""
+    finished = BatchFolders(spark, folder or run_folder(spark, "corpus"))
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        if finished.path_of(number) is None:
+            finished.write(stage(spark, docs, tables_dir), number)
+        docs = spark.read.parquet(finished.path_of(number))
     return docs

@@ -16,6 +16,7 @@ from versionist.plans import (
     journeys,
     ledger,
     lookups,
+    master,
     moves,
     state_history,
     timeline,
@@ -35,6 +36,7 @@ MODULES = [
     journeys,
     ledger,
     lookups,
+    master,
     moves,
     state_history,
     timeline,

@@ -11,6 +11,8 @@ from versionist.plans import address_visibility as av
 from versionist.plans import attribute_changes as ac
 from versionist.plans import export as ex
 from versionist.plans import ledger as lg
+from versionist.plans.lookups import enrich_from_reference
+from versionist.sources.csv_lookup import read_reference_csv, write_lookup_csv
 from versionist.sources.tables import read_table
 
 
@@ -88,6 +90,28 @@ def test_custom_ledger_logic_runs_once_per_key_summary(spark, tables):
     assert "partial_count" in plan
 
 
+@pytest.mark.parametrize("job", [av.address_change_count, av.address_move_count, av.tracked_address_histories, av.address_history_list_count])
+def test_nothing_is_built_for_untracked_customers(spark, tables, job):
+    plan = job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    # What the job builds per customer stands above the join with the tracked ones.
+    built = min(plan.find(step) for step in ("collect_set(", "min(change_begin_date", "lag(address") if step in plan)
+    assert built < plan.rfind("Join LeftSemi")
+
+
+def test_a_large_csv_file_is_shared_by_tasks(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr("id", "'first' AS first_name", "'last' AS last_name").coalesce(1)
+    write_lookup_csv(rows, f"{tmp_path}/names")
+    party = spark.createDataFrame([(1,), (2,)], "party_number long")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        tasks = [read_reference_csv(spark, f"{tmp_path}/names", "id long, first_name string, last_name string", line_breaks=b).rdd.getNumPartitions() for b in (True, False)]
+        found = enrich_from_reference(spark, party, f"{tmp_path}/names", line_breaks=False).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks[0] == 1 and tasks[1] > 2
+    assert [r.full_name for r in found] == ["first last"] * 2
+
+
 def test_time_cut_off_reaches_the_scan(spark, tables):
     plan = _plan(ac.attribute_state_as_of(spark, tables))
     assert "LessThanOrEqual(timestamp_column" in plan

@@ -127,7 +127,7 @@ class VersionedTable:
 
 
 class BatchFolders:
-    """Output of a streaming query, one folder per micro-batch."""
+    """Output of work done step by step, such as a streaming query's: one folder per batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -140,6 +140,10 @@ class BatchFolders:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def path_of(self, batch_id: int) -> str | None:
+        """The folder of a complete attempt at ``batch_id``, if there is one."""
+        return self._folders.complete(batch_id - 1, batch_id).get(batch_id)
+
     def read(self, schema: StructType, after: int | None = None, upto: int | None = None) -> DataFrame:
         """The batches written so far (with ids in ``(after, upto]`` if given), one
         complete attempt each."""
