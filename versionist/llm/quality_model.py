@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from versionist.llm.words import Words, byte_class, text_blocks
+from versionist.session import run_folder
 from versionist.sources.tables import table_path
 
 PASSAGE_WORDS = 64
@@ -169,10 +170,14 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, *, id_column: str = "d
 
     kind = docs.schema[id_column].dataType.simpleString()
     described = rows.mapInArrow(describe, f"id {kind}, features binary, label double")
-    whole = described.where(F.length("features") > 0).groupBy("id").agg(F.min(F.struct("features", "label")).alias("row")).select("id", "row.*")
-    # The sample is small enough for one task to add up its documents' sizes.
-    so_far = F.sum(F.length("features")).over(Window.orderBy(F.xxhash64("id"), "id").rowsBetween(Window.unboundedPreceding, 0))
-    found = whole.withColumn("so_far", so_far).where(F.col("so_far") <= 4 * N_FEATURES * passages).orderBy("id").select("features", "label").collect()
+    folder = run_folder(docs.sparkSession, "quality_sample")
+    described.where(F.length("features") > 0).select("*", F.length("features").alias("size"), F.xxhash64("features").alias("version")).write.parquet(folder)
+    described = docs.sparkSession.read.parquet(folder)
+    # Documents are chosen by their sizes alone, of which there are no more than sampled labels.
+    sizes = described.groupBy("id").agg(F.min(F.struct("size", "version")).alias("of")).select("id", "of.*")
+    so_far = F.sum("size").over(Window.orderBy(F.xxhash64("id"), "id").rowsBetween(Window.unboundedPreceding, 0))
+    chosen = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= 4 * N_FEATURES * passages).drop("so_far")
+    found = described.join(chosen, ["id", "size", "version"], "left_semi").dropDuplicates(["id"]).orderBy("id").select("features", "label").collect()
     model = AttentionModel()
     if not found:
         return model
