@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from versionist.llm.components import checkpointed
+from versionist.operators.components import checkpointed
 
 # Runs of Latin letters.
 WORD = r"[A-Za-zÀ-ÿ]+"
