@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from versionist.operators.near_texts import near_texts
-from versionist.plans.addresses import address_spelling_pairs, customer_groups
+from versionist.plans.address_visibility import address_moves
+from versionist.plans.addresses import address_moves_between_places, address_spelling_pairs, customer_groups, moves_between_places
 from versionist.sources.tables import read_table
 
 
@@ -57,6 +58,27 @@ def test_spelling_pairs_are_those_of_all_addresses_compared(spark, data_root, fo
     assert found == near_pairs(texts - {""}, 2) and found
 
 
+def test_a_new_spelling_is_no_move(spark):
+    spellings = [("1 High St", " 1 high st "), ("1 high st", "1 hihg st"), ("1 high st", "2 high st"), ("1 high st", "1 low road"), (None, "1 high st"), ("1 high st", None)]
+    kept = moves_between_places(spark.createDataFrame(spellings, "from_address string, to_address string"))
+    assert list(map(tuple, kept.collect())) == spellings[2:]
+
+
+def test_moves_between_places_are_those_with_another_address(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+
+    def respelled(move):
+        if move.from_address is None or move.to_address is None:
+            return False
+        a, b = (text.lower().strip(" ") for text in (move.from_address, move.to_address))
+        return bool(a and b) and digits(a) == digits(b) and abs(len(a) - len(b)) <= 2 and edits(a, b) <= 2
+
+    every = address_moves(spark, tables).collect()
+    kept = sorted((tuple(m) for m in every if not respelled(m)), key=repr)
+    assert sorted(map(tuple, address_moves_between_places(spark, tables).collect()), key=repr) == kept
+    assert kept
+
+
 def test_customers_are_linked_over_several_details(spark):
     chain = [(i + j, ("email", "phone")[i % 2], f"link {i}") for i in range(1, 41) for j in (0, 1)]
     crowd = [(i, "address", "1 long road") for i in range(100, 400)]

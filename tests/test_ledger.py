@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from versionist.functions.ledger_values import stats_value
 from versionist.plans import ledger as lg
-from versionist.sources.ledger_store import VersionedTable
+from versionist.sources.ledger_store import BucketedTable, VersionedTable
 
 NOW = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 CHANGES = "change_id long, customer_id string, change_type string"
@@ -135,3 +135,28 @@ def read_current_rows(spark, path, schema):
     from versionist.sources.ledger_store import read_current
 
     return read_current(spark, path, schema).collect()
+
+
+def test_a_delivery_adds_to_the_counts_and_leaves_the_ledger_in_its_buckets(spark):
+    store = BucketedTable(spark, tempfile.mkdtemp(), lg.LEDGER_SCHEMA, "customerid", 8)
+    store.commit(_ledger(spark, ["c1", "c2", "it's", None]))
+    first = spark.createDataFrame([(1, "c1", "phone"), (1, "c1", "phone"), (2, "it's", "email"), (3, "c9", "phone"), (4, None, "phone")], CHANGES)
+    second = spark.createDataFrame([(5, "c1", "phone"), (6, "c1", "email")], CHANGES)
+    before, spread = NOW - dt.timedelta(days=1), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        store.commit(lg.add_change_stats(store.current(), first, before))
+        run = lg.add_change_stats(store.current(), second, NOW).repartition(8, "customerid")
+        plan = run._jdf.queryExecution().executedPlan().toString()
+        ledger_side = plan[plan.index("SortMergeJoin") : plan.index("Bucketed: true")]
+        assert "Exchange" not in ledger_side and "Exchange" not in plan[: plan.index("SortMergeJoin")]
+        store.commit(run)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", spread)
+    out = _by_key(store.current())
+    assert set(out) == {"c1", "c2", "it's", None} and store.versions() == [1, 2, 3]
+    assert out["c1"].stats == [{"phone_records_processed": "2", "email_records_processed": "1"}]
+    assert out["it's"].stats == [{"phone_records_processed": "0", "email_records_processed": "1"}]
+    assert out["c1"].timestamp > out["it's"].timestamp
+    assert out["c2"].status == out[None].status == "no processed" and out["c2"].stats == [{}]
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("versionist_")]

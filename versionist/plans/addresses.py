@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from versionist.operators.components import connected_components
 from versionist.operators.near_texts import near_texts
+from versionist.plans.address_visibility import moves
 from versionist.sources.tables import read_table
 
 # Two spellings of one place differ by so many characters at most.
@@ -31,6 +32,15 @@ def spelling_pairs(addresses: DataFrame, max_edits: int = SPELLING_EDITS) -> Dat
     return pairs.select(F.col("text_a").alias("address_a"), F.col("text_b").alias("address_b"), "distance")
 
 
+def moves_between_places(moves: DataFrame, max_edits: int = SPELLING_EDITS) -> DataFrame:
+    """The moves without those that only changed how the address is written: letter case, spaces
+    at its ends or a few characters, but no digit."""
+    before, after = comparable("from_address"), comparable("to_address")
+    same_digits = F.regexp_replace(before, "[^0-9]", "") == F.regexp_replace(after, "[^0-9]", "")
+    respelled = same_digits & (F.levenshtein(before, after, max_edits) >= 0)
+    return moves.where(~F.coalesce(respelled, F.lit(False)))
+
+
 def customer_groups(details: DataFrame) -> DataFrame:
     """Groups of customers who share any detail, directly or through others: ``customer_id``,
     ``group_id`` (the group's smallest customer) and ``group_size``. ``details`` has a row per
@@ -57,6 +67,11 @@ def address_spelling_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spelling_pairs(_addresses(spark, tables_dir))
 
 
+def address_moves_between_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The moves visible at each customer's last update, without mere respellings of an address."""
+    return moves_between_places(moves(read_table(spark, tables_dir, "party"), read_table(spark, tables_dir, "party_address")))
+
+
 def linked_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers linked through shared addresses, e-mail addresses or phone numbers, such as households
     or fraud rings."""

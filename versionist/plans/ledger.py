@@ -27,7 +27,7 @@ from versionist.functions.ledger_values import FAILED, NOT_PROCESSED, PROCESSED,
 from versionist.operators.key_rows import ReadRows, read_key_rows, ship_with_task
 from versionist.operators.sequence import dedupe_copies
 from versionist.session import run_folder
-from versionist.sources.ledger_store import VersionedTable
+from versionist.sources.ledger_store import BucketedTable, VersionedTable
 from versionist.sources.tables import SCHEMAS, STATS_TYPE, read_table, table_path
 
 LEDGER_SCHEMA = SCHEMAS["ledger_state"]
@@ -133,6 +133,19 @@ def process_change_stats(
     )
 
 
+def add_change_stats(ledger: DataFrame, changes: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Processes one delivery of the change log: keys with changes in it become ``processed`` with
+    ``now``, and their phone and email changes are added to the counts they have. Other keys keep
+    their values, and keys that the ledger lacks are not inserted."""
+
+    def added(name: str) -> Column:
+        return F.coalesce(F.try_element_at(F.try_element_at("stats", F.lit(1)), F.lit(name)).cast("long"), F.lit(0)) + F.col(name)
+
+    updates = change_type_counts(changes).withColumnRenamed("customer_id", "__key").withColumn("__hit", F.lit(True))
+    new = {"status": F.lit(PROCESSED), "timestamp": processing_time(now), "stats": stats_value({name: added(name) for name in COUNT_NAMES.values()})}
+    return _apply(ledger, updates, lambda hit: new)
+
+
 def refresh_ledger(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     """Brings the ledger up to date with the change log: ``processed`` keys with a change later
     than their processing time return to the initial state, and keys that the ledger lacks are
@@ -317,6 +330,26 @@ def ledger_refresh(spark: SparkSession, tables_dir: str, root: str | None = None
     return _run(_store(spark, tables_dir, "ledger_refresh", root), lambda ledger: refresh_ledger(ledger, changes))
 
 
+def ledger_yearly_deliveries(
+    spark: SparkSession, tables_dir: str, root: str | None = None, now: dt.datetime = RUN_TIME, buckets: int | None = None
+) -> DataFrame:
+    """Processes the change log as it came in, year by year, and returns the ledger after the last.
+
+    The ledger is kept in hash buckets by customer (``buckets``; as many as shuffle partitions by
+    default), so each run shuffles the counts of its own delivery and never the ledger. Changes
+    without a time are a delivery of their own."""
+    changes, n = _changes(spark, tables_dir), buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = BucketedTable(spark, root or run_folder(spark, "ledger_yearly_deliveries"), LEDGER_SCHEMA, "customerid", n)
+    store.commit(init_ledger(changes))
+    store.commit(add_change_stats(store.current(), changes.where("changed_at IS NULL"), now))
+    first, last = changes.agg(*[F.year(edge("changed_at")) for edge in (F.min, F.max)]).first()
+    for year in range(first, last + 1) if first is not None else ():
+        start, end = (F.make_timestamp(F.lit(y), *map(F.lit, (1, 1, 0, 0, 0))) for y in (year, year + 1))
+        delivery = changes.where((F.col("changed_at") >= start) & (F.col("changed_at") < end))
+        store.commit(add_change_stats(store.current(), delivery, now))
+    return store.current()
+
+
 def contact_change_summary() -> dict[str, Column]:
     """Per-key summary for :func:`contact_change_logic`."""
     return {
@@ -438,6 +471,13 @@ SELECT l.customerid,
        CASE WHEN l.customerid IS NOT NULL AND l.status <> 'processed' THEN {_STATS_MAP} ELSE l.stats END AS stats
 FROM ledger_state l LEFT JOIN counts c ON l.customerid = c.customer_id"""
 
+LEDGER_YEARLY_DELIVERIES_SQL = _COUNTS_SQL + f"""
+SELECT customer_id AS customerid,
+       CASE WHEN customer_id IS NULL THEN 'no processed' ELSE 'processed' END AS status,
+       CASE WHEN customer_id IS NOT NULL THEN {_NOW} END AS timestamp,
+       CASE WHEN customer_id IS NULL THEN [CAST(MAP {{}} AS MAP(VARCHAR, VARCHAR))] ELSE {_STATS_MAP} END AS stats
+FROM counts"""
+
 LEDGER_STATUS_SUMMARY_SQL = "SELECT status, CAST(COUNT(*) AS BIGINT) AS customers FROM ledger_state GROUP BY status"
 
 LEDGER_STATS_FLAT_SQL = """

@@ -126,6 +126,47 @@ class VersionedTable:
         return version
 
 
+class BucketedTable(VersionedTable):
+    """Complete versions of a table, each kept in hash buckets of ``key``.
+
+    A join or aggregation on the key reads the buckets as they lie, so only the other side is
+    shuffled, and what comes out is written back to its own buckets. That takes at least as many
+    buckets as the session has shuffle partitions; with fewer, Spark shuffles both sides. The
+    versions lie in a folder named for key and number of buckets, so that they are never read as if
+    they had another number. Spark knows buckets through its catalog only: a table is registered for
+    the moment of a write or read, under a name of its own, and taken off again, which leaves its
+    files where they are.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, buckets: int):
+        super().__init__(spark, f"{root.rstrip('/')}/{key}-{buckets}", schema)
+        self.key = key
+        self.buckets = buckets
+
+    def current(self, before: int | None = None) -> DataFrame:
+        complete = {v: path for v, path in self._folders.complete().items() if before is None or v < before}
+        if not complete:
+            return super().current(before)
+        name = f"versionist_{uuid.uuid4().hex}"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        location = complete[max(complete)].replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{self.key}`) SORTED BY (`{self.key}`) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+        )
+        try:
+            return self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def write_version(self, df: DataFrame, version: int) -> str:
+        path, name = _new_attempt(self._folders.folder(version)), f"versionist_{uuid.uuid4().hex}"
+        # Rows that come from the buckets are in place already; Spark then leaves this shuffle out.
+        placed = df.select(*self.schema.fieldNames()).repartition(self.buckets, self.key)
+        placed.write.format("parquet").bucketBy(self.buckets, self.key).sortBy(self.key).option("path", path).saveAsTable(name)
+        self.spark.sql(f"DROP TABLE {name}")
+        return path
+
+
 class BatchFolders:
     """Output of work done step by step, such as a streaming query's: one folder per batch."""
 
