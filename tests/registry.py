@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from versionist.plans import (
     address_history,
+    address_repair,
     address_visibility,
     addresses,
     attribute_changes,
@@ -27,6 +28,7 @@ from versionist.streaming import jobs as streaming_jobs
 
 MODULES = [
     address_history,
+    address_repair,
     address_visibility,
     addresses,
     attribute_changes,
