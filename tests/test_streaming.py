@@ -15,7 +15,7 @@ from versionist.plans import ledger as lg
 from versionist.sources.tables import read_table
 from versionist.sources.topic_sink import TopicSink
 from versionist.streaming import jobs as st
-from versionist.streaming.address_intervals import ADDRESS_INTERVALS_STREAM_SQL, stream_address_intervals
+from versionist.streaming.address_intervals import ADDRESS_INTERVALS_STREAM_SQL, address_intervals_stream, stream_address_intervals
 
 
 def _split(df, folder, parts, order):
@@ -84,6 +84,21 @@ def test_export_stream_delivers_every_message(spark, small_tables):
     )
 
 
+def test_jobs_stream_tables_that_are_folders_of_files(spark, small_tables):
+    folder = tempfile.mkdtemp(prefix="stream-")
+    for name in ("party", "attribute_snapshots", "customer_changes", "party_address", "ledger_state"):
+        read_table(spark, small_tables, name).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    expected = duck_connection(small_tables)
+    for job, sql in (
+        (st.customer_export_incremental, st.CUSTOMER_EXPORT_INCREMENTAL_SQL),
+        (st.attribute_changes_stream, st.ATTRIBUTE_CHANGES_STREAM_SQL),
+        (address_intervals_stream, ADDRESS_INTERVALS_STREAM_SQL),
+    ):
+        assert assert_same_result(job(spark, folder), expected, sql) > 0
+    norm = lambda df: sorted((str(r.customerid), r.status, str(r.stats)) for r in df.collect())
+    assert norm(st.change_stats_incremental(spark, folder)) == norm(st.change_stats_incremental(spark, small_tables))
+
+
 def test_change_counts_compact_across_many_batches(spark, small_tables):
     from versionist.sources.ledger_store import VersionedTable
 

@@ -19,7 +19,7 @@ from versionist.operators.latest import latest_per_key
 from versionist.operators.sequence import with_neighbours
 from versionist.session import run_folder
 from versionist.sources.ledger_store import BatchFolders, VersionedTable
-from versionist.sources.tables import SCHEMAS
+from versionist.sources.tables import SCHEMAS, table_pattern
 from versionist.streaming.jobs import COMPACT_EVERY, last_rows_before, read_table_stream
 
 KEYS = ["customer_id", "address_start_date"]
@@ -102,7 +102,7 @@ def stream_address_intervals(
 def address_intervals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the address versions into the interval table and returns it."""
     root = run_folder(spark, "address_intervals_stream")
-    return stream_address_intervals(spark, tables_dir, f"{root}/output", f"{root}/checkpoint", "party_address.parquet")
+    return stream_address_intervals(spark, table_pattern(tables_dir, "party_address"), f"{root}/output", f"{root}/checkpoint", "*")
 
 
 # Expected result as DuckDB SQL, for tests of the job above.

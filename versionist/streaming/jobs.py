@@ -38,7 +38,7 @@ from versionist.plans.export import CUSTOMER_EXPORT_AVRO_SQL, CUSTOMER_ID_FIELDS
 from versionist.plans.ledger import COUNT_NAMES, LEDGER_SCHEMA
 from versionist.session import run_folder
 from versionist.sources.ledger_store import BatchFolders, VersionedTable
-from versionist.sources.tables import SCHEMAS, STATS_TYPE, TRACKED_ATTRIBUTES, read_table
+from versionist.sources.tables import SCHEMAS, STATS_TYPE, TRACKED_ATTRIBUTES, read_table, table_pattern
 from versionist.sources.topic_sink import TopicSink, publish_records
 
 # Every this many micro-batches, per-batch state updates are compacted into one snapshot.
@@ -57,8 +57,8 @@ CHANGE_OUTPUT_SCHEMA = StructType(
 def read_table_stream(
     spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A file stream over ``folder`` with a declared schema; ``file_glob`` selects the
-    files of one table, ``max_files_per_trigger`` bounds the size of a micro-batch."""
+    """A file stream over ``folder``, or a path pattern, with a declared schema; ``file_glob``
+    selects files by name, ``max_files_per_trigger`` bounds the size of a micro-batch."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -295,20 +295,20 @@ def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
 def attribute_changes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the snapshot table through change detection and returns all changes."""
     output, checkpoint = _folders(spark, "attribute_changes_stream")
-    return stream_attribute_changes(spark, tables_dir, output, checkpoint, "attribute_snapshots.parquet")
+    return stream_attribute_changes(spark, table_pattern(tables_dir, "attribute_snapshots"), output, checkpoint, "*")
 
 
 def change_stats_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the change log into running counts and returns the updated ledger."""
     output, checkpoint = _folders(spark, "change_stats_incremental")
     ledger = read_table(spark, tables_dir, "ledger_state")
-    return stream_change_counts(spark, ledger, tables_dir, output, checkpoint, "customer_changes.parquet")
+    return stream_change_counts(spark, ledger, table_pattern(tables_dir, "customer_changes"), output, checkpoint, "*")
 
 
 def customer_export_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the customer table into Avro messages and returns all messages."""
     output, checkpoint = _folders(spark, "customer_export_incremental")
-    stream_customer_export(spark, tables_dir, TopicSink(path=output), checkpoint, "party.parquet")
+    stream_customer_export(spark, table_pattern(tables_dir, "party"), TopicSink(path=output), checkpoint, "*")
     return spark.read.schema(MESSAGE_SCHEMA).parquet(output)
 
 
