@@ -71,3 +71,13 @@ def test_each_overlap_is_found_once(spark):
         assert sorted(map(repr, map(tuple, found))) == sorted(repr((k, a, b, seconds(s), seconds(e))) for k, a, b, s, e in expected)
     assert join_overlapping(frames[0].limit(0), frames[1].limit(0), "k", "s", "e").count() == 0
     assert join_overlapping(frames[0], frames[1].limit(0), "k", "s", "e").count() == 0
+
+
+def test_rows_repeated_for_every_cell_are_not_broadcast(spark):
+    # One interval of 2,700 years takes as many cells, but looks like one row to Spark.
+    day = lambda year: dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc)
+    left = spark.createDataFrame([("a", day(1000), None), ("b", day(2000), None)], "k string, s timestamp, e timestamp")
+    right = spark.createDataFrame([("a", day(3700), None), ("b", day(1990), day(1991))], "k string, s timestamp, e timestamp")
+    found = join_overlapping(left, right, "k", "s", "e")
+    assert [(r.k, r.s.year, r.e) for r in found.collect()] == [("a", 3700, None)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

@@ -20,15 +20,19 @@ def join_overlapping(left: DataFrame, right: DataFrame, key: str, start: str, en
 
     Time is cut into cells. Rows are joined on key and cell, so that the intervals of a key with
     very many are spread over tasks, and each pair is reported only in the cell in which the
-    later of the two begins. No pair begins after the last start, so open intervals end there.
+    later of the two begins. After its own start, a row meets only rows of the other table that
+    start later, so its cells end with the last start there.
+
+    Spark takes a table for as small as it was before its rows were repeated for every cell. The
+    join therefore sorts both sides; broadcast, one of them may not fit into the driver's memory.
     """
     seconds = cell_days * 86_400
     cell = lambda time: F.floor(F.unix_seconds(time) / seconds)
-    last = left.agg(F.max(start).alias("last")).unionAll(right.agg(F.max(start))).agg(F.max("last")).first()[0]
 
-    def placed(table: DataFrame, side: str) -> DataFrame:
+    def placed(table: DataFrame, side: str, other: DataFrame) -> DataFrame:
+        last = other.agg(F.max(start)).first()[0]
         real = table.where(F.col(key).isNotNull() & F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(start) < F.col(end))))
-        ends = F.least(F.coalesce(F.col(end), F.lit(last)), F.lit(last)) if last else F.col(start)
+        ends = F.greatest(F.col(start), F.least(F.col(end), F.lit(last))) if last else F.col(start)
         cells = F.explode(F.sequence(cell(F.col(start)), cell(ends)))
         return real.select(F.col(key).alias(f"{side}_key"), F.struct("*").alias(side), cells.alias(f"{side}_cell"))
 
@@ -44,5 +48,5 @@ def join_overlapping(left: DataFrame, right: DataFrame, key: str, start: str, en
         & before(a[start], b[end])
         & before(b[start], a[end])
     )
-    pairs = placed(left, "left").join(placed(right, "right"), together)
+    pairs = placed(left, "left", right).hint("merge").join(placed(right, "right", left), together)
     return pairs.select(F.col("left_key").alias(key), "left", "right", begins.alias(start), F.least(a[end], b[end]).alias(end))
