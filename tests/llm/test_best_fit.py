@@ -100,6 +100,21 @@ def test_ids_of_spaced_words_equal_the_library(definition):
     assert lengths.tolist() == [len(e) for e in expected] and ids.tolist() == [i for e in expected for i in e]
 
 
+def test_spaced_words_share_results_of_the_library(monkeypatch, definition):
+    monkeypatch.setattr(tokens, "WORDS_AT_ONCE", 7)
+    rng = random.Random(8)
+    texts = ["".join(rng.choice("ab \n\u3000\xa0é.") for _ in range(rng.randrange(60))) for _ in range(200)] + ["<|endoftext|>é <|endoftext|>", "", "a\u2003 \u2003 b"]
+    encoder = TextEncoder(definition)
+    expected = encoder._ids(texts)
+    with monkeypatch.context() as patch:
+        patch.setattr(encoder, "_ids", lambda words: pytest.fail("a result for every word"))
+        ids, lengths = encoder.encode([t.encode() for t in texts])
+    assert lengths.tolist() == [len(e) for e in expected] and ids.tolist() == [i for e in expected for i in e]
+    # Bytes made up for the test that are no UTF-8: they become U+FFFD, whose length differs.
+    ids, lengths = encoder.encode([b"a \xff\xfeb c", b" d"])
+    assert ids.tolist() == [i for e in encoder._ids(["a \ufffd\ufffdb c", " d"]) for i in e] and len(lengths) == 2
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_words_are_bounded_in_bytes(monkeypatch, name):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 1 << 20)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import string
+from collections.abc import Collection
 from functools import lru_cache
 
 import numpy as np
@@ -18,11 +18,12 @@ LETTER_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 REMEMBERED_BYTES = 200 << 20
 ENTRY_BYTES = 150
 
-# White space beyond ASCII. Where it occurs, texts are split as characters, else as bytes.
-_WIDE_SPACES = "\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WIDE_SPACE = re.compile(f"[{_WIDE_SPACES}]")
-_SPACED = re.compile(rb"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
-_WIDE_SPACED = re.compile(f"[\t-\r {_WIDE_SPACES}]*[^\t-\r {_WIDE_SPACES}]+|[\t-\r {_WIDE_SPACES}]+")
+# Words that the library encodes in one call, which costs less than a call or a result for each.
+WORDS_AT_ONCE = 1000
+
+# White space in ASCII, as a table of bytes, and beyond it, as the numbers that its UTF-8 bytes spell.
+_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
+_WIDE_SPACES = [int.from_bytes(chr(c).encode(), "big") for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
 
 def tokenizer_json(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -42,6 +43,20 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+def spaced_word_starts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Where words start that begin with the white space before them, in the UTF-8 bytes of texts
+    that lie between ``edges``. A stretch of white space is never split."""
+    space = _SPACE[data]
+    opens = np.zeros(len(data), dtype=bool)
+    opens[1:] = space[1:] & ~space[:-1]
+    # ASCII white space after other white space continues it.
+    at = np.flatnonzero(opens[1:] & (data[:-1] >= 0x80)) + 1
+    before = data[at - 3].astype(np.int64) << 16 | data[at - 2].astype(np.int64) << 8 | data[at - 1]
+    opens[at[np.isin(before, _WIDE_SPACES) | np.isin(before & 0xFFFF, _WIDE_SPACES)]] = False
+    opens[edges[edges < len(data)]] = True
+    return np.flatnonzero(opens)
+
+
 @lru_cache(maxsize=2)
 def load_tokenizer(definition: str):
     """The tokenizer of a definition, built once per worker process."""
@@ -82,7 +97,14 @@ class TextEncoder:
             and not any(t["lstrip"] or t["rstrip"] or t["content"].split() != [t["content"]] for t in parsed["added_tokens"])
         )
         self.symbols = dict(enumerate(byte_symbols()))
-        self.specials = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.specials = [t.content.encode() for t in added.values()]
+        if self.by_spaced_word:
+            # How many bytes of a text each token stands for: a symbol of the vocabulary is a byte.
+            vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+            self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+            for token, number in vocabulary.items():
+                self.token_bytes[number] = len(token.encode() if number in added else token)
         self._forget()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
@@ -111,6 +133,31 @@ class TextEncoder:
         others = iter(self._ids([t for t, ids in zip(texts, found) if ids is None]))
         return [next(others) if ids is None else ids for ids in found]
 
+    def _flat_ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after another, and the number of ids of each word."""
+        if self.by_spaced_word:
+            parts = [self._ids_at_once(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+            return np.concatenate([ids for ids, _ in parts]), np.concatenate([lengths for _, lengths in parts])
+        return self._flattened(self._word_ids(words))
+
+    @staticmethod
+    def _flattened(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+        return np.fromiter((i for x in ids for i in x), dtype=np.uint32, count=int(lengths.sum())), lengths
+
+    def _ids_at_once(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_flat_ids``, from one result of the library for all words. The bytes that the tokens
+        stand for tell where each word ends."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        ids = np.array(self.tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)[0].ids, dtype=np.uint32)
+        ends = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)))
+        done = np.cumsum(self.token_bytes[ids])
+        last = np.searchsorted(done, ends)
+        if len(done) and done[-1] == ends[-1] and np.array_equal(done[last], ends):
+            return ids, np.diff(last + 1, prepend=0)
+        # Bytes that are no UTF-8, or that the vocabulary lacks.
+        return self._flattened(self._ids(texts))
+
     def _forget(self) -> None:
         self.codes: dict[bytes, int] = {}
         self.held = 0
@@ -118,20 +165,19 @@ class TextEncoder:
         self.flat = np.zeros(1 << 16, dtype=np.uint32)
         self.ends = np.zeros(1, dtype=np.int64)
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: Collection[bytes]) -> None:
         new = [w for w in words if w not in self.codes]
         if not new:
             return
         if self.held > REMEMBERED_BYTES:
             self._forget()
             new = list(words)
-        ids = self._word_ids(new)
-        lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+        ids, lengths = self._flat_ids(new)
         start = int(self.ends[-1])
-        stop = start + int(lengths.sum())
+        stop = start + len(ids)
         if stop > len(self.flat):
             self.flat = np.concatenate([self.flat[:start], np.zeros(2 * stop - start, dtype=np.uint32)])
-        self.flat[start:stop] = np.fromiter((i for x in ids for i in x), dtype=np.uint32, count=stop - start)
+        self.flat[start:stop] = ids
         self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
         self.ends = np.concatenate([self.ends, start + np.cumsum(lengths)])
         self.held += sum(map(len, new)) + ENTRY_BYTES * len(new) + self.flat.itemsize * (stop - start)
@@ -139,25 +185,36 @@ class TextEncoder:
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the number of ids of each text."""
         if not self.by_word and not self.by_spaced_word:
-            ids = self._ids([t.decode("utf-8", "replace") for t in texts])
-            lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-            return np.fromiter((i for x in ids for i in x), dtype=np.uint32, count=int(lengths.sum())), lengths
+            return self._flattened(self._ids([t.decode("utf-8", "replace") for t in texts]))
         if self.by_spaced_word:
-            return self._join([self._spaced_words(t) for t in texts])
+            return self._encode_spaced(texts)
         # Special strings count only in their exact case, so such texts keep their case.
         fold = self.folds_case
         return self._join([(t.lower() if fold and not any(s in t for s in self.specials) and not self._hides_special(t) else t).split() for t in texts])
 
-    def _spaced_words(self, text: bytes) -> list[bytes]:
-        if not text.isascii() and _WIDE_SPACE.search(chars := text.decode("utf-8", "replace")):
-            return [w.encode() for w in _WIDE_SPACED.findall(chars)]
-        return _SPACED.findall(text)
+    def _encode_spaced(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode``. Arrow finds the distinct words of all texts, and only those are looked up."""
+        import pyarrow as pa
+
+        data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+        edges = np.concatenate([[0], np.cumsum(np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)))])
+        starts = spaced_word_starts(data, edges)
+        offsets = np.append(starts, len(data))
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self._learn(distinct)
+        codes = np.fromiter(map(self.codes.__getitem__, distinct), dtype=np.int64, count=len(distinct))
+        return self._ids_of(codes[words.indices.to_numpy()], np.diff(np.searchsorted(starts, edges)))
 
     def _join(self, split: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts given as lists of words, as for ``encode``."""
         self._learn({w for words in split for w in words})
         counts = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
         codes = np.fromiter((self.codes[w] for words in split for w in words), dtype=np.int64, count=int(counts.sum()))
+        return self._ids_of(codes, counts)
+
+    def _ids_of(self, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts of so many words each, given by the codes of all words."""
         starts = self.ends[codes]
         lengths = self.ends[codes + 1] - starts
         done = np.cumsum(lengths)
