@@ -44,6 +44,21 @@ def test_counts_and_ids_equal_the_library(definition):
     assert lengths.tolist() == [len(e) for e in expected] and ids.tolist() == [i for e in expected for i in e]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json"])
+def test_letters_are_encoded_once_whatever_follows_them(name):
+    definition = tokenizer_json(name=name)
+    encoder = TextEncoder(definition)
+    ids, _ = encoder.encode([b" sail, sail. sail) sail5 sail's"])
+    assert ids.tolist() == _ids(definition, " sail, sail. sail) sail5 sail's")
+    assert len(encoder.codes) == 6
+    # Special strings stay whole, and so do marks that join the letter before them.
+    texts = [f"x{chr(c)}y {chr(c)}, {chr(c)}\u0301. a{chr(c)}" for c in range(1, 0x250)]
+    texts += ["a<|endoftext|>b.", "a<|endof", "text|>.b", "<|ENDOFTEXT|>a's", "<|endoftext|>A,<|startoftext|>", "we'll'sb.'s!'s", "=\u0338a=\u0338", "a.\u0301b"]
+    ids, lengths = encoder.encode([t.encode() for t in texts])
+    expected = [_ids(definition, t) for t in texts]
+    assert lengths.tolist() == [len(e) for e in expected] and ids.tolist() == [i for e in expected for i in e]
+
+
 def test_token_count_column(spark, definition):
     rows = documents()
     found = with_token_count(spark.createDataFrame(rows, SCHEMA), definition).collect()

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
-from collections.abc import Collection
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 
 # Splitting pattern under which a run of letters, and one of punctuation, is encoded by itself.
 LETTER_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# A word of Latin letters, with a space before it or not. The splitting patterns keep it whole, and
+# normalizing only lowers its case, which leaves its length in UTF-8 as it is.
+LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|\xc4[\x80-\xaf\xb1-\xbf]|[\xc5-\xc7][\x80-\xbf])++")
+
 # Memory that a worker spends on words and their ids before it starts afresh, and what an entry
 # takes beside its word and ids.
 REMEMBERED_BYTES = 200 << 20
@@ -25,6 +30,10 @@ WORDS_AT_ONCE = 1000
 _SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
 _WIDE_SPACES = [int.from_bytes(chr(c).encode(), "big") for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
+# ASCII letters, and what is neither letter nor white space in ASCII.
+_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_MARK = (np.arange(256) < 0x80) & ~_LETTER & ~_SPACE
+
 
 def tokenizer_json(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """The definition in ``path``, or in the file ``name`` of the folder ``TOKENIZER_DIR``.
@@ -43,9 +52,19 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+def word_starts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Marks where words start that ASCII white space parts, in the UTF-8 bytes of texts that lie
+    between ``edges``."""
+    space = _SPACE[data]
+    opens = np.zeros(len(data), dtype=bool)
+    opens[1:] = space[:-1]
+    opens[edges[edges < len(data)]] = True
+    return opens & ~space
+
+
 def spaced_word_starts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Where words start that begin with the white space before them, in the UTF-8 bytes of texts
-    that lie between ``edges``. A stretch of white space is never split."""
+    """As ``word_starts``, for words that begin with the white space before them. A stretch of
+    white space is never split."""
     space = _SPACE[data]
     opens = np.zeros(len(data), dtype=bool)
     opens[1:] = space[1:] & ~space[:-1]
@@ -54,7 +73,21 @@ def spaced_word_starts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     before = data[at - 3].astype(np.int64) << 16 | data[at - 2].astype(np.int64) << 8 | data[at - 1]
     opens[at[np.isin(before, _WIDE_SPACES) | np.isin(before & 0xFFFF, _WIDE_SPACES)]] = False
     opens[edges[edges < len(data)]] = True
-    return np.flatnonzero(opens)
+    return opens
+
+
+def letter_run_ends(data: np.ndarray, whole: list[bytes]) -> np.ndarray:
+    """Marks where an ASCII letter is followed by an ASCII mark or digit, except inside the strings
+    ``whole``."""
+    ends = np.zeros(len(data), dtype=bool)
+    ends[1:] = _LETTER[data[:-1]] & _MARK[data[1:]]
+    raw = data.tobytes()
+    for text in whole:
+        at = raw.find(text)
+        while at >= 0:
+            ends[at : at + len(text)] = False
+            at = raw.find(text, at + 1)
+    return ends
 
 
 @lru_cache(maxsize=2)
@@ -76,7 +109,9 @@ class TextEncoder:
     each other, so each distinct word is encoded once and its ids are reused; where it
     also lower-cases, words that differ in ASCII case share an entry. Byte-level tokenizers
     keep white space, but end a token before it; there each word is encoded with the white
-    space before it. Other tokenizers encode every text as a whole.
+    space before it. Where the splitting pattern ends a token after a run of letters,
+    punctuation and digits after it are words of their own, so that it is encoded once whatever
+    follows it. Other tokenizers encode every text as a whole.
     """
 
     def __init__(self, definition: str):
@@ -96,83 +131,89 @@ class TextEncoder:
             and not splitter["add_prefix_space"]
             and not any(t["lstrip"] or t["rstrip"] or t["content"].split() != [t["content"]] for t in parsed["added_tokens"])
         )
-        self.symbols = dict(enumerate(byte_symbols()))
         added = self.tokenizer.get_added_tokens_decoder()
         self.specials = [t.content.encode() for t in added.values()]
-        if self.by_spaced_word:
+        self.by_run = self.runs and not any(
+            t["normalized"] or t["single_word"] or LATIN_WORD.fullmatch(t["content"].encode()) for t in parsed["added_tokens"]
+        )
+        if self.by_run or self.by_spaced_word:
             # How many bytes of a text each token stands for: a symbol of the vocabulary is a byte.
             vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+            suffix = parsed["model"].get("end_of_word_suffix") or ""
             self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
             for token, number in vocabulary.items():
-                self.token_bytes[number] = len(token.encode() if number in added else token)
+                self.token_bytes[number] = len(token.encode() if number in added else token.removesuffix(suffix))
+        if self.by_run:
+            from tokenizers import Tokenizer
+            from tokenizers.pre_tokenizers import CharDelimiterSplit
+
+            # Takes words in the symbols of the vocabulary, one a line.
+            self.symbols = {**dict(enumerate(byte_symbols())), ord("\n"): "\n"}
+            self.of_symbols = Tokenizer(self.tokenizer.model)
+            self.of_symbols.pre_tokenizer = CharDelimiterSplit("\n")
         self._forget()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _word_ids(self, words: list[bytes]) -> list[list[int]]:
-        """The ids of each word. Plain Latin words, with punctuation after them or not, go straight
-        to the tokenizer's model, which spares them normalizing and splitting."""
-        texts = [w.decode("utf-8", "replace") for w in words]
-        if not self.runs:
-            return self._ids(texts)
-        found: list[list[int] | None] = []
-        tokenize = self.tokenizer.model.tokenize
-        for text in texts:
-            letters = text.rstrip(string.punctuation)
-            ending = text[len(letters) :]
-            letters = letters.lower()
-            if not letters.isalpha() or max(letters) > "\u024f":
-                found.append(None)
-                continue
-            if ending not in self.endings:
-                self.endings[ending] = self._ids([ending])[0]
-            if not letters.isascii():
-                letters = letters.encode().decode("latin-1").translate(self.symbols)
-            found.append([t.id for t in tokenize(letters)] + self.endings[ending])
-        others = iter(self._ids([t for t, ids in zip(texts, found) if ids is None]))
-        return [next(others) if ids is None else ids for ids in found]
-
-    def _flat_ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _flat_ids(self, words: list[bytes], latin: bool) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words one after another, and the number of ids of each word."""
-        if self.by_spaced_word:
-            parts = [self._ids_at_once(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
-            return np.concatenate([ids for ids, _ in parts]), np.concatenate([lengths for _, lengths in parts])
-        return self._flattened(self._word_ids(words))
+        if not latin and not self.by_spaced_word:
+            return self._flattened(self._ids([w.decode("utf-8", "replace") for w in words]))
+        find = self._latin_ids if latin else self._ids_at_once
+        parts = [find(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        return np.concatenate([ids for ids, _ in parts]), np.concatenate([lengths for _, lengths in parts])
 
     @staticmethod
     def _flattened(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
         return np.fromiter((i for x in ids for i in x), dtype=np.uint32, count=int(lengths.sum())), lengths
 
+    def _latin_ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_flat_ids``, for words of Latin letters. They go straight to the tokenizer's model,
+        which spares them normalizing and splitting."""
+        lines = b"\n".join(words)
+        if self.folds_case:
+            lines = lines.decode().lower().encode()
+        return self._parted(self.of_symbols, lines.decode("latin-1").translate(self.symbols), words)
+
     def _ids_at_once(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """As ``_flat_ids``, from one result of the library for all words. The bytes that the tokens
-        stand for tell where each word ends."""
-        texts = [w.decode("utf-8", "replace") for w in words]
-        ids = np.array(self.tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)[0].ids, dtype=np.uint32)
+        """As ``_flat_ids``, from one result of the library for all words."""
+        return self._parted(self.tokenizer, [w.decode("utf-8", "replace") for w in words], words)
+
+    def _parted(self, tokenizer, text: str | list[str], words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a text made of the words. The bytes that the tokens stand for tell where each
+        word ends."""
+        found = tokenizer.encode_batch_fast([text], is_pretokenized=isinstance(text, list), add_special_tokens=False)
+        ids = np.array(found[0].ids, dtype=np.uint32)
         ends = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)))
         done = np.cumsum(self.token_bytes[ids])
-        last = np.searchsorted(done, ends)
-        if len(done) and done[-1] == ends[-1] and np.array_equal(done[last], ends):
-            return ids, np.diff(last + 1, prepend=0)
+        if len(done) and done[-1] == ends[-1]:
+            last = np.searchsorted(done, ends)
+            if np.array_equal(done[last], ends):
+                return ids, np.diff(last + 1, prepend=0)
         # Bytes that are no UTF-8, or that the vocabulary lacks.
-        return self._flattened(self._ids(texts))
+        return self._flattened(self._ids([w.decode("utf-8", "replace") for w in words]))
 
     def _forget(self) -> None:
         self.codes: dict[bytes, int] = {}
         self.held = 0
-        self.endings = {"": []}
         self.flat = np.zeros(1 << 16, dtype=np.uint32)
         self.ends = np.zeros(1, dtype=np.int64)
 
-    def _learn(self, words: Collection[bytes]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         new = [w for w in words if w not in self.codes]
-        if not new:
-            return
-        if self.held > REMEMBERED_BYTES:
+        if new and self.held > REMEMBERED_BYTES:
             self._forget()
-            new = list(words)
-        ids, lengths = self._flat_ids(new)
+            new = words
+        latin = list(filter(LATIN_WORD.fullmatch, new)) if self.by_run else []
+        if latin:
+            self._remember(latin, *self._flat_ids(latin, True))
+        if len(latin) < len(new):
+            others = list(filterfalse(LATIN_WORD.fullmatch, new)) if latin else new
+            self._remember(others, *self._flat_ids(others, False))
+
+    def _remember(self, new: list[bytes], ids: np.ndarray, lengths: np.ndarray) -> None:
         start = int(self.ends[-1])
         stop = start + len(ids)
         if stop > len(self.flat):
@@ -186,32 +227,31 @@ class TextEncoder:
         """The ids of all texts one after another, and the number of ids of each text."""
         if not self.by_word and not self.by_spaced_word:
             return self._flattened(self._ids([t.decode("utf-8", "replace") for t in texts]))
-        if self.by_spaced_word:
-            return self._encode_spaced(texts)
-        # Special strings count only in their exact case, so such texts keep their case.
-        fold = self.folds_case
-        return self._join([(t.lower() if fold and not any(s in t for s in self.specials) and not self._hides_special(t) else t).split() for t in texts])
+        if self.folds_case:
+            # Special strings count only in their exact case, so such texts keep their case.
+            texts = [t if any(s in t for s in self.specials) or self._hides_special(t) else t.lower() for t in texts]
+        return self._encode_words(texts)
 
-    def _encode_spaced(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """As ``encode``. Arrow finds the distinct words of all texts, and only those are looked up."""
         import pyarrow as pa
 
         data = np.frombuffer(b"".join(texts), dtype=np.uint8)
         edges = np.concatenate([[0], np.cumsum(np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)))])
-        starts = spaced_word_starts(data, edges)
+        opens = (word_starts if self.by_word else spaced_word_starts)(data, edges)
+        if self.by_run:
+            opens |= letter_run_ends(data, self.specials)
+        starts = np.flatnonzero(opens)
+        counts = np.diff(np.searchsorted(starts, edges))
+        if self.by_word:
+            kept = ~_SPACE[data]
+            data, starts = data[kept], np.flatnonzero(opens[kept])
         offsets = np.append(starts, len(data))
         words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         self._learn(distinct)
         codes = np.fromiter(map(self.codes.__getitem__, distinct), dtype=np.int64, count=len(distinct))
-        return self._ids_of(codes[words.indices.to_numpy()], np.diff(np.searchsorted(starts, edges)))
-
-    def _join(self, split: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts given as lists of words, as for ``encode``."""
-        self._learn({w for words in split for w in words})
-        counts = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
-        codes = np.fromiter((self.codes[w] for words in split for w in words), dtype=np.int64, count=int(counts.sum()))
-        return self._ids_of(codes, counts)
+        return self._ids_of(codes[words.indices.to_numpy()], counts)
 
     def _ids_of(self, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts of so many words each, given by the codes of all words."""
