@@ -44,7 +44,7 @@ def test_counts_and_ids_equal_the_library(definition):
     assert lengths.tolist() == [len(e) for e in expected] and ids.tolist() == [i for e in expected for i in e]
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json"])
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_letters_are_encoded_once_whatever_follows_them(name):
     definition = tokenizer_json(name=name)
     encoder = TextEncoder(definition)

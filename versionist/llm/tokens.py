@@ -133,7 +133,7 @@ class TextEncoder:
         )
         added = self.tokenizer.get_added_tokens_decoder()
         self.specials = [t.content.encode() for t in added.values()]
-        self.by_run = self.runs and not any(
+        self.by_run = (self.runs or self.by_spaced_word) and not any(
             t["normalized"] or t["single_word"] or LATIN_WORD.fullmatch(t["content"].encode()) for t in parsed["added_tokens"]
         )
         if self.by_run or self.by_spaced_word:
