@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
@@ -13,8 +15,8 @@ from samples import SCHEMA, documents, key, words
 from versionist.llm import decontamination
 from versionist.llm.decontamination import BenchmarkIndex, tile, with_benchmark_items
 from versionist.llm.repeats import remove_repeated_passages
-from versionist.llm.simhash import near_duplicate_groups
-from versionist.llm.words import text_blocks
+from versionist.llm.simhash import fingerprints, near_duplicate_groups
+from versionist.llm.words import rolling, text_blocks
 from versionist.operators.components import connected_components
 
 
@@ -160,3 +162,16 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_groups(empty).count() == 0
     assert remove_repeated_passages(empty).count() == 0
+
+
+def test_workers_need_little_memory_and_keep_less():
+    texts = pa.array([" ".join(f"w{i * j % 9973}" for j in range(500)) for i in range(1500)])
+    long = np.ones(1 << 22, dtype=np.uint64)
+    tracemalloc.start()
+    try:
+        assert sum(len(fingerprints(data, offsets, 3)) for _, data, offsets in text_blocks(texts)) == 1500
+        assert tracemalloc.get_traced_memory()[1] < 50 << 20
+        assert rolling(long, np.array([0, 5]), np.array([9, 14])).tolist() == [rolling(long[:9], np.array([0]), np.array([9]))[0]] * 2
+        assert tracemalloc.get_traced_memory()[0] < 24 << 20
+    finally:
+        tracemalloc.stop()

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from versionist.llm.words import Words, text_blocks
 from versionist.operators.components import connected_components
@@ -53,17 +52,15 @@ def fingerprints(data: np.ndarray, offsets: np.ndarray, shingle_words: int) -> n
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text", shingle_words: int = SHINGLE_WORDS, output: str = "fingerprint") -> DataFrame:
-    """Adds the documents' fingerprints as 64-bit numbers; texts without words get zero."""
-    schema = StructType([*docs.schema.fields, StructField(output, LongType())])
+    """Adds the documents' fingerprints as 64-bit numbers; texts without words get zero. Only
+    the texts go to the Python workers, whatever other columns there are."""
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(text))
-            found = [fingerprints(data, offsets, shingle_words) for _, data, offsets in text_blocks(texts)]
-            if found:
-                yield pa.record_batch([*batch.columns, pa.array(np.concatenate(found))], names=schema.names)
+    @F.arrow_udf("long")
+    def found(texts: pa.Array) -> pa.Array:
+        blocks = text_blocks(texts)
+        return pa.array(np.concatenate([np.zeros(0, dtype=np.int64), *(fingerprints(data, offsets, shingle_words) for _, data, offsets in blocks)]))
 
-    return docs.mapInArrow(add, schema)
+    return docs.withColumn(output, found(text))
 
 
 def _half(fingerprint: Column, half: int) -> Column:
